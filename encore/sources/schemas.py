@@ -7,35 +7,32 @@ files; the first column is each table's key.
 
 from __future__ import annotations
 
-from pyspark.sql.types import StructType
+from pyspark.sql.types import (DecimalType, IntegerType, LongType, StringType, StructField, StructType,
+                               TimestampNTZType)
+
+BIGINT, INT, STRING, TS, MONEY = LongType(), IntegerType(), StringType(), TimestampNTZType(), DecimalType(12, 2)
 
 # Column names and types of each raw table, in file order.
-STORE_DDL = {
-    "store_customer": (
-        "customer_id bigint, first_name string, last_name string, company string, city string, "
-        "state string, country string, postal_code string, email string"
-    ),
-    "invoice": (
-        "invoice_id bigint, customer_id bigint, invoice_date timestamp_ntz, billing_city string, "
-        "billing_state string, billing_country string, total decimal(12,2), loaded_at timestamp_ntz"
-    ),
-    "invoice_line": (
-        "invoice_line_id bigint, invoice_id bigint, track_id bigint, unit_price decimal(12,2), "
-        "quantity int, loaded_at timestamp_ntz"
-    ),
-    "track": (
-        "track_id bigint, name string, album_id bigint, media_type_id bigint, genre_id bigint, "
-        "composer string, milliseconds bigint, bytes bigint, unit_price decimal(12,2)"
-    ),
-    "album": "album_id bigint, title string, artist_id bigint",
-    "artist": "artist_id bigint, name string",
-    "genre": "genre_id bigint, name string",
-    "media_type": "media_type_id bigint, name string",
+STORE_COLUMNS = {
+    "store_customer": [("customer_id", BIGINT), ("first_name", STRING), ("last_name", STRING), ("company", STRING),
+                       ("city", STRING), ("state", STRING), ("country", STRING), ("postal_code", STRING),
+                       ("email", STRING)],
+    "invoice": [("invoice_id", BIGINT), ("customer_id", BIGINT), ("invoice_date", TS), ("billing_city", STRING),
+                ("billing_state", STRING), ("billing_country", STRING), ("total", MONEY), ("loaded_at", TS)],
+    "invoice_line": [("invoice_line_id", BIGINT), ("invoice_id", BIGINT), ("track_id", BIGINT),
+                     ("unit_price", MONEY), ("quantity", INT), ("loaded_at", TS)],
+    "track": [("track_id", BIGINT), ("name", STRING), ("album_id", BIGINT), ("media_type_id", BIGINT),
+              ("genre_id", BIGINT), ("composer", STRING), ("milliseconds", BIGINT), ("bytes", BIGINT),
+              ("unit_price", MONEY)],
+    "album": [("album_id", BIGINT), ("title", STRING), ("artist_id", BIGINT)],
+    "artist": [("artist_id", BIGINT), ("name", STRING)],
+    "genre": [("genre_id", BIGINT), ("name", STRING)],
+    "media_type": [("media_type_id", BIGINT), ("name", STRING)],
 }
 
-STORE_TABLES = tuple(STORE_DDL)
-STORE_SCHEMAS = {name: StructType.fromDDL(ddl) for name, ddl in STORE_DDL.items()}
-FIRST_COLUMN = {name: schema.fields[0].name for name, schema in STORE_SCHEMAS.items()}
+STORE_TABLES = tuple(STORE_COLUMNS)
+STORE_SCHEMAS = {name: StructType([StructField(c, t, True) for c, t in cols]) for name, cols in STORE_COLUMNS.items()}
+FIRST_COLUMN = {name: cols[0][0] for name, cols in STORE_COLUMNS.items()}
 
 # References between the tables: (source table, column, target table, target key).
 REFERENCES = (
