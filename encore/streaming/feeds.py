@@ -176,8 +176,10 @@ def stream_daily_revenue_watermark(spark: SparkSession, folder: str, state_root:
                                    lateness_days: int = 7, max_files_per_trigger: int | None = None) -> DataFrame:
     """Daily header revenue per billing country, each day closed once the watermark passes it.
 
-    The watermark trails the latest purchase time seen by ``lateness_days``;
-    rows for a day that is already closed are dropped by Spark.  Exact
+    The watermark trails the latest purchase day seen by ``lateness_days``.
+    A day is closed and written once the watermark passes it; rows older than
+    the watermark of the previous micro-batch are dropped by Spark, so a row
+    for a closed day never reopens it.  Exact
     repeats of a delivery are dropped, and each invoice counts with the
     first version delivered while its day is open.  Closed days are appended
     to a parquet sink, exactly once.
