@@ -129,13 +129,6 @@ def global_tiles(df: DataFrame, order: Sequence, n: int, tile_col: str,
         "_position", "_total")
 
 
-def basket_items(df: DataFrame, basket: str, item: str) -> DataFrame:
-    """Distinct non-null items per basket, as ``(basket, items)`` with the items sorted."""
-    return (df.filter(F.col(item).isNotNull())
-            .groupBy(basket)
-            .agg(F.array_sort(F.collect_set(item)).alias("items")))
-
-
 def basket_pairs(df: DataFrame, basket: str, item: str, min_baskets: int = 1,
                  left: str = "item1", right: str = "item2", count_col: str = "baskets") -> DataFrame:
     """Count, for each pair of distinct items with ``left < right``, the baskets holding both.

@@ -7,8 +7,10 @@ batch's rows, so the merge is idempotent and order-insensitive: the final
 table equals the newest row per key over the whole feed whatever the batch
 size, and replaying a merged batch changes nothing.
 
-The target is a ``SnapshotTable``; each merged batch is one commit labelled
-with the batch's last delivery day, which is where a restarted job resumes.
+The target is a ``KeyedTable``: a merge appends the batch as a delta, so a
+daily merge costs about one day of rows, and the table compacts itself
+periodically.  Each merged batch is one commit labelled with the batch's
+last delivery day, which is where a restarted job resumes.
 """
 
 from __future__ import annotations
@@ -19,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.session import scratch_path
-from encore.sources.snapshots import SnapshotTable
+from encore.sources.snapshots import KeyedTable
 from encore.sources.store import latest_rows, read_table
 
 
@@ -41,12 +43,14 @@ def batch_rows(feed: DataFrame, first: dt.date, last: dt.date, version: str = "l
     return feed.filter((F.col(version) >= F.lit(start)) & (F.col(version) < F.lit(end)))
 
 
-def merge_batch(table: SnapshotTable, batch: DataFrame, key: str, label: str,
-                version: str = "loaded_at") -> DataFrame:
+def current_table(spark: SparkSession, root: str, key: str, version: str = "loaded_at") -> KeyedTable:
+    """The keyed current table stored at ``root``."""
+    return KeyedTable(spark, root, key, version)
+
+
+def merge_batch(table: KeyedTable, batch: DataFrame, label: str) -> DataFrame:
     """Merge one batch into ``table``: insert new keys, replace rows with a newer version."""
-    current = table.read()
-    combined = batch if current is None else current.unionByName(batch)
-    return table.commit(latest_rows(combined, key, version), label=label)
+    return table.merge(batch, label=label)
 
 
 def replay_feed(spark: SparkSession, feed: DataFrame, target_root: str, key: str, batch_days: int = 1,
@@ -55,7 +59,7 @@ def replay_feed(spark: SparkSession, feed: DataFrame, target_root: str, key: str
 
     ``max_batches`` stops after that many batches (a later call resumes).
     """
-    table = SnapshotTable(spark, target_root)
+    table = current_table(spark, target_root, key, version)
     last = table.label
     days = delivery_days(feed, version)
     if last is not None:
@@ -65,7 +69,7 @@ def replay_feed(spark: SparkSession, feed: DataFrame, target_root: str, key: str
     if max_batches is not None:
         batches = batches[:max_batches]
     for first, last_day in batches:
-        merge_batch(table, batch_rows(feed, first, last_day, version), key, last_day.isoformat(), version)
+        merge_batch(table, batch_rows(feed, first, last_day, version), last_day.isoformat())
     result = table.read()
     if result is None:
         result = latest_rows(feed.limit(0), key, version)

@@ -71,7 +71,7 @@ class SnapshotTable:
         record.update(extra or {})
         fs.write_text(self.spark, fs.join(self.root, "_commits", f"{version:0{VERSION_DIGITS}d}.json"),
                       json.dumps(record))
-        if previous is not None and previous["data"] in self._made_here:
+        if previous is not None and previous["data"] in self._made_here and previous["data"] != data:
             # The superseded version was written earlier in this same run; only its data folder goes,
             # its commit file stays as history.
             fs.delete(self.spark, fs.join(self.root, "data", previous["data"]))
@@ -88,3 +88,63 @@ def _schema_from_json(text: str):
 def read_snapshot(spark: SparkSession, root: str) -> DataFrame | None:
     """The latest committed version of the snapshot table at ``root``, or ``None``."""
     return SnapshotTable(spark, root).read()
+
+
+class KeyedTable(SnapshotTable):
+    """A current table keyed by ``key``: merging a batch keeps the newest ``version`` per key.
+
+    A merge writes only the batch, as a delta folder listed in the new commit
+    next to the base folder, so its cost follows the batch rather than the
+    table.  Readers see the newest row per key over the base and its deltas.
+    Every ``compact_every`` merges the table is compacted: the merged current
+    rows become the new base and the delta list is emptied.  Merging is
+    idempotent, so a batch merged twice changes nothing.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, key: str, version: str = "loaded_at",
+                 compact_every: int = 16):
+        super().__init__(spark, root)
+        self.key = key
+        self.version = version
+        self.compact_every = compact_every
+
+    def _paths(self, commit: dict) -> list[str]:
+        folders = [commit["data"]] + list(commit.get("deltas", []))
+        return [fs.join(self.root, "data", f) for f in folders]
+
+    def read(self) -> DataFrame | None:
+        from encore.sources.store import latest_rows
+
+        commit = self.latest()
+        if commit is None:
+            return None
+        rows = self.spark.read.schema(_schema_from_json(commit["schema"])).parquet(*self._paths(commit))
+        if not commit.get("deltas"):
+            return rows
+        return latest_rows(rows, self.key, self.version)
+
+    def merge(self, batch: DataFrame, label=None, extra: dict | None = None) -> DataFrame:
+        from encore.sources.store import latest_rows
+
+        previous = self.latest()
+        if previous is None or len(previous.get("deltas", [])) + 1 >= self.compact_every:
+            current = self.read()
+            combined = batch if current is None else current.unionByName(batch)
+            result = self.commit(latest_rows(combined, self.key, self.version), label, extra)
+            if previous is not None:
+                for folder in previous.get("deltas", []):
+                    if folder in self._made_here:
+                        fs.delete(self.spark, fs.join(self.root, "data", folder))
+                        self._made_here.discard(folder)
+            return result
+        version = previous["version"] + 1
+        folder = f"{version:0{VERSION_DIGITS}d}-delta-{uuid.uuid4().hex[:8]}"
+        latest_rows(batch, self.key, self.version).write.mode("errorifexists").parquet(
+            fs.join(self.root, "data", folder))
+        self._made_here.add(folder)
+        record = {"version": version, "data": previous["data"], "deltas": list(previous.get("deltas", [])) + [folder],
+                  "label": label, "schema": previous["schema"]}
+        record.update(extra or {})
+        fs.write_text(self.spark, fs.join(self.root, "_commits", f"{version:0{VERSION_DIGITS}d}.json"),
+                      json.dumps(record))
+        return self.read()

@@ -16,8 +16,6 @@ uses a processing-time trigger on the same query.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,7 +25,7 @@ from encore.operators.kernels import line_revenue
 from encore.session import materialize, scratch_path
 from encore.sources import fs
 from encore.sources.schemas import STORE_SCHEMAS
-from encore.sources.snapshots import SnapshotTable
+from encore.sources.snapshots import KeyedTable, SnapshotTable
 from encore.sources.store import latest_rows, read_table
 
 
@@ -52,79 +50,132 @@ def _run(query_builder, checkpoint: str):
     return query
 
 
-def _merge_into(table: SnapshotTable, batch: DataFrame, key: str, batch_id: int) -> None:
-    if table.latest() is not None and table.latest().get("batch_id", -1) >= batch_id:
+def _merge_into(table: KeyedTable, batch: DataFrame, batch_id: int) -> None:
+    latest = table.latest()
+    if latest is not None and latest.get("batch_id", -1) >= batch_id:
         return
-    current = table.read()
-    combined = batch if current is None else current.unionByName(batch)
-    table.commit(latest_rows(combined, key), label=str(batch_id), extra={"batch_id": batch_id})
+    table.merge(batch, label=str(batch_id), extra={"batch_id": batch_id})
 
 
 def stream_invoice_line_ingest(spark: SparkSession, folder: str, state_root: str | None = None,
                                max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep a current line table from the streamed line feed; returns the table after the stream."""
     state_root = state_root or scratch_path(spark, "line-ingest")
-    target = SnapshotTable(spark, fs.join(state_root, "current_invoice_line"))
+    target = KeyedTable(spark, fs.join(state_root, "current_invoice_line"), "invoice_line_id")
     stream = feed_stream(spark, folder, "invoice_line", max_files_per_trigger)
-    _run(stream.writeStream.foreachBatch(lambda batch, batch_id: _merge_into(target, batch, "invoice_line_id",
-                                                                              batch_id)),
+    _run(stream.writeStream.foreachBatch(lambda batch, batch_id: _merge_into(target, batch, batch_id)),
          fs.join(state_root, "_checkpoint"))
     result = target.read()
     return result if result is not None else latest_rows(read_table(spark, folder, "invoice_line").limit(0),
                                                          "invoice_line_id")
 
 
-def _market_genre_revenue(spark: SparkSession, invoices: DataFrame | None, lines: DataFrame | None,
-                          track: DataFrame, genre: DataFrame) -> DataFrame | None:
-    if invoices is None or lines is None:
-        return None
+GROUP = ["billing_country", "genre_id", "genre_name"]
+
+
+def _contributions(lines: DataFrame, invoices: DataFrame, track: DataFrame, genre: DataFrame,
+                   sign: int = 1) -> DataFrame:
+    """Per (billing country, genre): revenue, units and the counts needed to add and remove rows exactly."""
     sold = lines.join(invoices.select("invoice_id", "billing_country"), "invoice_id")
     per_track = sold.groupBy("billing_country", "track_id").agg(
-        F.sum(line_revenue()).alias("revenue"), F.sum("quantity").alias("units"))
+        F.sum(line_revenue()).alias("revenue"), F.count(line_revenue()).alias("n_revenue"),
+        F.sum("quantity").cast("bigint").alias("units"), F.count("quantity").alias("n_units"),
+        F.count(F.lit(1)).alias("n_lines"))
     tagged = per_track.join(track.select("track_id", "genre_id"), "track_id").join(
         genre.select("genre_id", F.col("name").alias("genre_name")), "genre_id")
-    return tagged.groupBy("billing_country", "genre_id", "genre_name").agg(
-        to_decimal(F.sum("revenue")).alias("revenue"), F.sum("units").cast("bigint").alias("units"))
+    parts = ["revenue", "n_revenue", "units", "n_units", "n_lines"]
+    return tagged.groupBy(*GROUP).agg(*[(F.sum(c) * F.lit(sign)).alias(c) for c in parts])
+
+
+def _apply(empty: DataFrame, results: DataFrame | None, changes: list[DataFrame]) -> DataFrame:
+    frames = ([results] if results is not None else []) + changes
+    combined = empty
+    for frame in frames:
+        combined = combined.unionByName(frame)
+    summed = combined.groupBy(*GROUP).agg(
+        to_decimal(F.sum("revenue")).alias("revenue"), F.sum("n_revenue").alias("n_revenue"),
+        F.sum("units").cast("bigint").alias("units"), F.sum("n_units").alias("n_units"),
+        F.sum("n_lines").alias("n_lines"))
+    return summed.filter(F.col("n_lines") > 0)
+
+
+def _present(results: DataFrame) -> DataFrame:
+    return results.select(
+        "billing_country", "genre_id", "genre_name",
+        F.when(F.col("n_revenue") > 0, F.col("revenue")).cast("decimal(38,2)").alias("revenue"),
+        F.when(F.col("n_units") > 0, F.col("units")).cast("bigint").alias("units"))
 
 
 def stream_market_genre_revenue(spark: SparkSession, folder: str, state_root: str | None = None,
                                 max_files_per_trigger: int | None = None) -> DataFrame:
     """Running line revenue and units per billing country and genre over both streamed feeds.
 
-    Each micro-batch of either feed is merged into its current table, and the
-    results table is rebuilt from the two current tables, so corrections
-    replace earlier versions (totals can go down) and a line may arrive
-    before or after its invoice.
+    Each micro-batch changes the results by the difference between the new
+    and the old contribution of the rows it touches: an invoice batch
+    re-attributes the current lines of its invoices (a correction may change
+    the country), a line batch swaps old line versions for new ones.  So
+    corrections replace earlier versions (totals can go down), a line may
+    arrive before or after its invoice, and the work per batch follows the
+    batch, not the tables.  The results table is committed before the feed's
+    current table and records the last batch applied per feed, so a restart
+    neither skips nor repeats a batch.
     """
     state_root = state_root or scratch_path(spark, "market-genre")
-    invoices = SnapshotTable(spark, fs.join(state_root, "current_invoice"))
-    lines = SnapshotTable(spark, fs.join(state_root, "current_invoice_line"))
-    results = SnapshotTable(spark, fs.join(state_root, "market_genre_revenue"))
+    invoices = KeyedTable(spark, fs.join(state_root, "current_invoice"), "invoice_id")
+    lines = KeyedTable(spark, fs.join(state_root, "current_invoice_line"), "invoice_line_id")
+    results = SnapshotTable(spark, fs.join(state_root, "market_genre_revenue_state"))
     track = read_table(spark, folder, "track")
     genre = read_table(spark, folder, "genre")
+    empty = _contributions(read_table(spark, folder, "invoice_line").limit(0),
+                           read_table(spark, folder, "invoice").limit(0), track, genre)
+
+    def applied(feed: str) -> int:
+        latest = results.latest()
+        return -1 if latest is None else latest.get(feed, -1)
 
-    def refresh(label: str) -> None:
-        table = _market_genre_revenue(spark, invoices.read(), lines.read(), track, genre)
-        if table is not None:
-            results.commit(table, label=label)
+    def commit_results(changes: list[DataFrame], feed: str, batch_id: int) -> None:
+        latest = results.latest() or {}
+        marks = {f: latest.get(f, -1) for f in ("invoice", "invoice_line")}
+        marks[feed] = batch_id
+        results.commit(_apply(empty, results.read(), changes), label=f"{feed}:{batch_id}", extra=marks)
 
     def on_invoices(batch, batch_id):
-        _merge_into(invoices, batch, "invoice_id", batch_id)
-        refresh(f"invoice:{batch_id}")
+        if applied("invoice") < batch_id:
+            touched = materialize(batch.select("invoice_id").distinct())
+            old_inv = invoices.read()
+            current_lines = lines.read()
+            changes = []
+            if current_lines is not None:
+                their_lines = current_lines.join(touched, "invoice_id", "left_semi")
+                before = None if old_inv is None else old_inv.join(touched, "invoice_id", "left_semi")
+                after = latest_rows(batch if before is None else before.unionByName(batch), "invoice_id")
+                changes.append(materialize(_contributions(their_lines, after, track, genre, 1)))
+                if before is not None:
+                    changes.append(materialize(_contributions(their_lines, before, track, genre, -1)))
+            commit_results(changes, "invoice", batch_id)
+        _merge_into(invoices, batch, batch_id)
 
     def on_lines(batch, batch_id):
-        _merge_into(lines, batch, "invoice_line_id", batch_id)
-        refresh(f"invoice_line:{batch_id}")
+        if applied("invoice_line") < batch_id:
+            touched = materialize(batch.select("invoice_line_id").distinct())
+            old_lines = lines.read()
+            current_inv = invoices.read()
+            changes = []
+            if current_inv is not None:
+                before = None if old_lines is None else old_lines.join(touched, "invoice_line_id", "left_semi")
+                after = latest_rows(batch if before is None else before.unionByName(batch), "invoice_line_id")
+                changes.append(materialize(_contributions(after, current_inv, track, genre, 1)))
+                if before is not None:
+                    changes.append(materialize(_contributions(before, current_inv, track, genre, -1)))
+            commit_results(changes, "invoice_line", batch_id)
+        _merge_into(lines, batch, batch_id)
 
     _run(feed_stream(spark, folder, "invoice", max_files_per_trigger).writeStream.foreachBatch(on_invoices),
          fs.join(state_root, "_checkpoint_invoice"))
     _run(feed_stream(spark, folder, "invoice_line", max_files_per_trigger).writeStream.foreachBatch(on_lines),
          fs.join(state_root, "_checkpoint_invoice_line"))
-    result = results.read()
-    if result is None:
-        empty = read_table(spark, folder, "invoice").limit(0)
-        result = _market_genre_revenue(spark, empty, read_table(spark, folder, "invoice_line").limit(0), track, genre)
-    return result
+    state = results.read()
+    return _present(_apply(empty, None, []) if state is None else state)
 
 
 def _activity(invoices: DataFrame) -> DataFrame:
@@ -146,7 +197,7 @@ def stream_customer_activity(spark: SparkSession, folder: str, state_root: str |
     invoice to another customer or date.
     """
     state_root = state_root or scratch_path(spark, "customer-activity")
-    invoices = SnapshotTable(spark, fs.join(state_root, "current_invoice"))
+    invoices = KeyedTable(spark, fs.join(state_root, "current_invoice"), "invoice_id")
     activity = SnapshotTable(spark, fs.join(state_root, "customer_activity"))
 
     def on_batch(batch, batch_id):
@@ -159,7 +210,7 @@ def stream_customer_activity(spark: SparkSession, folder: str, state_root: str |
         if before is not None:
             owners = owners.unionByName(before.join(keys, "invoice_id", "left_semi").select("customer_id"))
         touched = materialize(owners.distinct())
-        _merge_into(invoices, batch, "invoice_id", batch_id)
+        _merge_into(invoices, batch, batch_id)
         current = invoices.read()
         fresh = _activity(current.join(touched, "customer_id", "left_semi"))
         kept = activity.read()

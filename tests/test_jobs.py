@@ -52,8 +52,8 @@ def test_invoice_upsert_resumes_and_replays_idempotently(spark, feed_folder, scr
     final = upsert.invoice_upsert(spark, feed_folder, target, batch_days=1)
     feed = spark.read.parquet(f"{feed_folder}/invoice.parquet")
     assert _sorted(final) == _sorted(latest_rows(feed, "invoice_id"))
-    replayed = upsert.merge_batch(SnapshotTable(spark, target), upsert.batch_rows(feed, T0.date(), T0.date()),
-                                  "invoice_id", "replay")
+    replayed = upsert.merge_batch(upsert.current_table(spark, target, "invoice_id"),
+                                  upsert.batch_rows(feed, T0.date(), T0.date()), "replay")
     assert _sorted(replayed) == _sorted(final)
 
 
@@ -144,3 +144,23 @@ def test_full_report_refresh_resumes_after_a_stop(spark, scratch):
     commits = [json.loads(open(f"{out}/{n}/_commits/{sorted(os.listdir(f'{out}/{n}/_commits'))[-1]}").read())
                for n in names]
     assert len({c["run_id"] for c in commits}) == 1
+
+
+def test_keyed_table_merges_with_deltas_and_compaction(spark, scratch):
+    from encore.sources.snapshots import KeyedTable
+
+    feed = spark.read.parquet(f"{write_folder(spark, f'{scratch}/raw')}/invoice.parquet")
+    rows = feed.collect()
+    table = KeyedTable(spark, f"{scratch}/keyed", "invoice_id", compact_every=3)
+    base = dt.datetime(2021, 2, 1)
+    for i, row in enumerate(rows * 2):
+        # Each row arrives once, then again as a newer correction with another total.
+        values = row.asDict()
+        if i >= len(rows):
+            values.update(total=D("7.77"), loaded_at=base + DAY * i)
+        table.merge(spark.createDataFrame([tuple(values.values())], feed.schema), label=str(i))
+    commits = table.commits()
+    assert any(c.get("deltas") for c in commits) and any(not c.get("deltas") for c in commits[1:])
+    got = table.read()
+    assert got.count() == len(rows)
+    assert {r["total"] for r in got.collect()} == {D("7.77")}
