@@ -20,6 +20,7 @@ import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from encore.sources import fs
 
@@ -98,15 +99,17 @@ class KeyedTable(SnapshotTable):
     table.  Readers see the newest row per key over the base and its deltas.
     Every ``compact_every`` merges the table is compacted: the merged current
     rows become the new base and the delta list is emptied.  Merging is
-    idempotent, so a batch merged twice changes nothing.
+    idempotent, so a batch merged twice changes nothing.  With ``deleted``,
+    a row whose flag column is true removes its key.
     """
 
     def __init__(self, spark: SparkSession, root: str, key: str, version: str = "loaded_at",
-                 compact_every: int = 16):
+                 compact_every: int = 16, deleted: str | None = None):
         super().__init__(spark, root)
         self.key = key
         self.version = version
         self.compact_every = compact_every
+        self.deleted = deleted
 
     def _paths(self, commit: dict) -> list[str]:
         folders = [commit["data"]] + list(commit.get("deltas", []))
@@ -119,9 +122,12 @@ class KeyedTable(SnapshotTable):
         if commit is None:
             return None
         rows = self.spark.read.schema(_schema_from_json(commit["schema"])).parquet(*self._paths(commit))
-        if not commit.get("deltas"):
-            return rows
-        return latest_rows(rows, self.key, self.version)
+        if commit.get("deltas"):
+            rows = latest_rows(rows, self.key, self.version)
+        if self.deleted:
+            # A row flagged as deleted masks older versions of its key and is itself not shown.
+            rows = rows.filter(~F.coalesce(F.col(self.deleted), F.lit(False)))
+        return rows
 
     def merge(self, batch: DataFrame, label=None, extra: dict | None = None) -> DataFrame:
         from encore.sources.store import latest_rows
@@ -130,7 +136,10 @@ class KeyedTable(SnapshotTable):
         if previous is None or len(previous.get("deltas", [])) + 1 >= self.compact_every:
             current = self.read()
             combined = batch if current is None else current.unionByName(batch)
-            result = self.commit(latest_rows(combined, self.key, self.version), label, extra)
+            merged = latest_rows(combined, self.key, self.version)
+            if self.deleted:
+                merged = merged.filter(~F.coalesce(F.col(self.deleted), F.lit(False)))
+            result = self.commit(merged, label, extra)
             if previous is not None:
                 for folder in previous.get("deltas", []):
                     if folder in self._made_here:
@@ -148,3 +157,19 @@ class KeyedTable(SnapshotTable):
         fs.write_text(self.spark, fs.join(self.root, "_commits", f"{version:0{VERSION_DIGITS}d}.json"),
                       json.dumps(record))
         return self.read()
+
+    def replacement_rows(self, fresh: DataFrame, touched: DataFrame) -> DataFrame:
+        """Rows that make ``fresh`` the whole truth for the ``touched`` keys.
+
+        Fresh rows plus deletion markers for touched keys that no longer have
+        a row, all carrying the next sequence number in the version column,
+        so they replace every earlier version of their key.  Needs ``deleted``.
+        """
+        latest = self.latest()
+        seq = 1 if latest is None else latest["version"] + 1
+        gone = touched.join(fresh.select(self.key), self.key, "left_anti")
+        markers = gone.select(self.key, *[F.lit(None).cast(f.dataType).alias(f.name) for f in fresh.schema.fields
+                                          if f.name != self.key])
+        rows = fresh.withColumn(self.deleted, F.lit(False)).unionByName(
+            markers.withColumn(self.deleted, F.lit(True)))
+        return rows.withColumn(self.version, F.lit(seq).cast("bigint"))

@@ -194,33 +194,40 @@ def stream_customer_activity(spark: SparkSession, folder: str, state_root: str |
     The per-customer table is the state carried across micro-batches.  A
     batch recomputes only the customers it touches: the owners of its
     invoices before and after the batch, since a correction may move an
-    invoice to another customer or date.
+    invoice to another customer or date.  The new rows are computed from the
+    stored invoices plus the batch and committed before the invoices are
+    merged, so a restart between the two steps finds the customer state
+    already done and only merges the invoices.
     """
     state_root = state_root or scratch_path(spark, "customer-activity")
     invoices = KeyedTable(spark, fs.join(state_root, "current_invoice"), "invoice_id")
-    activity = SnapshotTable(spark, fs.join(state_root, "customer_activity"))
+    activity = KeyedTable(spark, fs.join(state_root, "customer_activity"), "customer_id", "_seq",
+                          deleted="_deleted")
 
     def on_batch(batch, batch_id):
         latest = activity.latest()
-        if latest is not None and latest.get("batch_id", -1) >= batch_id:
-            return
-        keys = batch.select("invoice_id").distinct()
-        before = invoices.read()
-        owners = batch.select("customer_id")
-        if before is not None:
-            owners = owners.unionByName(before.join(keys, "invoice_id", "left_semi").select("customer_id"))
-        touched = materialize(owners.distinct())
+        if latest is None or latest.get("batch_id", -1) < batch_id:
+            before = invoices.read()
+            owners = batch.select("customer_id")
+            candidates = batch
+            if before is not None:
+                moved = before.join(batch.select("invoice_id").distinct(), "invoice_id", "left_semi")
+                owners = owners.unionByName(moved.select("customer_id"))
+            touched = materialize(owners.distinct())
+            if before is not None:
+                candidates = before.join(touched, "customer_id", "left_semi").unionByName(batch)
+            after = latest_rows(candidates, "invoice_id").join(touched, "customer_id", "left_semi")
+            fresh = _activity(after)
+            activity.merge(materialize(activity.replacement_rows(fresh, touched)), label=str(batch_id),
+                           extra={"batch_id": batch_id})
         _merge_into(invoices, batch, batch_id)
-        current = invoices.read()
-        fresh = _activity(current.join(touched, "customer_id", "left_semi"))
-        kept = activity.read()
-        updated = fresh if kept is None else kept.join(touched, "customer_id", "left_anti").unionByName(fresh)
-        activity.commit(updated, label=str(batch_id), extra={"batch_id": batch_id})
 
     _run(feed_stream(spark, folder, "invoice", max_files_per_trigger).writeStream.foreachBatch(on_batch),
          fs.join(state_root, "_checkpoint"))
     result = activity.read()
-    return result if result is not None else _activity(read_table(spark, folder, "invoice").limit(0))
+    if result is None:
+        return _activity(read_table(spark, folder, "invoice").limit(0))
+    return result.drop("_seq", "_deleted")
 
 
 def stream_daily_revenue_watermark(spark: SparkSession, folder: str, state_root: str | None = None,

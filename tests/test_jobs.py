@@ -164,3 +164,27 @@ def test_keyed_table_merges_with_deltas_and_compaction(spark, scratch):
     got = table.read()
     assert got.count() == len(rows)
     assert {r["total"] for r in got.collect()} == {D("7.77")}
+
+
+def test_incremental_profile_recovers_from_a_stop_inside_a_batch(spark, feed_folder, scratch, monkeypatch):
+    from encore.sources.snapshots import KeyedTable
+
+    state = f"{scratch}/profile"
+    original = KeyedTable.merge
+    calls = {"n": 0}
+
+    def failing_merge(self, batch, label=None, extra=None):
+        # Simulated stop: the third merge of the invoice table never happens.
+        if self.root.endswith("current_invoice"):
+            calls["n"] += 1
+            if calls["n"] == 3:
+                raise RuntimeError("stopped")
+        return original(self, batch, label, extra)
+
+    monkeypatch.setattr(KeyedTable, "merge", failing_merge)
+    with pytest.raises(RuntimeError):
+        refresh.incremental_profile_refresh(spark, feed_folder, state, batch_days=1)
+    monkeypatch.setattr(KeyedTable, "merge", original)
+    got = refresh.incremental_profile_refresh(spark, feed_folder, state, batch_days=1)
+    want = customer_purchase_profile(StoreTables.load(spark, feed_folder), AS_OF)
+    assert _sorted(got) == _sorted(want)
