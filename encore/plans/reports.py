@@ -1,7 +1,7 @@
 """The store's standard reports, each a function of ``(spark, folder)``.
 
-``folder`` holds the raw tables as ``<name>.parquet``.  Every function loads
-the tables lazily and returns the report's DataFrame with the store's
+``folder`` holds the raw tables as ``<name>.parquet`` (a ``StoreTables``
+bundle may be passed in its place).  Every function loads the tables lazily and returns the report's DataFrame with the store's
 standard parameters: market ``USA``, genre ``Rock``, reference date
 2020-12-30 and cohort cutoff 2017-12-31.  Pass keyword arguments to change
 them.  Nothing is computed until the caller runs an action or writes.
@@ -23,7 +23,10 @@ AS_OF = dt.datetime(2020, 12, 30)
 CUTOFF = dt.datetime(2017, 12, 31)
 
 
-def _tables(spark: SparkSession, folder: str) -> StoreTables:
+def _tables(spark: SparkSession, folder) -> StoreTables:
+    """The tables of ``folder``; a ``StoreTables`` bundle passed instead is used as it is."""
+    if isinstance(folder, StoreTables):
+        return folder
     return StoreTables.load(spark, folder)
 
 

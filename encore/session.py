@@ -67,10 +67,23 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the shared checkpoint folder and read it back.
+    """Cut the lineage of ``df`` with a reliable checkpoint in the shared folder.
 
-    Used where a plan is read more than once and must see the same rows in
-    the same partitions, for instance a sampled range partitioning.
+    Used where a plan is read more than once and must see the same rows, for
+    instance a sampled range partitioning, or where later steps rewrite the
+    tables it was computed from.
     """
     work_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def scratch_table(df: DataFrame) -> DataFrame:
+    """Write ``df`` as a Parquet table in the shared work folder and read it back.
+
+    For intermediate results that many later queries read: unlike a
+    checkpoint, the Parquet copy keeps column pruning, filter pushdown and
+    size statistics for each reader.
+    """
+    path = scratch_path(df.sparkSession, "table")
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
