@@ -178,3 +178,20 @@ def monthly_genre_revenue(s) -> DataFrame:
     return per_month.join(s.genre.select("genre_id", F.col("name").alias("genre_name")), "genre_id").select(
         "month", "genre_id", "genre_name", to_decimal(F.col("revenue")).alias("revenue"),
         F.col("units").cast("bigint"), F.col("invoices").cast("bigint"))
+
+
+def genre_revenue_by_media_type(s) -> DataFrame:
+    """Line revenue and units per billing country, genre and media type: which formats each market buys.
+
+    Lines need their current invoice, track, genre and media type.  Revenue is
+    summed per (country, track) first, so the catalog joins see one row per
+    sold track and market.
+    """
+    lines = sold_lines(s, ["billing_country"])
+    per_track = lines.groupBy("billing_country", "track_id").agg(
+        F.sum(line_revenue()).alias("revenue"), F.sum("quantity").alias("units"))
+    tagged = _with_catalog(per_track, s, genre=True).join(
+        s.media_type.select("media_type_id", F.col("name").alias("media_type_name")), "media_type_id")
+    grouped = tagged.groupBy("billing_country", "genre_id", "genre_name", "media_type_id", "media_type_name").agg(
+        to_decimal(F.sum("revenue")).alias("revenue"), F.sum("units").cast("bigint").alias("units"))
+    return grouped

@@ -110,6 +110,10 @@ def monthly_genre_revenue(spark: SparkSession, folder: str) -> DataFrame:
     return products.monthly_genre_revenue(_tables(spark, folder))
 
 
+def genre_revenue_by_media_type(spark: SparkSession, folder: str) -> DataFrame:
+    return products.genre_revenue_by_media_type(_tables(spark, folder))
+
+
 # Geography ----------------------------------------------------------------------------------------------------
 
 def customers_by_location(spark: SparkSession, folder: str) -> DataFrame:
