@@ -288,7 +288,7 @@ def album_recommendations_learned(spark: SparkSession, folder: str, k: int = 5)
     return learned.album_recommendations_learned(_tables(spark, folder), k)
 
 
-# The store's original report set, in the order it was first written.
+# The store's reference report set, in its customary order.
 REFERENCE_REPORTS = (
     "duplicate_keys", "rows_with_nulls", "top_selling_tracks", "customers_by_location", "revenue_by_location",
     "top_customers_by_country", "top_track_per_customer", "customer_purchase_profile", "churn_rate",
