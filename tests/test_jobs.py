@@ -22,7 +22,10 @@ T0 = dt.datetime(2021, 1, 1, 9)
 
 
 def _feed():
-    """Invoices and lines delivered over five days, with copies, corrections and a line before its invoice."""
+    """Invoices and lines delivered over five days, with copies, corrections and a line before its invoice.
+
+    All rows are made up for the test.
+    """
     inv = [r[:7] + (T0 + DAY * (r[0] % 3),) for r in INVOICES]
     inv.append(inv[0])                                                   # repeated delivery
     moved = INVOICES[1]

@@ -18,7 +18,10 @@ DAY = dt.timedelta(days=1)
 
 
 def _deliveries():
-    """Three delivery files per feed: originals, copies, a correction moving an invoice, a late row."""
+    """Three delivery files per feed: originals, copies, a correction moving an invoice, a late row.
+
+    All rows are made up for the test.
+    """
     inv1 = [r[:7] + (r[2] + dt.timedelta(hours=2),) for r in INVOICES[:3]]
     inv2 = [r[:7] + (r[2] + dt.timedelta(hours=2),) for r in INVOICES[3:]] + [inv1[0]]
     moved = INVOICES[1]
@@ -120,6 +123,7 @@ def test_late_rows_are_quarantined_exactly_once(spark, scratch):
 def test_daily_revenue_drops_rows_for_closed_days(spark, scratch):
     folder, state = f"{scratch}/feed", f"{scratch}/state"
     base = dt.datetime(2020, 5, 1, 12)
+    # Made-up invoices, each delivered at its purchase time.
     row = lambda i, day, total: (i, 1, base + DAY * day, "Austin", "TX", "USA", D(total), base + DAY * day)
     _deliver(spark, folder, "invoice", [row(1, 0, "1.00"), row(2, 0, "2.00"), row(3, 1, "4.00")])
     _deliver(spark, folder, "invoice", [row(4, 20, "8.00")])
