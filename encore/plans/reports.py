@@ -140,6 +140,10 @@ def market_scorecard(spark: SparkSession, folder: str, as_of=AS_OF, months: int
     return geography.market_scorecard(_tables(spark, folder), as_of, months)
 
 
+def monthly_market_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    return geography.monthly_market_revenue(_tables(spark, folder))
+
+
 # Customers ----------------------------------------------------------------------------------------------------
 
 def top_customers_by_country(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
