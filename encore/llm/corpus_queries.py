@@ -7,16 +7,57 @@ that results can be compared between runs and systems without the texts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.llm import decontamination
+from encore.llm import decontamination, licenses, personal_data, secrets
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def _listed(spans: Column) -> Column:
+    """Spans as ``kind:start:stop``, comma-joined."""
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["stop"])), ",")
+
+
+def _of_kind(spans: Column, kind: str) -> Column:
+    return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("bigint")
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data of each document: counts and digest of plain identifiers, and all spans with disguised ones."""
+    found = _table(spark, folder, "documents").select("doc_id", personal_data.personal_data("text").alias("found"))
+    plain = F.filter("found", lambda s: ~s["disguised"])
+    return found.select("doc_id", *(_of_kind(plain, kind).alias(f"n_{kind}") for kind in personal_data.KINDS),
+                        F.sha2(_listed(plain), 256).alias("base_sha256"), _listed(F.col("found")).alias("spans"))
+
+
+def license_statements(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence phrases of each document with their first and last place, and labels that template matches add."""
+    docs = _table(spark, folder, "documents")
+    found = docs.select("doc_id", licenses.licenses(spark, "text").alias("found"))
+    phrases, templates = F.col("found.phrases"), F.col("found.templates")
+    covered = F.coalesce(F.least(F.array_max(templates["covered"]), F.lit(1.0)), F.lit(0.0))
+    return found.select(
+        "doc_id", F.col("found.n_words").alias("n_words"), F.size(phrases).cast("bigint").alias("n_base"),
+        F.array_min(phrases["start"]).alias("first_word"), F.array_max(phrases["start"]).alias("last_word"),
+        F.array_join(F.array_sort(F.array_distinct(phrases["label"])), ",").alias("base_labels"),
+        F.array_join(F.array_sort(F.array_union(phrases["label"], templates["label"])), ",").alias("labels"),
+        # A short phrase is weaker evidence than a notice of which more than half is there.
+        F.greatest(covered, F.when(F.size(phrases) > 0, 0.5).otherwise(0.0)).alias("score"))
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets of each document: counts and digest of those found by form, and all spans with decoded keys and tokens."""
+    found = _table(spark, folder, "documents").select("doc_id", secrets.secrets("text").alias("found"))
+    by_form = secrets.KINDS[:3]
+    base = F.filter("found", lambda s: s["kind"].isin(*by_form))
+    return found.select("doc_id", *(_of_kind(base, kind).alias(f"n_{kind}") for kind in by_form),
+                        F.sha2(_listed(base), 256).alias("base_sha256"), _listed(F.col("found")).alias("spans"))
+
+
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """Words of each document inside 13-word windows of benchmark items, and whether they reach a twentieth."""
     docs = _table(spark, folder, "documents").select("doc_id", "text")
