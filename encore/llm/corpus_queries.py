@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.llm import decontamination, licenses, personal_data, secrets
+from encore.llm import decontamination, licenses, near_duplicates, personal_data, secrets
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -34,6 +34,12 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
                         F.sha2(_listed(plain), 256).alias("base_sha256"), _listed(F.col("found")).alias("spans"))
 
 
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprint of each document's three-word shingles and its group of documents linked within three bits."""
+    found = near_duplicates.near_duplicates(_table(spark, folder, "documents"), width=3, radius=3)
+    return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
 def license_statements(spark: SparkSession, folder: str) -> DataFrame:
     """Licence phrases of each document with their first and last place, and labels that template matches add."""
     docs = _table(spark, folder, "documents")
