@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.llm import decontamination, licenses, near_duplicates, personal_data, secrets
+from encore.llm import decontamination, licenses, near_duplicates, personal_data, repeated_passages, secrets
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -40,6 +40,13 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 
+def repeated_passage_removal(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of each document that 35-word windows found elsewhere cover, and a digest of the text without them."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    found = repeated_passages.with_repeats(docs, width=35)
+    return found.select("doc_id", "repeats.n_words", "repeats.n_removed", F.sha2("repeats.kept", 256).alias("kept_sha256"))
+
+
 def license_statements(spark: SparkSession, folder: str) -> DataFrame:
     """Licence phrases of each document with their first and last place, and labels that template matches add."""
     docs = _table(spark, folder, "documents")
