@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.llm import decontamination, licenses, near_duplicates, personal_data, repeated_passages, secrets
+from encore.llm import decontamination, licenses, near_duplicates, personal_data, quality, repeated_passages, secrets
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -71,6 +71,14 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
                         F.sha2(_listed(base), 256).alias("base_sha256"), _listed(F.col("found")).alias("spans"))
 
 
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts of each document, whether they fail, and whether its perplexity also lies in its language's band."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text", "lang")
+    found = quality.with_quality(docs)
+    return found.select("doc_id", *(f"quality.{name}" for name in (
+        "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "surprise")))
+
+
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """Words of each document inside 13-word windows of benchmark items, and whether they reach a twentieth."""
     docs = _table(spark, folder, "documents").select("doc_id", "text")

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from encore.llm.words import as_bytes, hashes, steps, tokens, window_hashes
+from encore.llm.words import as_bytes, covered, hashes, steps, tokens, window_hashes
 from encore.session import releasing_shuffles, scratch_table
 
 #: Characters of text whose suffixes make up one group: some 30 MB of prefix hashes and places.
@@ -123,16 +123,12 @@ def _search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield _repeats(rows)
 
 
-def _covered(size: int, places: list[list[int]] | None, width: int) -> np.ndarray:
-    """Which of ``size`` words lie in a window that starts at one of the places."""
-    edges = np.zeros(size + 1, np.int64)
-    if places and size >= width:
-        starts = np.unique(np.concatenate([np.asarray(part, np.int64) for part in places]))
-        if starts[0] == _WHOLE:
-            return np.ones(size, bool)
-        edges[starts] += 1
-        edges[starts + width] -= 1
-    return np.cumsum(edges[:size]) > 0
+def _gone(size: int, places: list[list[int]] | None, width: int) -> np.ndarray:
+    """Which of a text's ``size`` words lie in a repeat, given the places from each group."""
+    if not places or size < width:
+        return np.zeros(size, bool)
+    starts = np.unique(np.concatenate([np.asarray(part, np.int64) for part in places]))
+    return np.ones(size, bool) if starts[0] == _WHOLE else covered(size, starts, width)
 
 
 def with_repeats(docs: DataFrame, width: int = 35, text: str = "text", into: str = "repeats",
@@ -159,7 +155,7 @@ def with_repeats(docs: DataFrame, width: int = 35, text: str = "text", into: str
             rows = []
             for one, starts in zip(as_bytes(texts), lists.to_pylist()):
                 words = tokens(one)
-                gone = _covered(len(words), starts, width)
+                gone = _gone(len(words), starts, width)
                 kept = b" ".join(word for word, out in zip(words, gone.tolist()) if not out)
                 rows.append({"n_words": len(words), "n_removed": int(gone.sum()), "kept": kept.decode()})
             yield pa.array(rows, pa.struct([("n_words", pa.int64()), ("n_removed", pa.int64()), ("kept", pa.string())]))

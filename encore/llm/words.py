@@ -77,3 +77,11 @@ def window_hashes(words: np.ndarray, width: int) -> np.ndarray:
             return mixed(result)
         block = block[:len(block) - size] * np.uint64(power) + block[size:]
         power, size = power * power % 2**64, size * 2
+
+
+def covered(size: int, starts: np.ndarray, width: int) -> np.ndarray:
+    """Which of ``size`` words lie in a window of ``width`` words that begins at one of the distinct ``starts``."""
+    edges = np.zeros(size + 1, np.int64)
+    edges[starts] += 1
+    edges[starts + width] -= 1
+    return np.cumsum(edges[:size]) > 0
