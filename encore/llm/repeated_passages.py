@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from encore.llm.packed import for_each_group, group_of, pack, runs, schema, unpack
 from encore.llm.words import as_bytes, covered, hashes, steps, tokens, window_hashes
 from encore.session import releasing_shuffles, scratch_table
 
@@ -32,32 +33,8 @@ GROUP_CHARS = 16_000_000
 #: Place that stands for a whole text, found twice in one step.
 _WHOLE = -1
 
-_SENT = "group int, texts binary, counts binary, places binary, prefixes binary"
-
-
-def _runs(*columns: np.ndarray) -> np.ndarray:
-    """Where a new run of equal values begins in columns of the same length."""
-    if not len(columns[0]):
-        return np.empty(0, np.int64)
-    return np.concatenate(([0], 1 + np.flatnonzero(np.logical_or.reduce([c[1:] != c[:-1] for c in columns]))))
-
-
-def _sent(group: np.ndarray, text: np.ndarray, place: np.ndarray, prefix: np.ndarray) -> pa.RecordBatch:
-    """One row for each group, its suffixes packed in arrays: texts with their counts, places and prefix hashes."""
-    order = np.lexsort((place, text, group))
-    group, text, place, prefix = group[order], text[order], place[order], prefix[order]
-    texts, groups = _runs(group, text), _runs(group)
-    counts = np.diff(np.append(texts, len(group))).astype(np.uint32)
-    first = np.append(np.searchsorted(texts, groups), len(texts))
-    stop = np.append(groups, len(group))
-    low = place.astype(np.int32)
-    spans = list(zip(first[:-1].tolist(), first[1:].tolist(), stop[:-1].tolist(), stop[1:].tolist()))
-    return pa.record_batch({
-        "group": pa.array(group[groups].astype(np.int32)),
-        "texts": pa.array([text[texts[a:b]].tobytes() for a, b, _, _ in spans], pa.binary()),
-        "counts": pa.array([counts[a:b].tobytes() for a, b, _, _ in spans], pa.binary()),
-        "places": pa.array([low[c:d].tobytes() for _, _, c, d in spans], pa.binary()),
-        "prefixes": pa.array([prefix[c:d].tobytes() for _, _, c, d in spans], pa.binary())})
+_SENT = {"place": np.int32, "prefix": np.uint64}
+_PLACES = {"place": np.int32}
 
 
 def suffixes(texts: list[bytes], keys: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -80,54 +57,44 @@ def _deal(batches: Iterator[pa.RecordBatch], width: int, groups: int) -> Iterato
             key, place, prefix = suffixes(texts, keys, width)
             copied = keys[(counts > 1) & (np.fromiter(map(len, texts), np.int64, len(texts)) > 0)]
             order = np.argsort(prefix, kind="stable")
-            starts = _runs(prefix[order])
-            repeated = np.repeat(np.diff(np.append(starts, len(order))) > 1, np.diff(np.append(starts, len(order))))
+            starts = runs(prefix[order])
+            times = np.diff(np.append(starts, len(order)))
+            repeated = np.repeat(times > 1, times)
             known, new = order[repeated], order[starts]
             known_key = np.concatenate((key[known], copied))
-            yield _sent(np.concatenate(((prefix[new] >> np.uint64(33)).astype(np.int64) * groups >> 31,
-                                        -1 - known_key % groups)),
-                        np.concatenate((key[new], known_key)),
-                        np.concatenate((place[new], place[known], np.full(len(copied), _WHOLE))),
-                        np.concatenate((prefix[new], np.zeros(len(known_key), np.uint64))))
+            groups_of = np.concatenate((group_of(prefix[new], groups), -1 - known_key % groups))
+            places = np.concatenate((place[new], place[known], np.full(len(copied), _WHOLE))).astype(np.int32)
+            yield pack(groups_of, np.concatenate((key[new], known_key)),
+                       {"place": places, "prefix": np.concatenate((prefix[new], np.zeros(len(known_key), np.uint64)))})
 
 
-def _repeats(rows: list[dict]) -> pa.RecordBatch:
-    """Places of one group's suffixes whose prefix occurs more than once, as a list for each text."""
-    column = lambda name, kind: np.concatenate([np.frombuffer(row[name], kind) for row in rows])
-    text, place = np.repeat(column("texts", np.int64), column("counts", np.uint32)), column("places", np.int32)
+def _repeats(rows: list[dict], groups: int) -> pa.RecordBatch:
+    """Suffixes of one group whose prefix occurs more than once, packed by text."""
+    text, place, prefix = unpack(rows, _SENT)
     if rows[0]["group"] >= 0:
-        prefix = column("prefixes", np.uint64)
         order = np.argsort(prefix)
         equal = prefix[order[1:]] == prefix[order[:-1]]
         repeated = order[np.append(equal, False) | np.append(False, equal)]
         text, place = text[repeated], place[repeated]
+    return pack(group_of(text, groups), text, {"place": place})
+
+
+def _places(rows: list[dict]) -> pa.RecordBatch:
+    """One row for each text: where its repeated suffixes begin."""
+    text, place = unpack(rows, _PLACES)
     order = np.lexsort((place, text))
+    order = order[runs(text[order], place[order])]
     text, place = text[order], place[order]
-    once = _runs(text, place)
-    text, place = text[once], place[once]
-    starts = _runs(text)
-    return pa.record_batch({"key": pa.array(text[starts]), "places": pa.ListArray.from_arrays(
+    starts = runs(text)
+    return pa.record_batch({"__key": pa.array(text[starts]), "__places": pa.ListArray.from_arrays(
         pa.array(np.append(starts, len(text)).astype(np.int32)), pa.array(place))})
 
 
-def _search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Search each group once all its rows, which come together, are there."""
-    rows: list[dict] = []
-    for batch in batches:
-        for row in batch.to_pylist():
-            if rows and row["group"] != rows[0]["group"]:
-                yield _repeats(rows)
-                rows = []
-            rows.append(row)
-    if rows:
-        yield _repeats(rows)
-
-
-def _gone(size: int, places: list[list[int]] | None, width: int) -> np.ndarray:
-    """Which of a text's ``size`` words lie in a repeat, given the places from each group."""
+def _gone(size: int, places: list[int] | None, width: int) -> np.ndarray:
+    """Which of a text's ``size`` words lie in a repeat, given the sorted places where repeats begin."""
     if not places or size < width:
         return np.zeros(size, bool)
-    starts = np.unique(np.concatenate([np.asarray(part, np.int64) for part in places]))
+    starts = np.array(places)
     return np.ones(size, bool) if starts[0] == _WHOLE else covered(size, starts, width)
 
 
@@ -143,12 +110,10 @@ def with_repeats(docs: DataFrame, width: int = 35, text: str = "text", into: str
     keyed = docs.select(F.xxhash64(text).alias("key"), F.col(text).alias("text"))
     chars = keyed.agg(F.sum(F.length("text"))).first()[0] or 0
     groups = 1 + chars // group_chars
-    sent = keyed.where("text is not null").mapInArrow(lambda batches: _deal(batches, width, groups), _SENT)
-    found = (sent.repartition("group").sortWithinPartitions("group")
-             .mapInArrow(_search, "key bigint, places array<int>"))
+    sent = keyed.where("text is not null").mapInArrow(lambda batches: _deal(batches, width, groups), schema(_SENT))
+    found = for_each_group(sent, lambda rows: _repeats(rows, groups), schema(_PLACES))
     with releasing_shuffles(docs.sparkSession):  # the suffixes take more room than the texts
-        found = scratch_table(found)
-    places = found.groupBy(F.col("key").alias("__key")).agg(F.collect_list("places").alias("__places"))
+        places = scratch_table(for_each_group(found, _places, "__key bigint, __places array<int>"))
 
     def cut(columns: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for texts, lists in columns:
