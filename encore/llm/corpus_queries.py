@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.llm import decontamination, licenses, near_duplicates, personal_data, quality, repeated_passages, secrets
+from encore.llm import decontamination, licenses, near_duplicates, personal_data, quality, repeated_passages, scoring, secrets
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -89,3 +89,10 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
                         F.size(overlap["items"]).cast("bigint").alias("n_items"),
                         F.sha2(F.array_join(overlap["items"], ","), 256).alias("items_sha256"),
                         decontamination.is_contaminated(overlap, per_cent=5).alias("contaminated"))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log10 probability of each document under a model learnt from six sevenths of them, chosen by a hash of the id."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    found = scoring.score_documents(_table(spark, folder, "documents"), ~held_out)
+    return found.select("doc_id", (~F.col("train")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
