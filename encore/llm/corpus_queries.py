@@ -7,10 +7,12 @@ that results can be compared between runs and systems without the texts.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.llm import decontamination, licenses, near_duplicates, personal_data, quality, repeated_passages, scoring, secrets
+from encore.llm import decontamination, licenses, near_duplicates, personal_data, pieces, quality, repeated_passages, scoring, secrets
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -71,6 +73,18 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
                         F.sha2(_listed(base), 256).alias("base_sha256"), _listed(F.col("found")).alias("spans"))
 
 
+def piece_encoding(spark: SparkSession, folder: str, model_file: str | None = None) -> DataFrame:
+    """Each document as subword pieces with a tenth of the merges skipped, and whether they decode to its very text.
+
+    ``model_file`` is a SentencePiece BPE model; by default the one in the folder that TOKENIZER_DIR names.
+    """
+    model_file = model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    coded = docs.withColumn("pieces", pieces.encode(spark, "text", model_file, dropout=0.1, seed=1))
+    return coded.select("doc_id", F.size("pieces").cast("bigint").alias("n_pieces"), "pieces",
+                        (pieces.decode(spark, "pieces", model_file) == F.coalesce("text", F.lit(""))).alias("lossless"))
+
+
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Counts of each document, whether they fail, and whether its perplexity also lies in its language's band."""
     docs = _table(spark, folder, "documents").select("doc_id", "text", "lang")
