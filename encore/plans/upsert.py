@@ -1,16 +1,14 @@
-"""Merging the order feed, one delivery batch at a time, into current tables.
-
-The feed delivers rows in ``loaded_at`` order; a batch is every row whose
-``loaded_at`` falls on the batch's calendar days.  Merging a batch keeps,
-per key, the row with the newest ``loaded_at`` among the stored row and the
-batch's rows, so the merge is idempotent and order-insensitive: the final
-table equals the newest row per key over the whole feed whatever the batch
-size, and replaying a merged batch changes nothing.
-
-The target is a ``KeyedTable``: a merge appends the batch as a delta, so a
-daily merge costs about one day of rows, and the table compacts itself
-periodically.  Each merged batch is one commit labelled with the batch's
-last delivery day, which is where a restarted job resumes.
+"""Merging the order feed, one delivery day at a time, into current tables.
+
+The feed delivers rows in ``loaded_at`` order.  Each calendar day of it is
+merged as one version of the target: per key, the row with the newest
+``loaded_at`` among all rows delivered up to that day.  So the final table
+equals the newest row per key over the whole feed, and replaying a merged day
+changes nothing.
+
+However many days a run has to catch up with, their rows are read and written
+once; each day then becomes a version of its own (see ``KeyedTable``).  A
+restarted job resumes after the last day that was committed.
 """
 
 from __future__ import annotations
@@ -25,80 +23,48 @@ from encore.sources.snapshots import KeyedTable
 from encore.sources.store import latest_rows, read_table
 
 
-def delivery_days(feed: DataFrame, version: str = "loaded_at") -> list[dt.date]:
+def delivery_days(feed: DataFrame, after: str | None = None, version: str = "loaded_at") -> list[dt.date]:
     """The calendar days on which the feed delivered rows, in order (one value per day)."""
-    rows = feed.select(F.to_date(version).alias("d")).distinct().orderBy("d").collect()
+    rows = after_day(feed, after, version).select(F.to_date(version).alias("d")).distinct().orderBy("d").collect()
     return [r["d"] for r in rows]
 
 
-def day_batches(days: list[dt.date], batch_days: int) -> list[tuple[dt.date, dt.date]]:
-    """Consecutive runs of ``batch_days`` delivery days as (first day, last day)."""
-    groups = [days[i:i + batch_days] for i in range(0, len(days), batch_days)]
-    return [(g[0], g[-1]) for g in groups]
-
-
-def batch_rows(feed: DataFrame, first: dt.date, last: dt.date, version: str = "loaded_at") -> DataFrame:
-    start = dt.datetime(first.year, first.month, first.day)
-    end = dt.datetime(last.year, last.month, last.day) + dt.timedelta(days=1)
-    return feed.filter((F.col(version) >= F.lit(start)) & (F.col(version) < F.lit(end)))
-
+def after_day(feed: DataFrame, day: str | None, version: str = "loaded_at") -> DataFrame:
+    """Rows delivered after the end of ``day``; all rows if it is ``None``."""
+    if day is None:
+        return feed
+    return feed.filter(F.col(version) >= F.lit(dt.date.fromisoformat(day) + dt.timedelta(days=1)))
 
-def current_table(spark: SparkSession, root: str, key: str, version: str = "loaded_at") -> KeyedTable:
-    """The keyed current table stored at ``root``."""
-    return KeyedTable(spark, root, key, version)
 
+def up_to_day(feed: DataFrame, day: dt.date, version: str = "loaded_at") -> DataFrame:
+    """Rows delivered up to the end of ``day``."""
+    return feed.filter(F.col(version) < F.lit(day + dt.timedelta(days=1)))
 
-def merge_batch(table: KeyedTable, batch: DataFrame, label: str) -> DataFrame:
-    """Merge one batch into ``table``: insert new keys, replace rows with a newer version."""
-    return table.merge(batch, label=label)
 
+def replay_feed(spark: SparkSession, feed: DataFrame, target_root: str, key: str, max_days: int | None = None) -> DataFrame:
+    """Merge every delivery day after the target's last merged one, in order; return the target.
 
-def replay_feed(spark: SparkSession, feed: DataFrame, target_root: str, key: str, batch_days: int = 1,
-                max_batches: int | None = None, version: str = "loaded_at") -> DataFrame:
-    """Merge every delivery batch after the target's last merged one, in order; return the target.
-
-    ``max_batches`` stops after that many batches (a later call resumes).
+    ``max_days`` stops after that many days (a later call resumes).
     """
-    table = current_table(spark, target_root, key, version)
+    table = KeyedTable(spark, target_root, key)
     last = table.label
-    days = delivery_days(feed, version)
-    if last is not None:
-        done = dt.date.fromisoformat(last)
-        days = [d for d in days if d > done]
-    batches = day_batches(days, max(1, batch_days))
-    if max_batches is not None:
-        batches = batches[:max_batches]
-    for first, last_day in batches:
-        merge_batch(table, batch_rows(feed, first, last_day, version), last_day.isoformat())
+    days = delivery_days(feed, last)[:max_days]
+    if days:
+        table.merge_days(up_to_day(after_day(feed, last), days[-1]), days)
     result = table.read()
-    if result is None:
-        result = latest_rows(feed.limit(0), key, version)
-    return result
-
-
-BACKFILL_BATCH_DAYS = 92
+    return latest_rows(feed.limit(0), key) if result is None else result
 
 
-def invoice_upsert(spark: SparkSession, folder: str, target_root: str | None = None,
-                   batch_days: int = BACKFILL_BATCH_DAYS, max_batches: int | None = None) -> DataFrame:
-    """Current invoice table kept by merging the invoice feed of ``folder`` batch by batch.
-
-    Run daily with ``batch_days=1`` to merge each day's delivery as it comes;
-    replaying a long history merges ``BACKFILL_BATCH_DAYS`` delivery days per
-    batch, which gives the same table with far fewer Spark jobs.
-    """
+def invoice_upsert(spark: SparkSession, folder: str, target_root: str | None = None, max_days: int | None = None) -> DataFrame:
+    """Current invoice table kept by merging the invoice feed of ``folder`` day by day."""
     feed = read_table(spark, folder, "invoice")
-    target_root = target_root or scratch_path(spark, "current-invoice")
-    return replay_feed(spark, feed, target_root, "invoice_id", batch_days, max_batches)
+    return replay_feed(spark, feed, target_root or scratch_path(spark, "current-invoice"), "invoice_id", max_days)
 
 
-def invoice_line_upsert(spark: SparkSession, folder: str, target_root: str | None = None,
-                        batch_days: int = BACKFILL_BATCH_DAYS, max_batches: int | None = None) -> DataFrame:
-    """Current line table kept by merging the line feed of ``folder`` batch by batch.
+def invoice_line_upsert(spark: SparkSession, folder: str, target_root: str | None = None, max_days: int | None = None) -> DataFrame:
+    """Current line table kept by merging the line feed of ``folder`` day by day.
 
-    Lines are merged whether or not their invoice has arrived.  Batching is
-    as in ``invoice_upsert``.
+    Lines are merged whether or not their invoice has arrived.
     """
     feed = read_table(spark, folder, "invoice_line")
-    target_root = target_root or scratch_path(spark, "current-invoice-line")
-    return replay_feed(spark, feed, target_root, "invoice_line_id", batch_days, max_batches)
+    return replay_feed(spark, feed, target_root or scratch_path(spark, "current-invoice-line"), "invoice_line_id", max_days)

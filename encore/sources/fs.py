@@ -8,6 +8,8 @@ data is always read and written by Spark.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -36,13 +38,25 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
 
 
 def write_text(spark: SparkSession, path: str, text: str, overwrite: bool = False) -> None:
-    """Create a small text file; without ``overwrite`` an existing file is an error."""
-    fs, p = _fs(spark, path)
-    stream = fs.create(p, overwrite)
+    """Create a small text file; without ``overwrite`` an existing file is an error.
+
+    The file appears under its name only when it is complete: it is written and closed under another name first.
+    One writer at a time is assumed for each name.
+    """
+    fs, target = _fs(spark, path)
+    _, partial = _fs(spark, f"{path}.{uuid.uuid4().hex}.tmp")
+    stream = fs.create(partial, False)
     try:
         stream.write(bytearray(text.encode("utf-8")))
     finally:
         stream.close()
+    if fs.exists(target):
+        if not overwrite:
+            fs.delete(partial, False)
+            raise FileExistsError(path)
+        fs.delete(target, False)
+    if not fs.rename(partial, target):
+        raise OSError(f"cannot name {path}")
 
 
 def read_text(spark: SparkSession, path: str) -> str:

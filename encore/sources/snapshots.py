@@ -16,6 +16,7 @@ a writer only removes data folders it created itself in the same run.
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 import uuid
 
@@ -32,6 +33,7 @@ class SnapshotTable:
         self.spark = spark
         self.root = root.rstrip("/")
         self._made_here: set[str] = set()
+        self._superseded: list[str] = []
 
     # Reading ------------------------------------------------------------------------------------------------
     def commits(self) -> list[dict]:
@@ -68,17 +70,21 @@ class SnapshotTable:
         path = fs.join(self.root, "data", data)
         df.write.mode("errorifexists").parquet(path)
         self._made_here.add(data)
-        record = {"version": version, "data": data, "label": label, "schema": df.schema.json()}
-        record.update(extra or {})
-        fs.write_text(self.spark, fs.join(self.root, "_commits", f"{version:0{VERSION_DIGITS}d}.json"),
-                      json.dumps(record))
-        if previous is not None and previous["data"] in self._made_here and previous["data"] != data:
-            # The superseded version was written earlier in this same run; only its data folder goes,
-            # its commit file stays as history.
-            fs.delete(self.spark, fs.join(self.root, "data", previous["data"]))
-            self._made_here.discard(previous["data"])
+        self._publish({"version": version, "data": data, "label": label, "schema": df.schema.json(), **(extra or {})})
+        self._retire([] if previous is None else [previous["data"]])
         return self.read()
 
+    def _publish(self, record: dict) -> None:
+        """Make a version visible; its commit file appears complete or not at all."""
+        fs.write_text(self.spark, fs.join(self.root, "_commits", f"{record['version']:0{VERSION_DIGITS}d}.json"), json.dumps(record))
+
+    def _retire(self, folders: list[str]) -> None:
+        """Remove data that this run wrote and superseded, one version late so that its readers can finish."""
+        for folder in self._superseded:
+            fs.delete(self.spark, fs.join(self.root, "data", folder))
+        self._superseded = [folder for folder in folders if folder in self._made_here]
+        self._made_here.difference_update(self._superseded)
+
 
 def _schema_from_json(text: str):
     from pyspark.sql.types import StructType
@@ -94,70 +100,94 @@ def read_snapshot(spark: SparkSession, root: str) -> DataFrame | None:
 class KeyedTable(SnapshotTable):
     """A current table keyed by ``key``: merging a batch keeps the newest ``version`` per key.
 
-    A merge writes only the batch, as a delta folder listed in the new commit
-    next to the base folder, so its cost follows the batch rather than the
-    table.  Readers see the newest row per key over the base and its deltas.
-    Every ``compact_every`` merges the table is compacted: the merged current
-    rows become the new base and the delta list is emptied.  Merging is
-    idempotent, so a batch merged twice changes nothing.  With ``deleted``,
-    a row whose flag column is true removes its key.
+    The table is a list of parts.  A merge writes only the batch, as a part of its own, so its cost follows the
+    batch; readers see the newest row per key over all parts.  Before a merge, the last parts are rewritten as one
+    wherever they are not much smaller than the one before, so a row is rewritten a number of times that grows with
+    the logarithm of the table only.  Merging is idempotent, so a batch merged twice changes nothing.  With
+    ``deleted``, a row whose flag column is true removes its key.
     """
 
-    def __init__(self, spark: SparkSession, root: str, key: str, version: str = "loaded_at",
-                 compact_every: int = 16, deleted: str | None = None):
+    def __init__(self, spark: SparkSession, root: str, key: str, version: str = "loaded_at", deleted: str | None = None):
         super().__init__(spark, root)
         self.key = key
         self.version = version
-        self.compact_every = compact_every
         self.deleted = deleted
 
-    def _paths(self, commit: dict) -> list[str]:
-        folders = [commit["data"]] + list(commit.get("deltas", []))
-        return [fs.join(self.root, "data", f) for f in folders]
-
-    def read(self) -> DataFrame | None:
+    def _rows(self, commit: dict, parts: list, through: str | None) -> DataFrame:
+        """The newest row per key over some parts, from versions up to the end of a day if one is given."""
         from encore.sources.store import latest_rows
 
+        rows = self.spark.read.schema(_schema_from_json(commit["schema"])).parquet(
+            *(fs.join(self.root, "data", folder) for folder, _ in parts))
+        if through is not None:
+            rows = rows.filter(F.col(self.version) < F.lit(dt.date.fromisoformat(through) + dt.timedelta(days=1)))
+        return latest_rows(rows, self.key, self.version)
+
+    def read(self, through: str | None = None) -> DataFrame | None:
+        """The table as last committed, or as it was at the end of an earlier day of the last ``merge_days``."""
         commit = self.latest()
         if commit is None:
             return None
-        rows = self.spark.read.schema(_schema_from_json(commit["schema"])).parquet(*self._paths(commit))
-        if commit.get("deltas"):
-            rows = latest_rows(rows, self.key, self.version)
+        rows = self._rows(commit, commit["parts"], through or commit.get("through"))
         if self.deleted:
             # A row flagged as deleted masks older versions of its key and is itself not shown.
             rows = rows.filter(~F.coalesce(F.col(self.deleted), F.lit(False)))
         return rows
 
+    def _write_part(self, rows: DataFrame) -> list:
+        folder = f"part-{uuid.uuid4().hex}"
+        path = fs.join(self.root, "data", folder)
+        rows.write.mode("errorifexists").parquet(path)
+        self._made_here.add(folder)
+        return [folder, self.spark.read.parquet(path).count()]
+
+    def _settled_parts(self, commit: dict | None, through: str | None) -> tuple[list, list[str]]:
+        """The committed parts, the last ones rewritten as one where none is more than twice what follows it.
+
+        Also the folders that the rewritten part replaces.
+        """
+        parts = [] if commit is None else commit["parts"]
+        first, size = len(parts), 0
+        while first and (not size or parts[first - 1][1] <= 2 * size):
+            first -= 1
+            size += parts[first][1]
+        if len(parts) - first < 2:
+            return parts, []
+        merged = self._write_part(self._rows(commit, parts[first:], through or commit.get("through")))
+        return [*parts[:first], merged], [folder for folder, _ in parts[first:]]
+
+    def _next(self, commit: dict | None, rows: DataFrame) -> dict:
+        return {"version": 1 if commit is None else commit["version"] + 1,
+                "schema": rows.schema.json() if commit is None else commit["schema"]}
+
     def merge(self, batch: DataFrame, label=None, extra: dict | None = None) -> DataFrame:
         from encore.sources.store import latest_rows
 
-        previous = self.latest()
-        if previous is None or len(previous.get("deltas", [])) + 1 >= self.compact_every:
-            current = self.read()
-            combined = batch if current is None else current.unionByName(batch)
-            merged = latest_rows(combined, self.key, self.version)
-            if self.deleted:
-                merged = merged.filter(~F.coalesce(F.col(self.deleted), F.lit(False)))
-            result = self.commit(merged, label, extra)
-            if previous is not None:
-                for folder in previous.get("deltas", []):
-                    if folder in self._made_here:
-                        fs.delete(self.spark, fs.join(self.root, "data", folder))
-                        self._made_here.discard(folder)
-            return result
-        version = previous["version"] + 1
-        folder = f"{version:0{VERSION_DIGITS}d}-delta-{uuid.uuid4().hex[:8]}"
-        latest_rows(batch, self.key, self.version).write.mode("errorifexists").parquet(
-            fs.join(self.root, "data", folder))
-        self._made_here.add(folder)
-        record = {"version": version, "data": previous["data"], "deltas": list(previous.get("deltas", [])) + [folder],
-                  "label": label, "schema": previous["schema"]}
-        record.update(extra or {})
-        fs.write_text(self.spark, fs.join(self.root, "_commits", f"{version:0{VERSION_DIGITS}d}.json"),
-                      json.dumps(record))
+        commit = self.latest()
+        settled, old = self._settled_parts(commit, None)
+        parts = [*settled, self._write_part(latest_rows(batch, self.key, self.version))]
+        self._publish({**self._next(commit, batch), "parts": parts, "label": label, **(extra or {})})
+        self._retire(old)
         return self.read()
 
+    def merge_days(self, rows: DataFrame, days: list[dt.date], since: str | None = None) -> None:
+        """Merge the rows of several days, one after another: each day is a version of the table, labelled with it.
+
+        The rows are written once.  A version sees only those up to the end of its day, so a run that stops leaves
+        the table as it was after the last committed day, and the next run goes on from there.  ``since`` names the
+        day to go on from where that is earlier than the table's own last one.
+        """
+        if not days:
+            return
+        commit = self.latest()
+        settled, old = self._settled_parts(commit, since)
+        parts = [*settled, self._write_part(rows)]
+        record = self._next(commit, rows)
+        for day in days:
+            self._publish({**record, "parts": parts, "through": day.isoformat(), "label": day.isoformat()})
+            record["version"] += 1
+        self._retire(old)
+
     def replacement_rows(self, fresh: DataFrame, touched: DataFrame) -> DataFrame:
         """Rows that make ``fresh`` the whole truth for the ``touched`` keys.
 

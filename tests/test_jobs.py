@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from encore.operators.customers import customer_purchase_profile
 from encore.plans import curate, refresh, reports, upsert
 from encore.sources.schemas import SchemaMismatch
-from encore.sources.snapshots import SnapshotTable
+from encore.sources.snapshots import KeyedTable, SnapshotTable
 from encore.sources.store import StoreTables, latest_rows
 from fixture_store import ALBUMS, AS_OF, INVOICES, LINES, TRACKS, frames, write_folder
 
@@ -47,33 +47,60 @@ def _sorted(df):
     return sorted(map(tuple, df.collect()))
 
 
-def test_invoice_upsert_resumes_and_replays_idempotently(spark, feed_folder, scratch):
+def _up_to(feed, day):
+    return feed.filter(F.col("loaded_at") < F.lit(day + DAY))
+
+
+def test_each_day_is_a_version_and_a_restart_goes_on_from_the_last(spark, feed_folder, scratch):
+    for job, name, key in ((upsert.invoice_upsert, "invoice", "invoice_id"), (upsert.invoice_line_upsert, "invoice_line", "invoice_line_id")):
+        target = f"{scratch}/current_{name}"
+        feed = spark.read.parquet(f"{feed_folder}/{name}.parquet")
+        days = [row[0] for row in feed.select(F.to_date("loaded_at")).distinct().orderBy(F.to_date("loaded_at")).collect()]
+        done = 0
+        for step in (1, 2, 10, 1):
+            got = job(spark, feed_folder, target, max_days=step)
+            done = min(done + step, len(days))
+            assert _sorted(got) == _sorted(latest_rows(_up_to(feed, days[done - 1]), key))
+        assert [c["label"] for c in SnapshotTable(spark, target).commits()] == [day.isoformat() for day in days]
+
+
+def test_stop_while_a_commit_is_written_leaves_the_last_version(spark, feed_folder, scratch, monkeypatch):
+    """The stop is simulated after the file is created and before it gets its name."""
+    from encore.sources import fs
+
     target = f"{scratch}/current_invoice"
-    first = upsert.invoice_upsert(spark, feed_folder, target, batch_days=1, max_batches=2)
-    assert SnapshotTable(spark, target).label == (T0 + DAY).date().isoformat()
-    assert first.count() > 0
-    final = upsert.invoice_upsert(spark, feed_folder, target, batch_days=1)
-    feed = spark.read.parquet(f"{feed_folder}/invoice.parquet")
-    assert _sorted(final) == _sorted(latest_rows(feed, "invoice_id"))
-    replayed = upsert.merge_batch(upsert.current_table(spark, target, "invoice_id"),
-                                  upsert.batch_rows(feed, T0.date(), T0.date()), "replay")
-    assert _sorted(replayed) == _sorted(final)
+    before = _sorted(upsert.invoice_upsert(spark, feed_folder, target, max_days=1))
+    whole = fs._fs
+
+    class Stopped:
+        def __init__(self, inner):
+            self.inner = inner
+
+        def __getattr__(self, name):
+            return getattr(self.inner, name)
 
+        def rename(self, source, name):
+            raise RuntimeError("stopped")
 
-def test_line_upsert_any_batch_size(spark, feed_folder, scratch):
-    feed = spark.read.parquet(f"{feed_folder}/invoice_line.parquet")
-    want = _sorted(latest_rows(feed, "invoice_line_id"))
-    for days in (1, 2, 10):
-        got = upsert.invoice_line_upsert(spark, feed_folder, f"{scratch}/lines-{days}", batch_days=days)
-        assert _sorted(got) == want
+    monkeypatch.setattr(fs, "_fs", lambda spark, path: (Stopped(whole(spark, path)[0]), whole(spark, path)[1]))
+    with pytest.raises(RuntimeError):
+        upsert.invoice_upsert(spark, feed_folder, target)
+    monkeypatch.setattr(fs, "_fs", whole)
+    assert _sorted(KeyedTable(spark, target, "invoice_id").read()) == before
+    feed = spark.read.parquet(f"{feed_folder}/invoice.parquet")
+    assert _sorted(upsert.invoice_upsert(spark, feed_folder, target)) == _sorted(latest_rows(feed, "invoice_id"))
 
 
-def test_incremental_profile_equals_full_profile_after_stop(spark, feed_folder, scratch):
+def test_profile_after_each_day_equals_the_profile_of_what_was_delivered(spark, feed_folder, scratch):
     state = f"{scratch}/profile"
-    refresh.incremental_profile_refresh(spark, feed_folder, state, batch_days=1, max_batches=3)
-    got = refresh.incremental_profile_refresh(spark, feed_folder, state, batch_days=1)
-    want = customer_purchase_profile(StoreTables.load(spark, feed_folder), AS_OF)
-    assert _sorted(got) == _sorted(want)
+    feeds = {name: spark.read.parquet(f"{feed_folder}/{name}.parquet") for name in ("invoice", "invoice_line")}
+    days = sorted({row[0] for feed in feeds.values() for row in feed.select(F.to_date("loaded_at")).distinct().collect()})
+    done = 0
+    for step in (1, 2, 1, 10):
+        got = refresh.incremental_profile_refresh(spark, feed_folder, state, max_days=step)
+        done = min(done + step, len(days))
+        delivered = {name: _up_to(feed, days[done - 1]) for name, feed in feeds.items()}
+        assert _sorted(got) == _sorted(customer_purchase_profile(StoreTables.from_frames(spark, **delivered), AS_OF))
 
 
 def test_load_store_tables_quarantines_and_reruns(spark, scratch):
@@ -149,12 +176,10 @@ def test_full_report_refresh_resumes_after_a_stop(spark, scratch):
     assert len({c["run_id"] for c in commits}) == 1
 
 
-def test_keyed_table_merges_with_deltas_and_compaction(spark, scratch):
-    from encore.sources.snapshots import KeyedTable
-
+def test_keyed_table_keeps_few_parts_and_the_newest_rows(spark, scratch):
     feed = spark.read.parquet(f"{write_folder(spark, f'{scratch}/raw')}/invoice.parquet")
     rows = feed.collect()
-    table = KeyedTable(spark, f"{scratch}/keyed", "invoice_id", compact_every=3)
+    table = KeyedTable(spark, f"{scratch}/keyed", "invoice_id")
     base = dt.datetime(2021, 2, 1)
     for i, row in enumerate(rows * 2):
         # Each row arrives once, then again as a newer correction with another total.
@@ -162,32 +187,27 @@ def test_keyed_table_merges_with_deltas_and_compaction(spark, scratch):
         if i >= len(rows):
             values.update(total=D("7.77"), loaded_at=base + DAY * i)
         table.merge(spark.createDataFrame([tuple(values.values())], feed.schema), label=str(i))
-    commits = table.commits()
-    assert any(c.get("deltas") for c in commits) and any(not c.get("deltas") for c in commits[1:])
+    assert max(len(c["parts"]) for c in table.commits()) <= 4
     got = table.read()
     assert got.count() == len(rows)
     assert {r["total"] for r in got.collect()} == {D("7.77")}
 
 
-def test_incremental_profile_recovers_from_a_stop_inside_a_batch(spark, feed_folder, scratch, monkeypatch):
-    from encore.sources.snapshots import KeyedTable
-
+def test_profile_recovers_from_a_stop_inside_a_run(spark, feed_folder, scratch, monkeypatch):
     state = f"{scratch}/profile"
-    original = KeyedTable.merge
-    calls = {"n": 0}
-
-    def failing_merge(self, batch, label=None, extra=None):
-        # Simulated stop: the third merge of the invoice table never happens.
-        if self.root.endswith("current_invoice"):
-            calls["n"] += 1
-            if calls["n"] == 3:
-                raise RuntimeError("stopped")
-        return original(self, batch, label, extra)
-
-    monkeypatch.setattr(KeyedTable, "merge", failing_merge)
+    original = KeyedTable._publish
+    published = []
+
+    def stopping(self, record):
+        published.append(record)
+        if len(published) == 5:
+            raise RuntimeError("stopped")
+        original(self, record)
+
+    monkeypatch.setattr(KeyedTable, "_publish", stopping)
     with pytest.raises(RuntimeError):
-        refresh.incremental_profile_refresh(spark, feed_folder, state, batch_days=1)
-    monkeypatch.setattr(KeyedTable, "merge", original)
-    got = refresh.incremental_profile_refresh(spark, feed_folder, state, batch_days=1)
+        refresh.incremental_profile_refresh(spark, feed_folder, state)
+    monkeypatch.setattr(KeyedTable, "_publish", original)
+    got = refresh.incremental_profile_refresh(spark, feed_folder, state)
     want = customer_purchase_profile(StoreTables.load(spark, feed_folder), AS_OF)
     assert _sorted(got) == _sorted(want)
