@@ -113,18 +113,9 @@ def tile_of(position: Column, total: Column, n: int) -> Column:
         r + F.floor((position - F.lit(1) - big) / F.greatest(q, F.lit(1))) + F.lit(1)).cast("int")
 
 
-def global_tiles(df: DataFrame, order: Sequence, n: int, tile_col: str,
-                 method: str = "distributed") -> DataFrame:
-    """Add ``tile_col``: the ``NTILE(n)`` of each row over the whole table in ``order``.
-
-    ``method="window"`` uses Spark's ``ntile`` on an unpartitioned window
-    (one task, fine for small inputs); the default spreads the work as in
-    ``global_position``.  Both give the same tiles for a total order.
-    """
-    sort_cols = [_sort_column(c) for c in order]
-    if method == "window":
-        return df.withColumn(tile_col, F.ntile(n).over(Window.orderBy(*sort_cols)))
-    positioned = global_position(df, sort_cols, "_position")
+def global_tiles(df: DataFrame, order: Sequence, n: int, tile_col: str) -> DataFrame:
+    """Add ``tile_col``: the ``NTILE(n)`` of each row over the whole table in ``order``, a total order."""
+    positioned = global_position(df, order, "_position")
     return positioned.withColumn(tile_col, tile_of(F.col("_position"), F.col("_total"), n)).drop(
         "_position", "_total")
 
@@ -145,11 +136,10 @@ def basket_pairs(df: DataFrame, basket: str, item: str, min_baskets: int = 1,
         frequent = items.groupBy(item).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") >= min_baskets)
         items = items.join(frequent.select(item), item, "left_semi")
     baskets = items.groupBy(basket).agg(F.array_sort(F.collect_set(item)).alias("_items"))
-    pairs = baskets.select(F.explode(F.expr(
-        "flatten(transform(_items, (a, i) -> transform(slice(_items, i + 2, size(_items)), "
-        "b -> named_struct('l', a, 'r', b))))")).alias("_pair"))
-    counted = pairs.groupBy(F.col("_pair.l").alias(left), F.col("_pair.r").alias(right)).agg(
-        F.count(F.lit(1)).alias(count_col))
+    # One row for each item first, then one for each later partner, so no row holds a basket's pairs.
+    firsts = baskets.select("_items", F.posexplode("_items").alias("_at", left))
+    pairs = firsts.select(left, F.explode(F.slice("_items", F.col("_at") + 2, F.size("_items"))).alias(right))
+    counted = pairs.groupBy(left, right).agg(F.count(F.lit(1)).alias(count_col))
     if min_baskets > 1:
         counted = counted.filter(F.col(count_col) >= min_baskets)
     return counted

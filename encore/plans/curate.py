@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.operators.quality import add_nullable_column
-from encore.session import materialize, scratch_path
+from encore.session import scratch_path
 from encore.sources import fs
 from encore.sources.schemas import FIRST_COLUMN, REFERENCES, STORE_SCHEMAS, STORE_TABLES, check_schema
 from encore.sources.snapshots import SnapshotTable
@@ -61,22 +59,15 @@ def load_store_tables(spark: SparkSession, folder: str, out_root: str | None = N
     """
     out_root = out_root or scratch_path(spark, "store")
     raw = {name: read_declared(spark, folder, name) for name in STORE_TABLES}
-    flagged = flag_bad_rows(raw)
     counts = []
-    for name in STORE_TABLES:
-        marked = materialize(flagged[name])
-        curated = SnapshotTable(spark, fs.join(out_root, "curated", name)).commit(
-            marked.filter(F.col("reason").isNull()).drop("reason"))
-        quarantined = SnapshotTable(spark, fs.join(out_root, "quarantine", name)).commit(
-            marked.filter(F.col("reason").isNotNull()))
-        tagged = curated.select(F.lit(1).alias("_w"), F.lit(0).alias("_q")).unionByName(
-            quarantined.select(F.lit(0).alias("_w"), F.lit(1).alias("_q")))
-        counts.append(tagged.agg(F.sum("_w").alias("w"), F.sum("_q").alias("q")).select(
-            F.lit(name).alias("table_name"),
-            F.coalesce(F.col("w") + F.col("q"), F.lit(0)).cast("bigint").alias("rows_read"),
-            F.coalesce(F.col("w"), F.lit(0)).cast("bigint").alias("rows_written"),
-            F.coalesce(F.col("q"), F.lit(0)).cast("bigint").alias("rows_quarantined")))
-    return reduce(lambda a, b: a.unionByName(b), counts)
+    for name, marked in flag_bad_rows(raw).items():
+        good = SnapshotTable(spark, fs.join(out_root, "curated", name)).commit(marked.filter(F.col("reason").isNull()).drop("reason"))
+        bad = SnapshotTable(spark, fs.join(out_root, "quarantine", name)).commit(marked.filter(F.col("reason").isNotNull()))
+        read, written, quarantined = raw[name].count(), good.count(), bad.count()
+        if read != written + quarantined:
+            raise RuntimeError(f"table {name}: {read} rows read, but {written} written and {quarantined} quarantined")
+        counts.append((name, read, written, quarantined))
+    return spark.createDataFrame(counts, "table_name string, rows_read bigint, rows_written bigint, rows_quarantined bigint")
 
 
 def album_release_year_migration(spark: SparkSession, folder: str, store_root: str | None = None,
@@ -85,7 +76,7 @@ def album_release_year_migration(spark: SparkSession, folder: str, store_root: s
 
     The album table of the managed store under ``store_root`` is used; on
     first use it is imported unchanged from ``folder``.  Other tables are not
-    touched.  When a column of that name exists in any letter case the job
+    touched.  ``StoreTables.managed`` reads the store with the new column.  When a column of that name exists in any letter case the job
     raises and commits nothing.
     """
     store_root = store_root or scratch_path(spark, "store")
@@ -97,8 +88,7 @@ def album_release_year_migration(spark: SparkSession, folder: str, store_root: s
     return table.commit(migrated, label=f"add column {column}")
 
 
-def invoice_archive_by_month(spark: SparkSession, folder: str, archive_root: str | None = None,
-                             files_per_month: int = 4) -> DataFrame:
+def invoice_archive_by_month(spark: SparkSession, folder: str, archive_root: str | None = None) -> DataFrame:
     """Write the current invoices into ``archive_root``, one folder per year and month of purchase.
 
     Writing with dynamic partition overwrite replaces only the months present
@@ -110,10 +100,8 @@ def invoice_archive_by_month(spark: SparkSession, folder: str, archive_root: str
     current = latest_rows(read_declared(spark, folder, "invoice"), "invoice_id")
     dated = current.withColumn("invoice_year", F.year("invoice_date").cast("int")).withColumn(
         "invoice_month", F.month("invoice_date").cast("int"))
-    # Up to ``files_per_month`` writer tasks per month, chosen by a hash of the key so a retried
-    # task rewrites exactly the same rows and a busy month is not left to one task.
-    spread = F.pmod(F.xxhash64("invoice_id"), F.lit(files_per_month))
-    (dated.repartition("invoice_year", "invoice_month", spread).write
+    # Spark sizes the writers: a busy month is split between tasks, quiet ones share a task.
+    (dated.hint("rebalance", "invoice_year", "invoice_month").write
      .option("partitionOverwriteMode", "dynamic")
      .mode("overwrite").partitionBy("invoice_year", "invoice_month").parquet(archive_root))
     return spark.read.parquet(archive_root)

@@ -8,8 +8,9 @@ on these settings; they only affect speed.
 ``work_dir`` returns the shared folder named by ``spark.checkpoint.dir``.
 Jobs that must cut lineage or stage intermediate tables write there, so the
 folder must be visible to every executor (HDFS, object store, NFS).  When the
-setting is missing, as in local tests, a private folder is created under the
-system temporary directory and recorded in the session.
+setting is missing in a local session, a private folder is created under the
+system temporary directory and recorded in the session; on a cluster that is an
+error, since executors could not see such a folder.
 """
 
 from __future__ import annotations
@@ -57,6 +58,8 @@ def work_dir(spark: SparkSession) -> str:
         return current.rstrip("/")
     configured = spark.conf.get(CHECKPOINT_CONF, None) or sc.getConf().get(CHECKPOINT_CONF, None)
     if not configured:
+        if not sc.master.partition("[")[0] == "local":
+            raise ValueError(f"set {CHECKPOINT_CONF} to a folder that all executors share")
         configured = tempfile.mkdtemp(prefix="encore-checkpoint-")
         spark.conf.set(CHECKPOINT_CONF, configured)
     sc.setCheckpointDir(configured)

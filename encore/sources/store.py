@@ -14,6 +14,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from encore.sources.snapshots import read_snapshot
 from encore.sources.schemas import STORE_SCHEMAS, STORE_TABLES, check_schema
 
 
@@ -60,6 +61,15 @@ class StoreTables:
     def load(cls, spark: SparkSession, folder: str, validate: bool = True) -> "StoreTables":
         return cls(spark, folder, {}, validate)
 
+    @classmethod
+    def managed(cls, spark: SparkSession, store_root: str, folder: str | None = None) -> "StoreTables":
+        """The tables of a managed store, as last committed and with whatever columns they have by now.
+
+        Tables that the store does not hold are read from ``folder``.
+        """
+        found = {name: read_snapshot(spark, f"{store_root.rstrip('/')}/{name}") for name in STORE_TABLES}
+        return cls(spark, folder, {name: df for name, df in found.items() if df is not None})
+
     @classmethod
     def from_frames(cls, spark: SparkSession, **frames: DataFrame) -> "StoreTables":
         """Build a bundle from DataFrames already in hand (tests, curated tables)."""

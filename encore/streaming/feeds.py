@@ -16,7 +16,9 @@ uses a processing-time trigger on the same query.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from encore.functions.dates import days_fraction
@@ -230,35 +232,66 @@ def stream_customer_activity(spark: SparkSession, folder: str, state_root: str |
     return result.drop("_seq", "_deleted")
 
 
+def _closing(day: Column, lateness_days: int) -> Column:
+    """When a day closes: some days after its end."""
+    return (day + F.make_interval(days=F.lit(lateness_days + 1))).cast("timestamp_ntz")
+
+
+def _settled_revenue(rows: DataFrame, lateness_days: int) -> DataFrame:
+    """Revenue of each purchase day and country from the versions that stand when the day closes.
+
+    A version counts unless the next one of its invoice was delivered before the close of its day.
+    """
+    following = F.lead("loaded_at").over(Window.partitionBy("invoice_id").orderBy("loaded_at"))
+    standing = (rows.dropDuplicates(["invoice_id", "loaded_at"]).withColumn("_next", following)
+                .filter(F.col("_next").isNull() | (F.col("_next") >= _closing(F.col("day"), lateness_days))))
+    return standing.groupBy("day", "billing_country").agg(
+        to_decimal(F.sum("total")).alias("revenue"), F.count(F.lit(1)).cast("bigint").alias("invoices"))
+
+
 def stream_daily_revenue_watermark(spark: SparkSession, folder: str, state_root: str | None = None,
                                    lateness_days: int = 7, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Daily header revenue per billing country, each day closed once the watermark passes it.
-
-    The watermark trails the latest purchase day seen by ``lateness_days``.
-    A day is closed and written once the watermark passes it; rows older than
-    the watermark of the previous micro-batch are dropped by Spark, so a row
-    for a closed day never reopens it.  Exact
-    repeats of a delivery are dropped, and each invoice counts with the
-    first version delivered while its day is open.  Closed days are appended
-    to a parquet sink, exactly once.
+    """Daily header revenue per billing country; each day closes ``lateness_days`` days after its end.
+
+    A row delivered at or after the close of its own purchase day is dropped.  At its close a day is settled with the
+    newest version of each invoice delivered until then, written once and never changed.  Lateness is judged by each
+    row's own delivery time, so it does not matter how the feed is cut into files or batches.
+
+    The result also holds the days that are still open, as they would be if the feed ended here; they are not stored,
+    so a later run with more deliveries settles them properly.
     """
     state_root = state_root or scratch_path(spark, "daily-revenue")
-    stream = feed_stream(spark, folder, "invoice", max_files_per_trigger)
-    delay = f"{lateness_days} days"
-    # Event time is the purchase day; watermarks need a time-zone-aware timestamp.
-    dated = stream.withColumn("_day", F.to_timestamp(F.to_date("invoice_date")))
-    daily = (dated.withWatermark("_day", delay)
-             .dropDuplicatesWithinWatermark(["invoice_id"])
-             .groupBy("_day", "billing_country")
-             .agg(to_decimal(F.sum("total")).alias("revenue"), F.count(F.lit(1)).cast("bigint").alias("invoices")))
-    out = daily.select(F.to_date("_day").cast("timestamp_ntz").alias("day"), "billing_country", "revenue",
-                       "invoices")
-    sink = fs.join(state_root, "daily_revenue")
-    _run(out.writeStream.format("parquet").outputMode("append").option("path", sink),
+    versions = KeyedTable(spark, fs.join(state_root, "open_versions"), "_delivery")
+    closed = KeyedTable(spark, fs.join(state_root, "daily_revenue"), "_group", "day")
+
+    def open_rows(since: str | None) -> DataFrame | None:
+        rows = versions.read()
+        if rows is None or since is None:
+            return rows
+        # Only rows delivered after a day began can belong to it or replace one of its versions.
+        return rows.filter(F.col("loaded_at") > F.lit(dt.date.fromisoformat(since)))
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        now = batch.agg(F.max("loaded_at")).first()[0]
+        if now is None:
+            return
+        dated = batch.withColumn("day", F.to_date("invoice_date")).withColumn("_delivery", F.struct("invoice_id", "loaded_at"))
+        _merge_into(versions, dated.filter(F.col("loaded_at") < _closing(F.col("day"), lateness_days)), batch_id)
+        last = (now - dt.timedelta(days=lateness_days + 1)).date()
+        if closed.label is None or closed.label < last.isoformat():
+            done = F.lit(True) if closed.label is None else F.col("day") > F.lit(dt.date.fromisoformat(closed.label))
+            rows = _settled_revenue(open_rows(closed.label), lateness_days).filter(done & (F.col("day") <= F.lit(last)))
+            closed.merge(rows.withColumn("_group", F.struct("day", "billing_country")), label=last.isoformat())
+
+    _run(feed_stream(spark, folder, "invoice", max_files_per_trigger).writeStream.foreachBatch(on_batch),
          fs.join(state_root, "_checkpoint"))
-    if fs.exists(spark, sink):
-        return spark.read.parquet(sink)
-    return spark.createDataFrame([], "day timestamp_ntz, billing_country string, revenue decimal(38,2), invoices bigint")
+    rows, settled = open_rows(closed.label), closed.read()
+    if rows is None:
+        rows = read_table(spark, folder, "invoice").limit(0).withColumn("day", F.to_date("invoice_date"))
+    result = _settled_revenue(rows, lateness_days)
+    if settled is None:
+        return result
+    return settled.drop("_group").unionByName(result.filter(F.col("day") > F.lit(dt.date.fromisoformat(closed.label))))
 
 
 def stream_late_row_quarantine(spark: SparkSession, folder: str, state_root: str | None = None,

@@ -112,6 +112,13 @@ def test_kmeans_is_a_fixed_point(s):
     assert np.allclose(own, frame.distance.values, rtol=1e-6, atol=1e-9)
 
 
+def test_clusters_that_lose_their_members_begin_anew(spark):
+    points = spark.createDataFrame([(float(x), 0.0, 0.0) for x in (0, 0, 1, 10, 11, 50)], "r double, f double, m double")
+    for start in ([(0.5, 0.0, 0.0), (900.0, 0.0, 0.0), (-900.0, 0.0, 0.0)], [(0.0, 0.0, 0.0)]):
+        found = sorted(learned.settle_clusters(points, start, 3))
+        assert [round(c[0], 6) for c in found] == [round(1 / 3, 6), 10.5, 50.0]
+
+
 def test_learned_recommendations_are_top_k_per_customer(s):
     recs = learned.album_recommendations_learned(s, 3).toPandas()
     assert recs.groupby("customer_id").size().max() <= 3

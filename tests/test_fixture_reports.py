@@ -118,12 +118,6 @@ def test_risk_labels(s):
                    5: "Critical Risk"}
 
 
-def test_window_and_distributed_tiles_agree(s):
-    a = segments.customer_value_segments(s, AS_OF, method="window").collect()
-    b = segments.customer_value_segments(s, AS_OF, method="distributed").collect()
-    assert sorted(map(tuple, a)) == sorted(map(tuple, b))
-
-
 def test_customers_by_location_labels_missing_state(s):
     got = rows(geography.customers_by_location(s), "country", "state", "city", "customer_count")
     assert ("USA", "Not Available", "Boston", 1) in got

@@ -144,6 +144,25 @@ def test_album_migration_adds_a_null_column_once(spark, scratch):
     assert SnapshotTable(spark, f"{store_root}/album").latest() == before
 
 
+def test_migrated_column_shows_in_later_reports(spark, scratch):
+    folder, store_root = write_folder(spark, f"{scratch}/raw"), f"{scratch}/out/curated"
+    curate.load_store_tables(spark, folder, f"{scratch}/out")
+    curate.album_release_year_migration(spark, folder, store_root)
+    audit = reports.data_quality_audit(spark, StoreTables.managed(spark, store_root)).filter("table_name = 'album'").collect()
+    assert {r["column_name"]: r["null_count"] for r in audit}["release_year"] == len(ALBUMS)
+    with pytest.raises(ValueError):
+        curate.album_release_year_migration(spark, folder, store_root)
+    assert StoreTables.managed(spark, store_root, folder).album.columns == ["album_id", "title", "artist_id", "release_year"]
+
+
+def test_lost_rows_fail_the_load(spark, scratch, monkeypatch):
+    folder = write_folder(spark, f"{scratch}/raw")
+    whole = curate.flag_bad_rows
+    monkeypatch.setattr(curate, "flag_bad_rows", lambda tables: {name: df.limit(2) for name, df in whole(tables).items()})
+    with pytest.raises(RuntimeError):
+        curate.load_store_tables(spark, folder, f"{scratch}/out")
+
+
 def test_archive_rewrites_only_months_present(spark, scratch):
     archive = f"{scratch}/archive"
     folder = write_folder(spark, f"{scratch}/raw")

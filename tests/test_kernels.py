@@ -27,7 +27,7 @@ def test_global_tiles_equal_ntile_for_every_size(spark):
         df = spark.createDataFrame([(i % 4, i) for i in range(n_rows)], "v int, id int")
         order = [F.col("v").asc_nulls_first(), F.col("id").asc()]
         a = sorted(map(tuple, global_tiles(df, order, 3, "t").select("id", "t").collect()))
-        b = sorted(map(tuple, global_tiles(df, order, 3, "t", method="window").select("id", "t").collect()))
+        b = sorted(map(tuple, df.select("id", F.ntile(3).over(Window.orderBy(*order)).alias("t")).collect()))
         assert a == b
 
 
@@ -45,3 +45,9 @@ def test_basket_pairs_match_brute_force(spark):
                 baskets.setdefault(b, set()).add(i)
         want = Counter(p for items in baskets.values() for p in itertools.combinations(sorted(items), 2))
         assert got == {p: n for p, n in want.items() if n >= threshold}
+
+
+def test_basket_of_thousands_of_items(spark):
+    pairs = basket_pairs(spark.range(3000).selectExpr("1 as basket", "id as item"), "basket", "item")
+    assert pairs.agg(F.count("*"), F.max("baskets")).first()[:] == (3000 * 2999 // 2, 1)
+    assert "flatten" not in pairs._jdf.queryExecution().toString()

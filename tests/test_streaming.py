@@ -120,18 +120,36 @@ def test_late_rows_are_quarantined_exactly_once(spark, scratch):
     assert accepted + got.count() == len(_all_rows(inv))
 
 
-def test_daily_revenue_drops_rows_for_closed_days(spark, scratch):
-    folder, state = f"{scratch}/feed", f"{scratch}/state"
-    base = dt.datetime(2020, 5, 1, 12)
-    # Made-up invoices, each delivered at its purchase time.
-    row = lambda i, day, total: (i, 1, base + DAY * day, "Austin", "TX", "USA", D(total), base + DAY * day)
-    _deliver(spark, folder, "invoice", [row(1, 0, "1.00"), row(2, 0, "2.00"), row(3, 1, "4.00")])
-    _deliver(spark, folder, "invoice", [row(4, 20, "8.00")])
-    _deliver(spark, folder, "invoice", [row(8, 21, "128.00")])
-    # Arrives after the watermark has passed its day: Spark drops it.
-    _deliver(spark, folder, "invoice", [row(5, 0, "16.00"), row(6, 40, "32.00")])
-    _deliver(spark, folder, "invoice", [row(7, 60, "64.00")])
-    got = {r["day"]: float(r["revenue"]) for r in
-           feeds.stream_daily_revenue_watermark(spark, folder, state, 7, max_files_per_trigger=1).collect()}
-    assert got[dt.datetime(2020, 5, 1)] == 3.0
-    assert got[dt.datetime(2020, 5, 21)] == 8.0
+def _settled_by_hand(rows, lateness_days):
+    """Each day's revenue from the newest timely version of each invoice when the day closes."""
+    close = lambda day: dt.datetime.combine(day, dt.time()) + DAY * (lateness_days + 1)
+    timely = [r for r in set(rows) if r[7] < close(r[2].date())]
+    found = {}
+    for day in {r[2].date() for r in timely}:
+        newest = {}
+        for r in sorted((r for r in timely if r[7] < close(day)), key=lambda r: r[7]):
+            newest[r[0]] = r
+        for r in newest.values():
+            if r[2].date() == day:
+                revenue, n = found.get((day, r[5]), (D(0), 0))
+                found[day, r[5]] = (revenue + r[6], n + 1)
+    return found
+
+
+def test_daily_revenue_closes_days_however_the_feed_is_cut(spark, scratch):
+    base = dt.datetime(2020, 5, 1)
+    # Made-up invoices: id, purchase day, delivery day, total.
+    spec = [(1, 0, 0.5, 1), (2, 0, 0.6, 2), (1, 0, 3, 5), (3, 1, 1.5, 4), (2, 4, 5, 7), (4, 0, 7.99, 8), (5, 0, 8, 16), (1, 0, 8.5, 32),
+            (3, 1, 9.5, 64), (6, 9, 10, 3), (6, 9, 10, 3), (7, 2, 30, 9), (6, 9, 31, 1), (8, 31, 31.5, 6)]
+    rows = [(i, 1, base + DAY * day, "Austin", "TX", "USA", D(total), base + DAY * at) for i, day, at, total in spec]
+    want = _settled_by_hand(rows, 7)
+    assert want[base.date(), "USA"] == (D(13), 2)
+    for name, cuts in (("one", [len(rows)]), ("many", [3, 5, 8, 11, len(rows)])):
+        folder, start = f"{scratch}/{name}", 0
+        for cut in cuts:
+            _deliver(spark, folder, "invoice", rows[start:cut])
+            start = cut
+            if cut == 8:  # a run that ends here is gone on with later
+                feeds.stream_daily_revenue_watermark(spark, folder, f"{folder}-state", 7, max_files_per_trigger=1)
+        got = feeds.stream_daily_revenue_watermark(spark, folder, f"{folder}-state", 7, max_files_per_trigger=1)
+        assert {(r["day"], r["billing_country"]): (r["revenue"], r["invoices"]) for r in got.collect()} == want
