@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from encore.functions.money import to_decimal
+from encore.functions.text import country_key
+from encore.operators.kernels import line_revenue
 from encore.operators.quality import add_nullable_column
 from encore.session import scratch_path
 from encore.sources import fs
 from encore.sources.schemas import FIRST_COLUMN, REFERENCES, STORE_SCHEMAS, STORE_TABLES, check_schema
 from encore.sources.snapshots import SnapshotTable
-from encore.sources.store import latest_rows, table_path
+from encore.sources.store import StoreTables, latest_rows, table_path
 
 
 def read_declared(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -105,3 +108,35 @@ def invoice_archive_by_month(spark: SparkSession, folder: str, archive_root: str
      .option("partitionOverwriteMode", "dynamic")
      .mode("overwrite").partitionBy("invoice_year", "invoice_month").parquet(archive_root))
     return spark.read.parquet(archive_root)
+
+
+def market_spellings(current_invoices: DataFrame) -> DataFrame:
+    """The spelling that stands for each ``billing_country``: of those that agree after normalisation, the most used.
+
+    Ties go to the first spelling in code point order.  Names of white space only stand for nothing and are left out.
+    Normalisation runs on the distinct spellings, which are few however large the feed is.
+    """
+    counts = current_invoices.filter("billing_country is not null").groupBy("billing_country").agg(F.count(F.lit(1)).alias("_n"))
+    keyed = counts.withColumn("_key", country_key(F.col("billing_country"))).filter("_key <> ''")
+    most = Window.partitionBy("_key").orderBy(F.col("_n").desc(), "billing_country")
+    return keyed.select("billing_country", F.first("billing_country").over(most).alias("market"))
+
+
+def sales_fact_build(spark: SparkSession, folder: str, out_root: str | None = None) -> DataFrame:
+    """Write the wide sales table: every current line with its invoice, artist and genre, and one spelling per market.
+
+    A line whose invoice or catalog entry is unknown stays, with nulls where only the missing row could tell.  The
+    table under ``out_root`` is replaced as a whole, so a rerun repeats no row.
+    """
+    s = StoreTables.load(spark, folder)
+    invoices = s.current_invoices()
+    headers = (invoices.select("invoice_id", "customer_id", "invoice_date", "billing_country")
+               .join(market_spellings(invoices), "billing_country", "left"))
+    tracks = (s.track.select("track_id", "album_id", "genre_id")
+              .join(s.album.select("album_id", "artist_id"), "album_id", "left")
+              .join(s.artist.select("artist_id", F.col("name").alias("artist_name")), "artist_id", "left")
+              .join(s.genre.select("genre_id", F.col("name").alias("genre_name")), "genre_id", "left"))
+    facts = s.current_lines().join(headers, "invoice_id", "left").join(tracks, "track_id", "left").select(
+        "invoice_line_id", "invoice_id", "customer_id", "invoice_date", "market", "track_id", "album_id", "artist_id", "artist_name",
+        "genre_id", "genre_name", "quantity", to_decimal(line_revenue()).alias("revenue"))
+    return SnapshotTable(spark, out_root or scratch_path(spark, "sales-fact")).commit(facts)

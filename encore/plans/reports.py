@@ -13,8 +13,8 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from encore.operators import (affinity, approx, customers, geography, learned, products, quality, retention,
-                              segments)
+from encore.operators import (affinity, approx, customers, geography, learned, planning, products, quality,
+                              retention, segments)
 from encore.sources.store import StoreTables
 
 COUNTRY = "USA"
@@ -301,3 +301,33 @@ REFERENCE_REPORTS = (
     "cohort_comparison", "genre_affinity", "album_affinity", "artist_affinity", "country_purchase_behavior",
     "churn_by_country", "risk_profile_summary", "customer_value_segments", "country_customer_spend",
 )
+
+
+# Planning -----------------------------------------------------------------------------------------------------
+
+def genre_mix_comparison(spark: SparkSession, folder: str, country: str = COUNTRY) -> DataFrame:
+    return planning.genre_mix_comparison(_tables(spark, folder), country)
+
+
+def stopped_customer_traits(spark: SparkSession, folder: str, as_of=AS_OF, inactive_days: int = 180) -> DataFrame:
+    return planning.stopped_customer_traits(_tables(spark, folder), as_of, inactive_days)
+
+
+def top_artist_genres(spark: SparkSession, folder: str, country: str = COUNTRY, n: int = 10) -> DataFrame:
+    return planning.top_artist_genres(_tables(spark, folder), country, n)
+
+
+def composer_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    return planning.composer_revenue(_tables(spark, folder))
+
+
+def retention_priorities(spark: SparkSession, folder: str, as_of=AS_OF, inactive_days: int = 180) -> DataFrame:
+    return planning.retention_priorities(_tables(spark, folder), as_of, inactive_days)
+
+
+def promotion_audience(spark: SparkSession, folder: str, country: str = COUNTRY, k: int = 3) -> DataFrame:
+    return planning.promotion_audience(_tables(spark, folder), country, k)
+
+
+def market_revenue_forecast(spark: SparkSession, folder: str, start=dt.datetime(2020, 7, 1), months: int = 6) -> DataFrame:
+    return planning.market_revenue_forecast(_tables(spark, folder), start, months)

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import data_dir
-from encore.operators import approx, customers, learned
+from encore.operators import approx, customers, learned, planning
 from encore.sources.store import StoreTables
 
 AS_OF = dt.datetime(2020, 12, 30)
@@ -112,6 +112,21 @@ def test_kmeans_is_a_fixed_point(s):
     assert np.allclose(own, frame.distance.values, rtol=1e-6, atol=1e-9)
 
 
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "sf0.1"])
+def test_forecast_beats_last_year(spark, scale):
+    s = StoreTables.load(spark, data_dir(scale))
+    start = dt.datetime(2020, 7, 1)
+    got = planning.market_revenue_forecast(s, start).toPandas()
+    month = F.date_trunc("month", "invoice_date").cast("timestamp_ntz")
+    true = s.current_invoices().groupBy("billing_country", month.alias("revenue_month")).agg(F.sum("total").cast("double").alias("y")).toPandas()
+    true = {(r.billing_country, r.revenue_month): r.y for r in true.itertuples() if r.y == r.y}
+    at = lambda r, year: true.get((r.billing_country, r.revenue_month.replace(year=year)), 0.0)
+    rows = list(got.itertuples())
+    assert len(rows) % 6 == 0 and {r.revenue_month.month for r in rows} == {7, 8, 9, 10, 11, 12} and got.predicted_revenue.min() >= 0
+    error = sum(abs(r.predicted_revenue - at(r, 2020)) for r in rows)
+    assert error <= sum(abs(at(r, 2019) - at(r, 2020)) for r in rows)
+
+
 def test_clusters_that_lose_their_members_begin_anew(spark):
     points = spark.createDataFrame([(float(x), 0.0, 0.0) for x in (0, 0, 1, 10, 11, 50)], "r double, f double, m double")
     for start in ([(0.5, 0.0, 0.0), (900.0, 0.0, 0.0), (-900.0, 0.0, 0.0)], [(0.0, 0.0, 0.0)]):

@@ -155,6 +155,20 @@ def test_migrated_column_shows_in_later_reports(spark, scratch):
     assert StoreTables.managed(spark, store_root, folder).album.columns == ["album_id", "title", "artist_id", "release_year"]
 
 
+def test_sales_fact_keeps_every_line_and_one_spelling_per_market(spark, scratch):
+    """Spellings and dangling ids are made up."""
+    names = ["USA", "usa ", "usa ", "ＵＳＡ", " ", None]
+    invoices = [row[:5] + (name,) + row[6:] for row, name in zip(INVOICES, names)]
+    lines = [*LINES, (9000, 999, 100, D("1.00"), 2, LINES[0][5]), (9001, 1, 999, D("1.00"), None, LINES[0][5])]
+    folder, out = write_folder(spark, f"{scratch}/raw", invoices=invoices, lines=lines), f"{scratch}/fact"
+    for _ in range(2):
+        got = {r["invoice_line_id"]: r for r in curate.sales_fact_build(spark, folder, out).collect()}
+        assert len(got) == SnapshotTable(spark, out).read().count() == len(lines)
+    assert {r["invoice_id"]: r["market"] for r in got.values()} == {1: "usa ", 2: "usa ", 3: "usa ", 5: None, 6: None, 999: None}
+    assert (got[9000]["customer_id"], got[9000]["artist_name"], got[9000]["revenue"]) == (None, "Artist 1", D("2.00"))
+    assert (got[9001]["customer_id"], got[9001]["album_id"], got[9001]["revenue"]) == (1, None, None)
+
+
 def test_lost_rows_fail_the_load(spark, scratch, monkeypatch):
     folder = write_folder(spark, f"{scratch}/raw")
     whole = curate.flag_bad_rows
