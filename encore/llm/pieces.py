@@ -11,10 +11,10 @@ model always give the same pieces, and any segmentation decodes to the text.
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 from heapq import heapify, heappop, heappush
-from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -28,8 +28,11 @@ from encore.llm.words import mixed
 _SPACE = "▁"  # stands for a space inside pieces
 #: A part with its leading spaces; pieces hold spaces only in front, and no line feed.
 _PARTS = re.compile(r" *[^ \n]+| +|\n")
+#: Symbols up to which a part's agenda is a plain list.
+_SHORT = 40
+_NEVER = 1 << 40
 #: Parts whose pieces a task remembers for each way to cut them, before it starts over.
-_REMEMBERED = 30_000
+_REMEMBERED = 60_000
 
 
 @dataclass
@@ -37,7 +40,7 @@ class PieceModel:
     """Pieces of a SentencePiece BPE model with byte fallback."""
 
     ids: dict[str, int]
-    ranks: dict[str, float]
+    ranks: dict[str, int]
     bytes: list[int]
     texts: list[bytes]
 
@@ -56,22 +59,52 @@ class PieceModel:
             texts[n] = names[n].replace(_SPACE, " ").encode()
         for byte, n in enumerate(fallback):
             texts[n] = bytes([byte])
-        return cls({names[n]: n for n in plain}, {names[n]: -model.get_score(n) for n in plain}, fallback, texts)
+        return cls({names[n]: n for n in plain}, {names[n]: -int(model.get_score(n)) for n in plain}, fallback, texts)
 
     def cut(self, part: str, key: int, dropout: float) -> list[int]:
         """Piece ids of one part, merging adjacent symbols best first; ``key`` decides which merges are skipped."""
         # A real U+2581 must not pass for a space, so it is marked with a line feed, which no piece holds.
-        symbols = [_SPACE if c == " " else "\n" + c if c == _SPACE else c for c in part]
+        symbols = [*part.replace(" ", _SPACE)] if _SPACE not in part else [_SPACE if c == " " else "\n" + c if c == _SPACE else c for c in part]
+        skipped = int(dropout * 2**32)
+        symbols = (self._merge_short if len(symbols) <= _SHORT else self._merge_long)(symbols, key, skipped)
+        found = list(map(self.ids.get, symbols))
+        if None in found:
+            found = [n for number, symbol in zip(found, symbols) for n in (
+                [number] if number is not None else [self.bytes[byte] for byte in symbol[len(symbol) > 1:].encode()])]
+        return found
+
+    def _merge_short(self, symbols: list[str], key: int, skipped: int) -> list[str]:
+        """The agenda is a list with the rank of each adjacent pair, or ``_NEVER``: quickest for the size of a word."""
+        rank = self.ranks.get
+        agenda = [rank(a + b, _NEVER) for a, b in zip(symbols, symbols[1:])]
+        while agenda:
+            best = min(agenda)
+            if best == _NEVER:
+                break
+            at = agenda.index(best)
+            if skipped and _keyed(key, best, at) < skipped:
+                agenda[at] = _NEVER
+                continue
+            pair = symbols[at] = symbols[at] + symbols.pop(at + 1)
+            del agenda[at]
+            if at < len(agenda):
+                agenda[at] = rank(pair + symbols[at + 1], _NEVER)
+            if at:
+                agenda[at - 1] = rank(symbols[at - 1] + pair, _NEVER)
+        return symbols
+
+    def _merge_long(self, symbols: list[str], key: int, skipped: int) -> list[str]:
+        """The same with a heap, whose cost does not grow with the square of a very long part."""
         after, before = list(range(1, len(symbols) + 1)), list(range(-1, len(symbols) - 1))
-        ranks, skipped = self.ranks, int(dropout * 2**32)
+        ranks = self.ranks
         agenda = [(ranks[pair], left, pair) for left, pair in enumerate(map(str.__add__, symbols, symbols[1:])) if pair in ranks]
         heapify(agenda)
         while agenda:
-            _, left, pair = heappop(agenda)
+            best, left, pair = heappop(agenda)
             right = after[left]
             if not symbols[left] or right == len(symbols) or symbols[left] + symbols[right] != pair:
                 continue  # one of the two has been merged since
-            if skipped and crc32(pair.encode(), key + left) < skipped:
+            if skipped and _keyed(key, best, left) < skipped:
                 continue
             symbols[left], symbols[right] = pair, ""
             after[left] = after[right]
@@ -84,11 +117,12 @@ class PieceModel:
                 wider = symbols[before[left]] + pair
                 if wider in ranks:
                     heappush(agenda, (ranks[wider], before[left], wider))
-        found = []
-        for symbol in filter(None, symbols):
-            number = self.ids.get(symbol)
-            found += [number] if number is not None else [self.bytes[byte] for byte in symbol[len(symbol) > 1:].encode()]
-        return found
+        return [symbol for symbol in symbols if symbol]
+
+
+def _keyed(key: int, rank: int, at: int) -> int:
+    """An even 32-bit hash of a candidate merge: its pair, by rank, and its place in the part."""
+    return (key + rank * 40503 + at * 69069) * 2654435761 & 0xFFFFFFFF
 
 
 class _Cuts(dict):
@@ -100,14 +134,14 @@ class _Cuts(dict):
     def __missing__(self, part: str) -> bytes:
         if len(self) >= _REMEMBERED:
             self.clear()
-        found = self[part] = np.array(self.model.cut(part, self.key, self.dropout), np.int32).tobytes()
+        found = self[part] = array("i", self.model.cut(part, self.key, self.dropout)).tobytes()
         return found
 
 
 class Encoder:
     """Encodes texts with ``ways`` different sets of skipped merges, dealt to the places of a text by a keyed hash."""
 
-    def __init__(self, model: PieceModel, dropout: float = 0.0, seed: int = 0, ways: int = 8):
+    def __init__(self, model: PieceModel, dropout: float = 0.0, seed: int = 0, ways: int = 4):
         self.seed = seed
         keys = mixed(np.arange(ways if dropout else 1, dtype=np.uint64) + np.uint64(seed * ways + 1))
         self.cuts = [_Cuts(model, int(key) & 0x7FFFFFFF, dropout) for key in keys]

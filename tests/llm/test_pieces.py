@@ -19,6 +19,7 @@ def made_up_texts():
     rng = random.Random(1)
     words = "the reading Überraschung naïve 12345 don't <s> </s> <0x41> \t \r\n \n\n 　 漢字 🙂 ሴ́ \x00 ... aaaaaaaaaaaa".split(" ")
     texts = [rng.choice(["", " ", "  "]).join(rng.choice(words) + rng.choice(["", " "]) for _ in range(rng.randrange(20))) for _ in range(300)]
+    texts += ["".join(rng.choice("the in a er on tion") for _ in range(90)).replace(" ", "") for _ in range(20)]
     return ["", " ", "   ", "\n", " a", "a ", *texts]
 
 
