@@ -207,11 +207,14 @@ def with_quality(docs: DataFrame, text: str = "text", language: str = "lang", in
     """
     models = fit_language_models(docs, text, language)
     measured = docs.select(_model_of(language).alias("model"), _measures(docs, models, text, language).alias("m"))
-    mean = F.sum(F.col("m.surprise") * F.col("m.n_grams")) / F.sum("m.n_grams")
-    bands = (measured.where(~_fails_counts(F.col("m"))).groupBy("model")
-             .agg(F.percentile_approx("m.surprise", [0.25, 0.5, 0.75]).alias("q"),
-                  F.sqrt(F.greatest(F.sum("m.surprise_squares") / F.sum("m.n_grams") - mean * mean, F.lit(0.0))).alias("deviation"))
-             .collect())  # one row for each model
+    # Conditions inside the sums, as a filter would have the texts measured once more.
+    of = lambda value: F.when(~_fails_counts(F.col("m")), value)
+    grams = F.sum(of(F.col("m.n_grams")))
+    mean = F.sum(of(F.col("m.surprise") * F.col("m.n_grams"))) / grams
+    bands = (measured.groupBy("model")
+             .agg(F.percentile_approx(of(F.col("m.surprise")), [0.25, 0.5, 0.75]).alias("q"),
+                  F.sqrt(F.greatest(F.sum(of(F.col("m.surprise_squares"))) / grams - mean * mean, F.lit(0.0))).alias("deviation"))
+             .where("q is not null").collect())  # one row for each model
     number, m = _model_of(language), F.col(into)
     off = F.lit(False)
     for band in bands:
