@@ -54,7 +54,7 @@ def license_statements(spark: SparkSession, folder: str) -> DataFrame:
     docs = _table(spark, folder, "documents")
     found = docs.select("doc_id", licenses.licenses(spark, "text").alias("found"))
     phrases, templates = F.col("found.phrases"), F.col("found.templates")
-    covered = F.coalesce(F.least(F.array_max(templates["covered"]), F.lit(1.0)), F.lit(0.0))
+    covered = F.least(F.coalesce(F.array_max(templates["covered"]), F.lit(0.0)), F.lit(1.0))
     return found.select(
         "doc_id", F.col("found.n_words").alias("n_words"), F.size(phrases).cast("bigint").alias("n_base"),
         F.array_min(phrases["start"]).alias("first_word"), F.array_max(phrases["start"]).alias("last_word"),

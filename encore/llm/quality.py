@@ -38,13 +38,13 @@ def _symbol(byte: int) -> int:
     return next((26 + n for n, members in enumerate(classes) if byte in members), 29 if byte < 128 else 30 if byte >= 192 else 31)
 
 
-_SYMBOL_OF = np.array([_symbol(byte) for byte in range(256)], np.int32)
+SYMBOL_OF = np.array([_symbol(byte) for byte in range(256)], np.int32)
 
 
 def _codes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """The code of the n-gram that ends at each byte of the texts, and the texts' sizes; a text begins after white space."""
     pad = b" " * (ORDER - 1)
-    symbols = _SYMBOL_OF[np.frombuffer(pad + pad.join(texts), np.uint8)]
+    symbols = SYMBOL_OF[np.frombuffer(pad + pad.join(texts), np.uint8)]
     sizes = np.fromiter(map(len, texts), np.int64, len(texts))
     codes = np.zeros(max(0, len(symbols) - ORDER + 1), np.int32)
     for k in range(ORDER):
