@@ -32,7 +32,7 @@ _PARTS = re.compile(r" *[^ \n]+| +|\n")
 _SHORT = 40
 _NEVER = 1 << 40
 #: Parts whose pieces a task remembers for each way to cut them, before it starts over.
-_REMEMBERED = 60_000
+_REMEMBERED = 200_000
 
 
 @dataclass
@@ -61,19 +61,18 @@ class PieceModel:
             texts[n] = bytes([byte])
         return cls({names[n]: n for n in plain}, {names[n]: -int(model.get_score(n)) for n in plain}, fallback, texts)
 
-    def cut(self, part: str, key: int, dropout: float) -> list[int]:
-        """Piece ids of one part, merging adjacent symbols best first; ``key`` decides which merges are skipped."""
+    def cut(self, part: str, skips: bytes) -> list[int]:
+        """Piece ids of one part, merging adjacent symbols best first but for the candidates that ``skips`` names."""
         # A real U+2581 must not pass for a space, so it is marked with a line feed, which no piece holds.
         symbols = [*part.replace(" ", _SPACE)] if _SPACE not in part else [_SPACE if c == " " else "\n" + c if c == _SPACE else c for c in part]
-        skipped = int(dropout * 2**32)
-        symbols = (self._merge_short if len(symbols) <= _SHORT else self._merge_long)(symbols, key, skipped)
+        symbols = (self._merge_short if len(symbols) <= _SHORT else self._merge_long)(symbols, skips)
         found = list(map(self.ids.get, symbols))
         if None in found:
             found = [n for number, symbol in zip(found, symbols) for n in (
                 [number] if number is not None else [self.bytes[byte] for byte in symbol[len(symbol) > 1:].encode()])]
         return found
 
-    def _merge_short(self, symbols: list[str], key: int, skipped: int) -> list[str]:
+    def _merge_short(self, symbols: list[str], skips: bytes) -> list[str]:
         """The agenda is a list with the rank of each adjacent pair, or ``_NEVER``: quickest for the size of a word."""
         rank = self.ranks.get
         agenda = [rank(a + b, _NEVER) for a, b in zip(symbols, symbols[1:])]
@@ -82,7 +81,7 @@ class PieceModel:
             if best == _NEVER:
                 break
             at = agenda.index(best)
-            if skipped and _keyed(key, best, at) < skipped:
+            if skips[best + at * 7919 & 0xFFFF]:
                 agenda[at] = _NEVER
                 continue
             pair = symbols[at] = symbols[at] + symbols.pop(at + 1)
@@ -93,7 +92,7 @@ class PieceModel:
                 agenda[at - 1] = rank(symbols[at - 1] + pair, _NEVER)
         return symbols
 
-    def _merge_long(self, symbols: list[str], key: int, skipped: int) -> list[str]:
+    def _merge_long(self, symbols: list[str], skips: bytes) -> list[str]:
         """The same with a heap, whose cost does not grow with the square of a very long part."""
         after, before = list(range(1, len(symbols) + 1)), list(range(-1, len(symbols) - 1))
         ranks = self.ranks
@@ -104,7 +103,7 @@ class PieceModel:
             right = after[left]
             if not symbols[left] or right == len(symbols) or symbols[left] + symbols[right] != pair:
                 continue  # one of the two has been merged since
-            if skipped and _keyed(key, best, left) < skipped:
+            if skips[best + left * 7919 & 0xFFFF]:
                 continue
             symbols[left], symbols[right] = pair, ""
             after[left] = after[right]
@@ -120,21 +119,22 @@ class PieceModel:
         return [symbol for symbol in symbols if symbol]
 
 
-def _keyed(key: int, rank: int, at: int) -> int:
-    """An even 32-bit hash of a candidate merge: its pair, by rank, and its place in the part."""
-    return (key + rank * 40503 + at * 69069) * 2654435761 & 0xFFFFFFFF
+def skips(key: int, dropout: float) -> bytes:
+    """Whether to skip a candidate merge, for each 16-bit hash of its pair and its place in the part."""
+    chance = mixed(np.arange(1 << 16, dtype=np.uint64) + (np.uint64(key) << np.uint64(16))) >> np.uint64(11)
+    return (chance < dropout * 2**53).tobytes()
 
 
 class _Cuts(dict):
     """Packed piece ids of each part, worked out when first asked for."""
 
-    def __init__(self, model: PieceModel, key: int, dropout: float):
-        self.model, self.key, self.dropout = model, key, dropout
+    def __init__(self, model: PieceModel, skips: bytes):
+        self.model, self.skips = model, skips
 
     def __missing__(self, part: str) -> bytes:
         if len(self) >= _REMEMBERED:
             self.clear()
-        found = self[part] = array("i", self.model.cut(part, self.key, self.dropout)).tobytes()
+        found = self[part] = array("i", self.model.cut(part, self.skips)).tobytes()
         return found
 
 
@@ -143,8 +143,7 @@ class Encoder:
 
     def __init__(self, model: PieceModel, dropout: float = 0.0, seed: int = 0, ways: int = 4):
         self.seed = seed
-        keys = mixed(np.arange(ways if dropout else 1, dtype=np.uint64) + np.uint64(seed * ways + 1))
-        self.cuts = [_Cuts(model, int(key) & 0x7FFFFFFF, dropout) for key in keys]
+        self.cuts = [_Cuts(model, skips(seed * ways + way, dropout)) for way in range(ways if dropout else 1)]
 
     def encode(self, text: str) -> bytes:
         """Packed 32-bit piece ids; a text that is not empty begins with a space of its own."""

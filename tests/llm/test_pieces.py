@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 import sentencepiece
 
-from encore.llm.pieces import Encoder, PieceModel, decode, encode
+from encore.llm.pieces import Encoder, PieceModel, decode, encode, skips
 
 MODEL = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "piece_bpe_32k.model")
 pytestmark = pytest.mark.skipif(not os.path.exists(MODEL), reason="TOKENIZER_DIR holds no piece model")
@@ -41,7 +41,7 @@ def test_dropout_varies_pieces_and_decodes_losslessly(spark):
         rows = coded.select("text", "pieces", decode(spark, "pieces", MODEL).alias("back")).collect()
         assert [r.back for r in rows] == [r.text or "" for r in rows]
     model = PieceModel.load(MODEL)
-    varied = {tuple(model.cut(" unbelievable", key, 0.3)) for key in range(50)}
+    varied = {tuple(model.cut(" unbelievable", skips(key, 0.3))) for key in range(50)}
     assert len(varied) > 5
     same = [ids(Encoder(model, 0.2, seed), "some words to cut " * 9) for seed in (1, 1, 2)]
     assert same[0] == same[1] != same[2]
