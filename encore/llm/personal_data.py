@@ -37,8 +37,9 @@ _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 # Letters of other scripts that look like Latin ones; NFKC covers full-width and styled forms.
 _LOOKALIKES = dict(zip("аеорсхуіѕјԁһкмтвнАВЕКМНОРСТХІЅЈ" "οανιρτκΑΒΕΖΗΙΚΜΝΟΡΤΥΧ",
                        "aeopcxyisjdhkmtbhABEKMHOPCTXISJ" "oaviptkABEZHIKMNOPTYX", strict=True))
-_INVISIBLE = "­​‌‍⁠﻿"
-_SIGNS = {"‐": "-", "‑": "-", "‒": "-", "–": "-", "。": ".", "․": ".", "·": ".", " ": " ", " ": " "}
+# Soft hyphen, zero-width characters and joiners; then dashes, full stops, a middle dot and fixed spaces.
+_INVISIBLE = "\u00ad\u200b\u200c\u200d\u2060\ufeff"
+_SIGNS = {"\u2010": "-", "\u2011": "-", "\u2012": "-", "\u2013": "-", "\u3002": ".", "\u2024": ".", "\u00b7": ".", "\u00a0": " ", "\u202f": " "}
 
 _DIGITS = {
     "zero": "0", "oh": "0", "one": "1", "two": "2", "three": "3", "four": "4", "five": "5", "six": "6", "seven": "7",
