@@ -1,10 +1,13 @@
 """Quality rules for documents: simple counts, and n-gram perplexity by language.
 
-The language models are modified Kneser-Ney models over characters folded into
-32 symbols.  Spark counts the n-grams of all documents; what it returns is at
-most 32 to the power of the order for each language, however large the corpus,
-so the model can be shared with every task.  A model is kept as sorted arrays of
-n-gram codes and looked up by binary search.
+Each language has a modified Kneser-Ney model of its own over characters.  A
+text must not vouch for itself, so texts are dealt into two halves by their
+hash, copies together, and each half is measured by the model of the other.
+
+The n-grams of a corpus grow with it and with its languages, so they stay in a
+Spark table.  Those that make up at least a fixed share of all n-grams are few,
+and are shared with every task; what a text holds of the others is joined with
+the table, where none is frequent enough to make one task large.
 
 A document is rejected where its perplexity leaves its language's band on
 either side: far above it, text is noise or another language, and far below it,
@@ -14,19 +17,27 @@ it repeats itself.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from encore.llm.words import as_bytes, covered, hashes, steps, tokens, window_hashes
+from encore.session import scratch_table
 
-SYMBOLS = 32
+#: Characters in an n-gram, as UTF-16 units, so that its code fills 64 bits exactly.
 ORDER = 4
-#: Language codes are dealt into so many models, which bounds their total size; two rare codes may share one.
-MODELS = 64
+UNITS = 1 << 16
+#: An n-gram is shared with every task if it makes up at least one in so many.
+FREQUENT_ONE_IN = 4_000_000
+#: Size up to which values are numbered through a table and not by sorting.
+_TABLE = 1 << 23
+
+
+#: Coarse classes of bytes, for models that need a small alphabet.
+SYMBOLS = 32
 
 
 def _symbol(byte: int) -> int:
@@ -41,111 +52,134 @@ def _symbol(byte: int) -> int:
 SYMBOL_OF = np.array([_symbol(byte) for byte in range(256)], np.int32)
 
 
-def _codes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """The code of the n-gram that ends at each byte of the texts, and the texts' sizes; a text begins after white space."""
-    pad = b" " * (ORDER - 1)
-    symbols = SYMBOL_OF[np.frombuffer(pad + pad.join(texts), np.uint8)]
-    sizes = np.fromiter(map(len, texts), np.int64, len(texts))
-    codes = np.zeros(max(0, len(symbols) - ORDER + 1), np.int32)
-    for k in range(ORDER):
-        codes = codes * SYMBOLS + symbols[k:k + len(codes)]
-    inside = np.ones(len(codes), bool)
-    ends = np.cumsum(sizes + ORDER - 1)[:-1]  # where the padding after a text begins, counted from the first text
+def _folded(unit: int) -> int:
+    """Lower case for letters, one sign for all white space and one for all digits."""
+    letter = chr(unit)
+    lower = letter.lower()
+    return ord(" ") if letter.isspace() else ord("0") if letter.isdecimal() else ord(lower) if len(lower) == 1 else unit
+
+
+FOLDED = np.array([_folded(unit) for unit in range(UNITS)], np.int64)
+
+
+def _numbered(values: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ones of values below ``size``, sorted, and the place of each value among them."""
+    if size > _TABLE:
+        return np.unique(values, return_inverse=True)
+    place = np.zeros(size, np.int64)
+    place[values] = 1
+    seen = np.flatnonzero(place)
+    place[seen] = np.arange(len(seen))
+    return seen, place[values]
+
+
+def _grams(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Codes of the distinct n-grams, which of them ends at each unit of the texts, and the texts' sizes.
+
+    A text begins after white space.
+    """
+    pad = (" " * (ORDER - 1)).encode("utf-16-le")
+    coded = [text.encode("utf-16-le") for text in texts]
+    sizes = np.fromiter(map(len, coded), np.int64, len(coded)) // 2
+    letters, at = _numbered(FOLDED[np.frombuffer(pad + pad.join(coded), np.uint16)], UNITS)
+    pairs, at = _numbered(at[:-1] * len(letters) + at[1:], len(letters)**2)
+    inside = np.ones(len(at) - 2, bool)
+    ends = np.cumsum(sizes + ORDER - 1)[:-1]  # where the padding after a text ends, counted from the first text
     for k in range(ORDER - 1):
         inside[ends - (ORDER - 1) + k] = False
-    return codes[inside], sizes
+    grams, at = _numbered((at[:-2] * len(pairs) + at[2:])[inside], len(pairs)**2)
+    of_pair = letters[pairs // len(letters)] * UNITS + letters[pairs % len(letters)]
+    first, last = (of_pair[half].astype(np.uint64) for half in np.divmod(grams, len(pairs)))
+    return (first << np.uint64(32) | last).view(np.int64), at, sizes
 
 
-def _by_model(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
-    """(model, rows, n-gram codes, their number for each row) for each model that a batch needs."""
-    model = batch.column("model").to_numpy()
-    for number in np.unique(model).tolist():
-        rows = np.flatnonzero(model == number)
-        yield number, rows, *_codes(as_bytes(batch.column("text").take(pa.array(rows))))
+def _by_model(batch: pa.RecordBatch) -> Iterator[tuple[str, int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """(language, half, rows, and their ``_grams``) for each language and half in a batch."""
+    language = batch.column("language").dictionary_encode()
+    group = language.indices.to_numpy().astype(np.int64) * 2 + batch.column("half").to_numpy()
+    for number in np.unique(group).tolist():
+        rows = np.flatnonzero(group == number)
+        yield language.dictionary[number // 2].as_py(), number % 2, rows, *_grams(batch.column("text").take(pa.array(rows)).to_pylist())
 
 
-@dataclass
-class LanguageModels:
-    """Modified Kneser-Ney estimates of all languages.
+def _keyed(docs: DataFrame, text: str, language: Column | str) -> DataFrame:
+    """``text`` and ``language`` without nulls, ``half``, and two hashes that together tell texts of a language apart."""
+    language = F.col(language) if isinstance(language, str) else language
+    named = docs.select(F.coalesce(text, F.lit("")).alias("text"), _name(language).alias("language"))
+    key, other = _keys(F.col("text"), F.col("language"))
+    return named.select("text", "language", key.alias("key"), other.alias("other"), F.pmod(F.xxhash64("text"), F.lit(2)).alias("half"))
 
-    ``grams[n]``: sorted codes of the seen n-grams, and their log probabilities; ``contexts[n]``: sorted codes of what
-    stands before their last symbol, and the log weight with which shorter n-grams count after it.
-    """
 
-    grams: dict[int, tuple[np.ndarray, np.ndarray]] = field(default_factory=dict)
-    contexts: dict[int, tuple[np.ndarray, np.ndarray]] = field(default_factory=dict)
-
-    @classmethod
-    def of_counts(cls, codes: np.ndarray, counts: np.ndarray, order: int = ORDER) -> LanguageModels:
-        """Estimate from the counts of distinct n-grams, the model's number standing above the n-gram in the code."""
-        models = cls()
-        order_by = np.argsort(codes)
-        models._estimate(codes[order_by], counts[order_by], order)
-        return models
-
-    def _estimate(self, codes: np.ndarray, counts: np.ndarray, order: int) -> np.ndarray:
-        if order > 1:
-            size = SYMBOLS**(order - 1)
-            shorter, at, before = np.unique(codes // (size * SYMBOLS) * size + codes % size, return_inverse=True, return_counts=True)
-            below = self._estimate(shorter, before, order - 1)[at]
-        else:
-            below = np.full(len(codes), 1 / SYMBOLS)
-        once, twice, thrice, more = (max(1, int((counts == n).sum())) for n in (1, 2, 3, 4))
-        share = once / (once + 2 * twice)
-        discounts = np.clip([1 - 2 * share * twice / once, 2 - 3 * share * thrice / twice, 3 - 4 * share * more / thrice],
-                            0.05, [0.95, 1.95, 2.95])
-        taken = discounts[np.minimum(counts, 3) - 1]
-        contexts, at = np.unique(codes // SYMBOLS, return_inverse=True)
-        total = np.bincount(at, counts)
-        weight = np.bincount(at, taken) / total
-        chance = (counts - taken).clip(0) / total[at] + weight[at] * below
-        self.grams[order], self.contexts[order] = (codes, np.log(chance)), (contexts, np.log(weight))
-        return chance
-
-    def log_probability(self, model: int, grams: np.ndarray, order: int = ORDER) -> np.ndarray:
-        """Natural log probability of each n-gram's last symbol after the others."""
-        if not order:
-            return np.full(len(grams), -np.log(SYMBOLS))
-        size = SYMBOLS**order
-        seen, chance = _find(self.grams[order], model * size + grams)
-        rest = np.flatnonzero(~seen)
-        if len(rest):
-            _, weight = _find(self.contexts[order], (model * size + grams[rest]) // SYMBOLS)
-            chance[rest] = weight + self.log_probability(model, grams[rest] % (size // SYMBOLS), order - 1)
-        return chance
-
-
-def _find(table: tuple[np.ndarray, np.ndarray], wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Whether sorted keys hold each wanted one, and its value, or 0."""
-    keys, values = table
-    if not len(keys):
-        return np.zeros(len(wanted), bool), np.zeros(len(wanted))
-    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-    found = keys[at] == wanted
-    return found, np.where(found, values[at], 0.0)
-
-
-def _model_of(language: Column | str) -> Column:
-    return F.pmod(F.xxhash64(F.coalesce(language, F.lit(""))), F.lit(MODELS))
-
-
-def fit_language_models(docs: DataFrame, text: str = "text", language: str = "lang") -> LanguageModels:
-    """Count the n-grams of all documents by language and estimate the models."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for step in steps(batch):
-                for model, _, codes, _ in _by_model(step):
-                    counts = np.bincount(codes)
-                    seen = np.flatnonzero(counts)
-                    yield pa.record_batch({"code": pa.array(model * SYMBOLS**ORDER + seen), "n": pa.array(counts[seen])})
+def _name(language: Column) -> Column:
+    """A null language is one of its own, and no other has its name."""
+    return F.coalesce(F.concat(F.lit("="), language), F.lit(""))
+
+
+def _keys(text: Column, name: Column) -> tuple[Column, Column]:
+    return F.xxhash64(text, name), F.xxhash64(F.lit(1), text, name)
+
+
+def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for step in steps(batch):
+            for language, half, _, codes, at, _ in _by_model(step):
+                times = np.bincount(at, minlength=len(codes))
+                none = np.zeros(len(codes), np.int64)
+                yield pa.record_batch({"language": pa.array([language] * len(codes), pa.string()), "gram": pa.array(codes),
+                                       "n0": pa.array(none if half else times), "n1": pa.array(times if half else none)})
+
+
+def _discounts(grams: DataFrame, order: int) -> DataFrame:
+    """One row for each language: what to take, in each half, from n-grams seen once, twice and more often."""
+    found = grams.groupBy("language").agg(*(F.greatest(F.count_if(F.col(f"n{half}") == n), F.lit(1)).alias(f"seen{half}{n}")
+                                            for half in (0, 1) for n in (1, 2, 3, 4)))
+
+    def taken(half: int, n: int) -> Column:
+        seen = lambda n: F.col(f"seen{half}{n}")
+        share = seen(1) / (seen(1) + 2 * seen(2))
+        return F.greatest(F.lit(0.05), F.least(F.lit(n - 0.05), n - (n + 1) * share * seen(n + 1) / seen(n)))
 
-    counted = (docs.select(F.col(text).alias("text"), _model_of(language).alias("model"))
-               .mapInArrow(count, "code bigint, n bigint").groupBy("code").agg(F.sum("n").alias("n")).toArrow())
-    return LanguageModels.of_counts(counted["code"].to_numpy(), counted["n"].to_numpy())
+    return found.select("language", F.lit(order).alias("order"), *(taken(half, n).alias(f"d{half}{n}") for half in (0, 1) for n in (1, 2, 3)))
 
 
-MEASURES = ("n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, n_repeat_words bigint, "
-            "surprise double, surprise_squares double, n_grams bigint")
+def fit_language_models(docs: DataFrame, text: str = "text", language: Column | str = "lang") -> DataFrame:
+    """One row for each language and n-gram that the documents hold.
+
+    ``n0`` and ``n1`` are its counts in either half; ``chance0`` and ``chance1`` are the probabilities of its last
+    character after the others, as estimated from that half.
+    """
+    return _estimated(scratch_table(_keyed(docs, text, language).select("text", "language", "half")
+                                    .mapInArrow(_count, "language string, gram bigint, n0 bigint, n1 bigint")
+                                    .groupBy("language", "gram").agg(F.sum("n0").alias("n0"), F.sum("n1").alias("n1"))))
+
+
+def _suffix(order: int) -> Column:
+    return F.col("gram").bitwiseAND(F.lit(UNITS**(order - 1) - 1))
+
+
+def _estimated(counts: DataFrame) -> DataFrame:
+    grams = {ORDER: counts}
+    for order in range(ORDER, 1, -1):
+        # A shorter n-gram counts once for each different character before it.
+        grams[order - 1] = scratch_table(grams[order].groupBy("language", _suffix(order).alias("gram"))
+                                         .agg(*(F.count_if(F.col(n) > 0).alias(n) for n in ("n0", "n1"))))
+    discounts = scratch_table(reduce(DataFrame.unionAll, [_discounts(table, order) for order, table in grams.items()]).coalesce(1))
+    after = Window.partitionBy("language", F.shiftrightunsigned("gram", 16))
+    chances = None
+    for order in range(1, ORDER + 1):
+        table = grams[order].join(discounts.where(F.col("order") == order).drop("order"), "language")
+        if chances is None:
+            table = table.withColumns({"below0": F.lit(1 / UNITS), "below1": F.lit(1 / UNITS)})
+        else:
+            below = chances.select("language", F.col("gram").alias("suffix"), F.col("chance0").alias("below0"), F.col("chance1").alias("below1"))
+            table = table.withColumn("suffix", _suffix(order)).join(below, ["language", "suffix"])
+        for half in (0, 1):
+            n, below = F.col(f"n{half}"), F.col(f"below{half}")
+            taken = F.when(n == 0, 0.0).when(n == 1, F.col(f"d{half}1")).when(n == 2, F.col(f"d{half}2")).otherwise(F.col(f"d{half}3"))
+            total = F.sum(n).over(after)
+            table = table.withColumn(f"chance{half}", F.when(total > 0, (n - taken + F.sum(taken).over(after) * below) / total).otherwise(below))
+        chances = table.select("language", "gram", "n0", "n1", "chance0", "chance1")
+    return scratch_table(chances)
 
 
 def text_counts(text: bytes) -> tuple[int, int, int, int, int]:
@@ -159,68 +193,95 @@ def text_counts(text: bytes) -> tuple[int, int, int, int, int]:
     return len(words), len(b"".join(words).decode()), signs, len(lines) - len(set(lines)), int(repeated.sum())
 
 
-def _measures(docs: DataFrame, models: LanguageModels, text: str, language: str) -> Column:
-    """Column of ``MEASURES``; surprise is the mean negative log probability of a symbol."""
-    shared = docs.sparkSession.sparkContext.broadcast(models)
-    names = [part.split()[0] for part in MEASURES.split(", ")]
-
-    def measure(columns: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        for texts, numbers in columns:
-            parts = [np.empty((0, len(names)))]
-            for step in steps(pa.record_batch({"text": texts, "model": numbers})):
-                rows = np.zeros((len(step), len(names)))
-                rows[:, :5] = [text_counts(one) for one in as_bytes(step.column("text"))]
-                for model, at, codes, sizes in _by_model(step):
-                    seen = np.flatnonzero(np.bincount(codes))
-                    surprise = np.zeros(seen[-1] + 1 if len(seen) else 0)
-                    surprise[seen] = -shared.value.log_probability(model, seen)
-                    full, each = at[sizes > 0], surprise[codes]
-                    starts = (np.cumsum(sizes) - sizes)[sizes > 0]
-                    if len(full):
-                        rows[full, 5] = np.add.reduceat(each, starts) / sizes[sizes > 0]
-                        rows[full, 6] = np.add.reduceat(each * each, starts)
-                    rows[at, 7] = sizes
-                parts.append(rows)
-            table = np.concatenate(parts)
-            yield pa.StructArray.from_arrays([pa.array(table[:, n] if "surprise" in name else table[:, n].astype(np.int64))
-                                              for n, name in enumerate(names)], names)
-
-    return F.arrow_udf(measure, MEASURES)(F.col(text), _model_of(language))
-
-
-def _fails_counts(measures: Column, least_words: int = 50, repeated_per_cent: int = 50) -> Column:
-    return ((measures["n_words"] < least_words)
-            | (measures["n_repeat_words"] * 100 > measures["n_words"] * repeated_per_cent))
-
-
-def with_quality(docs: DataFrame, text: str = "text", language: str = "lang", into: str = "quality",
-                 spread: float = 1.0, deviations: float = 1.5) -> DataFrame:
+COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+_MEASURED = ("key bigint, other bigint, language string, half bigint, " + ", ".join(f"{name} bigint" for name in COUNTS)
+             + ", surprise double, surprise_squares double, n_grams bigint, rare array<struct<gram:bigint,times:bigint>>")
+
+
+def _measured(docs: DataFrame, models: DataFrame, frequent_one_in: int) -> DataFrame:
+    """One row for each document: its keys, counts, number of n-grams, and mean negative log probability of a character."""
+    every = models.agg(F.sum(F.col("n0") + F.col("n1"))).first()[0] or 0
+    is_frequent = (F.col("n0") + F.col("n1")) * frequent_one_in >= every
+    surprises = models.select("language", "gram", (-F.log("chance1")).alias("s0"), (-F.log("chance0")).alias("s1"), is_frequent.alias("frequent"))
+    frequent = surprises.where("frequent").drop("frequent").orderBy("language", "gram").toArrow().combine_chunks()
+    names = frequent["language"].to_pandas().to_numpy()
+    starts = np.flatnonzero(np.append(True, names[1:] != names[:-1])) if len(names) else np.zeros(0, np.int64)
+    gram, s0, s1 = (frequent[name].to_numpy() for name in ("gram", "s0", "s1"))
+    shared = docs.sparkSession.sparkContext.broadcast({
+        names[a]: (gram[a:b], (s0[a:b], s1[a:b])) for a, b in zip(starts.tolist(), [*starts[1:].tolist(), len(names)])})
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for step in steps(batch):
+                counts = np.array([text_counts(one) for one in as_bytes(step.column("text"))], np.int64)
+                sums, n_grams, rare = np.zeros((2, len(step))), np.zeros(len(step), np.int64), [np.zeros((3, 0), np.int64)]
+                for language, half, rows, codes, at, sizes in _by_model(step):
+                    known, surprises = shared.value.get(language, (np.zeros(0, np.int64), (np.zeros(0), np.zeros(0))))
+                    place = np.searchsorted(known, codes)
+                    found = place < len(known)
+                    found[found] = known[place[found]] == codes[found]
+                    surprise = np.zeros(len(codes))
+                    surprise[found] = surprises[half][place[found]]
+                    each, full = surprise[at], sizes > 0
+                    if full.any():
+                        begin = (np.cumsum(sizes) - sizes)[full]
+                        sums[:, rows[full]] = np.add.reduceat(each, begin), np.add.reduceat(each * each, begin)
+                    n_grams[rows] = sizes
+                    seldom = np.flatnonzero(~found[at])
+                    pair, times = np.unique(np.repeat(rows, sizes)[seldom] * len(codes) + at[seldom], return_counts=True)
+                    rare.append(np.array([pair // max(1, len(codes)), codes[pair % max(1, len(codes))], times]))
+                row, code, times = np.concatenate(rare, axis=1)
+                order = np.argsort(row, kind="stable")
+                offsets = np.searchsorted(row[order], np.arange(len(step) + 1)).astype(np.int32)
+                seldom = pa.StructArray.from_arrays([pa.array(code[order]), pa.array(times[order])], ["gram", "times"])
+                yield pa.record_batch({**{name: step.column(name) for name in ("key", "other", "language", "half")},
+                                       **{name: pa.array(counts[:, n]) for n, name in enumerate(COUNTS)},
+                                       "surprise": pa.array(sums[0]), "surprise_squares": pa.array(sums[1]), "n_grams": pa.array(n_grams),
+                                       "rare": pa.ListArray.from_arrays(pa.array(offsets), seldom)})
+
+    found = scratch_table(docs.mapInArrow(measure, _MEASURED).withColumn("row", F.monotonically_increasing_id()))
+    surprise = F.when(F.col("half") == 0, F.col("s0")).otherwise(F.col("s1"))
+    rest = (found.select("row", "language", "half", F.inline("rare")).join(surprises.where("not frequent"), ["language", "gram"])
+            .groupBy("row").agg(F.sum(surprise * F.col("times")).alias("more"), F.sum(surprise * surprise * F.col("times")).alias("more_squares")))
+    plus = lambda name, more: F.col(name) + F.coalesce(more, F.lit(0.0))
+    return (found.drop("rare", "half").join(rest, "row", "left")
+            .withColumns({"surprise": F.when(F.col("n_grams") > 0, plus("surprise", "more") / F.col("n_grams")).otherwise(0.0),
+                          "surprise_squares": plus("surprise_squares", "more_squares")}).drop("row", "more", "more_squares"))
+
+
+def _fails_counts(least_words: int = 50, repeated_per_cent: int = 50) -> Column:
+    return ((F.col("n_words") < least_words)
+            | (F.col("n_repeat_words") * 100 > F.col("n_words") * repeated_per_cent))
+
+
+def with_quality(docs: DataFrame, text: str = "text", language: Column | str = "lang", into: str = "quality",
+                 spread: float = 1.0, deviations: float = 1.5, frequent_one_in: int = FREQUENT_ONE_IN) -> DataFrame:
     """Add a column ``into`` with the counts of each text, ``base_failed`` and ``kept``.
 
     A text fails the counts with fewer than 50 words or with more than half of them in repeated three-word runs.
     Of the others, those are kept whose mean surprise lies in their language's band: the median of all documents that
     pass, give or take ``spread`` times the range between the quartiles plus ``deviations`` standard errors of a mean
-    over as many symbols.  So short texts, whose perplexity varies by chance, get a wider band.
+    over as many characters.  So short texts, whose perplexity varies by chance, get a wider band.
 
     A null or empty text fails the counts.  A null language counts as one of its own.  Other columns stay as they are;
     one named ``into`` is replaced.
     """
-    models = fit_language_models(docs, text, language)
-    measured = docs.select(_model_of(language).alias("model"), _measures(docs, models, text, language).alias("m"))
-    # Conditions inside the sums, as a filter would have the texts measured once more.
-    of = lambda value: F.when(~_fails_counts(F.col("m")), value)
-    grams = F.sum(of(F.col("m.n_grams")))
-    mean = F.sum(of(F.col("m.surprise") * F.col("m.n_grams"))) / grams
-    bands = (measured.groupBy("model")
-             .agg(F.percentile_approx(of(F.col("m.surprise")), [0.25, 0.5, 0.75]).alias("q"),
-                  F.sqrt(F.greatest(F.sum(of(F.col("m.surprise_squares"))) / grams - mean * mean, F.lit(0.0))).alias("deviation"))
-             .where("q is not null").collect())  # one row for each model
-    number, m = _model_of(language), F.col(into)
-    off = F.lit(False)
-    for band in bands:
-        low, middle, high = band["q"]
-        width = spread * (high - low) + deviations * band["deviation"] / F.sqrt(m["n_grams"])
-        off = F.when(number == band["model"], F.abs(m["surprise"] - middle) > width).otherwise(off)
-    fails = _fails_counts(m)
-    return (docs.withColumn(into, _measures(docs, models, text, language))
-            .withColumn(into, m.withField("base_failed", fails).withField("kept", ~fails & ~off)))
+    keyed = _keyed(docs, text, language)
+    measured = scratch_table(_measured(keyed, fit_language_models(docs, text, language), frequent_one_in))
+    passed = measured.where(~_fails_counts())
+    grams = F.sum("n_grams")
+    mean = F.sum(F.col("surprise") * F.col("n_grams")) / grams
+    bands = scratch_table(passed.groupBy("language").agg(
+        F.percentile_approx("surprise", [0.25, 0.5, 0.75]).alias("q"),
+        F.sqrt(F.greatest(F.sum("surprise_squares") / grams - mean * mean, F.lit(0.0))).alias("deviation")).coalesce(1))
+    q = F.col("q")
+    width = spread * (q[2] - q[0]) + deviations * F.col("deviation") / F.sqrt("n_grams")
+    kept = ~_fails_counts() & (F.abs(F.col("surprise") - q[1]) <= width)
+    fields = [*COUNTS, "surprise", "surprise_squares", "n_grams"]
+    verdicts = scratch_table(measured.join(bands, "language", "left").select(
+        F.col("key").alias("__key"), F.col("other").alias("__other"),
+        F.struct(*fields, _fails_counts().alias("base_failed"), F.coalesce(kept, F.lit(False)).alias("kept")).alias("__quality"))
+        .dropDuplicates(["__key", "__other"]))
+    key, other = _keys(F.coalesce(text, F.lit("")), _name(F.col(language) if isinstance(language, str) else language))
+    return (docs.withColumns({"__key": key, "__other": other}).join(verdicts, ["__key", "__other"], "left")
+            .withColumn(into, F.col("__quality")).drop("__key", "__other", "__quality"))
