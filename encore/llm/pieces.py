@@ -10,6 +10,8 @@ model always give the same pieces, and any segmentation decodes to the text.
 
 from __future__ import annotations
 
+import itertools
+import math
 import re
 from array import array
 from collections.abc import Iterator
@@ -31,8 +33,8 @@ _PARTS = re.compile(r" *[^ \n]+| +|\n")
 #: Symbols up to which a part's agenda is a plain list.
 _SHORT = 40
 _NEVER = 1 << 40
-#: Parts whose pieces a task remembers for each way to cut them, before it starts over.
-_REMEMBERED = 200_000
+#: Pieces of parts that a task remembers before it starts over.
+_REMEMBERED = 500_000
 
 
 @dataclass
@@ -61,27 +63,34 @@ class PieceModel:
             texts[n] = bytes([byte])
         return cls({names[n]: n for n in plain}, {names[n]: -int(model.get_score(n)) for n in plain}, fallback, texts)
 
-    def cut(self, part: str, skips: bytes) -> list[int]:
+    def cut(self, part: str, skips: Iterator[int]) -> list[int]:
         """Piece ids of one part, merging adjacent symbols best first but for the candidates that ``skips`` names."""
+        return self.cut_counting(part, skips)[0]
+
+    def cut_counting(self, part: str, skips: Iterator[int]) -> tuple[list[int], int]:
+        """The same, and how many candidates came up."""
         # A real U+2581 must not pass for a space, so it is marked with a line feed, which no piece holds.
         symbols = [*part.replace(" ", _SPACE)] if _SPACE not in part else [_SPACE if c == " " else "\n" + c if c == _SPACE else c for c in part]
-        symbols = (self._merge_short if len(symbols) <= _SHORT else self._merge_long)(symbols, skips)
+        symbols, tried = (self._merge_short if len(symbols) <= _SHORT else self._merge_long)(symbols, skips)
         found = list(map(self.ids.get, symbols))
         if None in found:
             found = [n for number, symbol in zip(found, symbols) for n in (
                 [number] if number is not None else [self.bytes[byte] for byte in symbol[len(symbol) > 1:].encode()])]
-        return found
+        return found, tried
 
-    def _merge_short(self, symbols: list[str], skips: bytes) -> list[str]:
+    def _merge_short(self, symbols: list[str], skips: Iterator[int]) -> tuple[list[str], int]:
         """The agenda is a list with the rank of each adjacent pair, or ``_NEVER``: quickest for the size of a word."""
         rank = self.ranks.get
         agenda = [rank(a + b, _NEVER) for a, b in zip(symbols, symbols[1:])]
+        tried, skip = 0, next(skips, _NEVER)
         while agenda:
             best = min(agenda)
             if best == _NEVER:
                 break
             at = agenda.index(best)
-            if skips[best + at * 7919 & 0xFFFF]:
+            tried += 1
+            if tried > skip:
+                skip = next(skips, _NEVER)
                 agenda[at] = _NEVER
                 continue
             pair = symbols[at] = symbols[at] + symbols.pop(at + 1)
@@ -90,20 +99,23 @@ class PieceModel:
                 agenda[at] = rank(pair + symbols[at + 1], _NEVER)
             if at:
                 agenda[at - 1] = rank(symbols[at - 1] + pair, _NEVER)
-        return symbols
+        return symbols, tried
 
-    def _merge_long(self, symbols: list[str], skips: bytes) -> list[str]:
+    def _merge_long(self, symbols: list[str], skips: Iterator[int]) -> tuple[list[str], int]:
         """The same with a heap, whose cost does not grow with the square of a very long part."""
         after, before = list(range(1, len(symbols) + 1)), list(range(-1, len(symbols) - 1))
         ranks = self.ranks
         agenda = [(ranks[pair], left, pair) for left, pair in enumerate(map(str.__add__, symbols, symbols[1:])) if pair in ranks]
         heapify(agenda)
+        tried, skip = 0, next(skips, _NEVER)
         while agenda:
-            best, left, pair = heappop(agenda)
+            _, left, pair = heappop(agenda)
             right = after[left]
             if not symbols[left] or right == len(symbols) or symbols[left] + symbols[right] != pair:
                 continue  # one of the two has been merged since
-            if skips[best + left * 7919 & 0xFFFF]:
+            tried += 1
+            if tried > skip:
+                skip = next(skips, _NEVER)
                 continue
             symbols[left], symbols[right] = pair, ""
             after[left] = after[right]
@@ -116,43 +128,67 @@ class PieceModel:
                 wider = symbols[before[left]] + pair
                 if wider in ranks:
                     heappush(agenda, (ranks[wider], before[left], wider))
-        return [symbol for symbol in symbols if symbol]
+        return [symbol for symbol in symbols if symbol], tried
+
 
+def _gaps(keys: np.ndarray, dropout: float) -> np.ndarray:
+    """How many candidates pass before one is skipped, drawn for each key."""
+    chance = ((mixed(keys) >> np.uint64(11)).astype(np.float64) + 1) * 2.0**-53
+    rate = math.log1p(-dropout) if dropout < 1 else -math.inf
+    return np.minimum(np.log(chance) / rate, _NEVER).astype(np.int64)
 
-def skips(key: int, dropout: float) -> bytes:
-    """Whether to skip a candidate merge, for each 16-bit hash of its pair and its place in the part."""
-    chance = mixed(np.arange(1 << 16, dtype=np.uint64) + (np.uint64(key) << np.uint64(16))) >> np.uint64(11)
-    return (chance < dropout * 2**53).tobytes()
+
+def skips(key: int, dropout: float) -> Iterator[int]:
+    """Numbers of the candidate merges to skip, counted in the order in which they come up."""
+    at = -1
+    for block in itertools.count(0, 16):
+        for gap in _gaps(np.arange(block, block + 16, dtype=np.uint64) + np.uint64(key), dropout).tolist():
+            at += gap + 1
+            yield at
 
 
 class _Cuts(dict):
-    """Packed piece ids of each part, worked out when first asked for."""
+    """Packed piece ids of each part and the candidates that came up, by the part and the one candidate skipped, if any."""
 
-    def __init__(self, model: PieceModel, skips: bytes):
-        self.model, self.skips = model, skips
+    def __init__(self, model: PieceModel):
+        self.model = model
 
-    def __missing__(self, part: str) -> bytes:
+    def __missing__(self, wanted: tuple[str, int]) -> tuple[bytes, int]:
         if len(self) >= _REMEMBERED:
             self.clear()
-        found = self[part] = array("i", self.model.cut(part, self.skips)).tobytes()
+        part, skipped = wanted
+        pieces, tried = self.model.cut_counting(part, iter([skipped]))
+        found = self[wanted] = array("i", pieces).tobytes(), tried
         return found
 
 
 class Encoder:
-    """Encodes texts with ``ways`` different sets of skipped merges, dealt to the places of a text by a keyed hash."""
+    """Encodes texts; each place of a text draws the merges to skip by a keyed hash of its own.
+
+    Pieces are remembered for parts of which no candidate or only one is skipped, and used where the draw is the same.
+    """
 
-    def __init__(self, model: PieceModel, dropout: float = 0.0, seed: int = 0, ways: int = 4):
-        self.seed = seed
-        self.cuts = [_Cuts(model, skips(seed * ways + way, dropout)) for way in range(ways if dropout else 1)]
+    def __init__(self, model: PieceModel, dropout: float = 0.0, seed: int = 0):
+        self.model, self.dropout, self.seed = model, dropout, seed
+        self.cuts = _Cuts(model)
 
     def encode(self, text: str) -> bytes:
         """Packed 32-bit piece ids; a text that is not empty begins with a space of its own."""
         parts = _PARTS.findall(" " + text) if text else []
-        if len(self.cuts) == 1:
-            return b"".join(map(self.cuts[0].__getitem__, parts))
+        cuts = self.cuts
+        if not self.dropout:
+            return b"".join([cuts[part, _NEVER][0] for part in parts])
         start = np.uint64(xxhash.xxh3_64_intdigest(text.encode(), self.seed))
-        ways = mixed(np.arange(len(parts), dtype=np.uint64) + start) % np.uint64(len(self.cuts))
-        return b"".join([self.cuts[way][part] for way, part in zip(ways.tolist(), parts)])
+        keys = mixed(np.arange(len(parts), dtype=np.uint64) + start)
+        found = []
+        for part, key, first, gap in zip(parts, keys, _gaps(keys, self.dropout).tolist(), _gaps(keys + np.uint64(1), self.dropout).tolist()):
+            pieces, tried = cuts[part, _NEVER]
+            if first < tried:
+                pieces, tried = cuts[part, first]
+                if first + 1 + gap < tried:
+                    pieces = array("i", self.model.cut(part, skips(key, self.dropout))).tobytes()
+            found.append(pieces)
+        return b"".join(found)
 
 
 def encode(spark: SparkSession, text: Column | str, model_file: str, dropout: float = 0.0, seed: int = 0) -> Column:

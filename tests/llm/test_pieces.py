@@ -46,3 +46,12 @@ def test_dropout_varies_pieces_and_decodes_losslessly(spark):
     same = [ids(Encoder(model, 0.2, seed), "some words to cut " * 9) for seed in (1, 1, 2)]
     assert same[0] == same[1] != same[2]
     assert docs.where("false").select(encode(spark, "text", MODEL)).collect() == []
+
+
+def test_each_place_draws_its_own_skips():
+    encoder = Encoder(PieceModel.load(MODEL), 0.1, seed=5)
+    whole, apart = ids(Encoder(encoder.model), "a"), encoder.model.cut(" a", iter([0]))
+    assert len(whole) == 1 and len(apart) == 2
+    assert 0.09 < (len(ids(encoder, "a " * 20_000 + "a")) - 20_001) / 20_001 < 0.12
+    feed = encoder.model.bytes[ord("\n")]
+    assert len({*" ".join(map(str, ids(encoder, "\nunbelievable" * 1000))).split(f" {feed} ")}) > 8
