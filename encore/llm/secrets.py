@@ -30,15 +30,20 @@ _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{16,}")
 # A JSON object in base64 starts with these letters.
 _TOKEN = re.compile(r"e[wy](?<![A-Za-z0-9_-]..)[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*")
-# One line of base64, perhaps followed by the further lines of an armoured block.
-_BASE64 = re.compile(r"([A-Za-z0-9+/_-]{40,}={0,2})(?:(?:\r?\n[A-Za-z0-9+/]+)+={0,2})?")
+# Hexadecimal digits in either case that may be a key's encoding.
+_HEX_KEY = re.compile(r"(?<![0-9A-Fa-f])30[0-9A-Fa-f]{14,}")
+# One line of base64, perhaps followed by the further lines of an armoured block, which may all be indented or follow
+# line feeds written as escapes; the letter of an escape before the first line is none of its own.
+_BASE64 = re.compile(r"(?:(?<=\\)[nr])?([A-Za-z0-9+/_-]{40,}={0,2})(?:(?:\r?\n[A-Za-z0-9+/]+)+={0,2}"
+                     r"|(\r?\n[ \t]+|(?:\\+r)?\\+n)[A-Za-z0-9+/]+(?:\2[A-Za-z0-9+/]+)*={0,2})?")
+_ESCAPES = re.compile(r"\\+[nr]")
 
 _SEQUENCE, _INTEGER, _OCTETS = 0x30, 0x02, 0x04
 
 
 def _decoded(text: str) -> bytes:
     """The bytes of a base64 text in either alphabet, or none if it is no base64."""
-    text = "".join(text.split()).rstrip("=").replace("-", "+").replace("_", "/")
+    text = "".join(_ESCAPES.sub("", text).split()).rstrip("=").replace("-", "+").replace("_", "/")
     try:
         return base64.b64decode(text + "=" * (-len(text) % 4), validate=True)
     except binascii.Error:
@@ -107,14 +112,13 @@ def secret_spans(text: str) -> list[dict]:
     found = [(m.start(), 0, m.end()) for m in _ASSIGN.finditer(lower) if m.end(1) - m.start(1) >= 12]
     if "AKIA" in text:
         found += [(m.start(), 1, m.end()) for m in _ACCESS.finditer(text) if m.end() - m.start() >= 18]
-    for match in _HEX.finditer(text):
-        found.append((match.start(), 2, match.end()))
-        if len(match[0]) % 2 == 0 and match[0].startswith("30") and is_private_key(bytes.fromhex(match[0])):
-            found.append((match.start(), 3, match.end()))
+    found += [(m.start(), 2, m.end()) for m in _HEX.finditer(text)]
+    hexadecimal = {m.span() for pattern in (_HEX, _HEX_KEY) for m in pattern.finditer(text) if m[0].startswith("30")}
+    found += [(start, 3, stop) for start, stop in hexadecimal if (stop - start) % 2 == 0 and is_private_key(bytes.fromhex(text[start:stop]))]
     for match in _BASE64.finditer(text):
         for part in (0, 1):
-            if is_private_key(_decoded(match[part])):
-                found.append((match.start(), 3, match.end(part)))
+            if is_private_key(_decoded(text[match.start(1):match.end(part)])):
+                found.append((match.start(1), 3, match.end(part)))
                 break
     found += [(m.start(), 4, m.end()) for m in _TOKEN.finditer(text) if is_signed_token(m[0])]
     return [{"kind": KINDS[kind], "start": start, "stop": stop} for start, kind, stop in sorted(found)]
