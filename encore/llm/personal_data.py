@@ -61,7 +61,9 @@ _WORDS = re.compile(rf"(?P<digits>(?:\bplus\s+|\+\s*)?{_SPELLED})|{_NAME_AT}|(?P
 _IN_DIGITS = re.compile(rf"(?P<plus>plus\s+|\+\s*)|(?P<digit>{_DIGIT})|(?P<dot>{_DOT})|(?P<gap>[ -]+)", re.I)
 # Signs of a disguise in words; most texts have none and skip the slower pattern.
 _MARKED = re.compile(r"[\[({<]\s*(?:at|arobase|arroba|ät|dot|point|punkt|punto)\s*[\])}>]|\sat\s+[a-z0-9-]+\.[a-z]", re.I)
-_DIGIT_TERMS = frozenset(word.encode() for word in _DIGITS)
+# A spelled digit next to another digit, spelled or not.
+_SPELLED_WORD = _DIGIT.replace("|[0-9]", "")
+_SPELLED_PAIR = re.compile(rf"\b{_SPELLED_WORD}(?:[ -]+|{_DOT}){_DIGIT}|[0-9](?:[ -]+|{_DOT}){_SPELLED_WORD}\b", re.I)
 
 
 def _luhn(digits: str) -> bool:
@@ -158,8 +160,7 @@ def _letter_pieces(text: str) -> list[tuple[int, int, str]]:
 
 def _word_pieces(text: str) -> list[tuple[int, int, str]]:
     words = terms(text.encode())
-    spelled = b"\1\1\1" in bytes(map(_DIGIT_TERMS.__contains__, words))
-    if not spelled and b"dot" not in words and not _MARKED.search(text):
+    if b"dot" not in words and not _MARKED.search(text) and not _SPELLED_PAIR.search(text):
         return []
     pieces = []
     for match in _WORDS.finditer(text):
