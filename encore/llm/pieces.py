@@ -2,10 +2,14 @@
 
 Pieces and their merge order come from a trained SentencePiece BPE model.  A
 text is cut where no merge can cross, and each part is merged best pair first
-from an agenda.  With dropout, a keyed hash decides for each candidate merge
-whether it is skipped, so a word is cut in various ways in different places,
-which makes a model trained on the pieces more robust.  The same text, seed and
-model always give the same pieces, and any segmentation decodes to the text.
+from an agenda, a segment tree; see ``encore.llm.merging``.  With dropout, a
+keyed hash decides for each candidate merge whether it is skipped, so a word is
+cut in various ways in different places, which makes a model trained on the
+pieces more robust.  The same text, seed and model always give the same pieces,
+and any segmentation decodes to the text.
+
+The distinct parts of a few megabytes of text are merged together without skips.
+Only places where the hash skips a candidate are then merged again, each by itself.
 """
 
 from __future__ import annotations
@@ -13,10 +17,8 @@ from __future__ import annotations
 import itertools
 import math
 import re
-from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
-from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -25,25 +27,25 @@ import xxhash
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from encore.llm.words import mixed
+from encore.llm.merging import Pairs, merge_word, merge_words, spread
+from encore.llm.words import mixed, steps
 
 _SPACE = "▁"  # stands for a space inside pieces
 #: A part with its leading spaces; pieces hold spaces only in front, and no line feed.
 _PARTS = re.compile(r" *[^ \n]+| +|\n")
-#: Symbols up to which a part's agenda is a plain list.
-_SHORT = 40
 _NEVER = 1 << 40
-#: Pieces of parts that a task remembers before it starts over.
-_REMEMBERED = 500_000
 
 
 @dataclass
 class PieceModel:
-    """Pieces of a SentencePiece BPE model with byte fallback."""
+    """Pieces of a SentencePiece BPE model with byte fallback.
 
-    ids: dict[str, int]
-    ranks: dict[str, int]
-    bytes: list[int]
+    While a part is merged, a character that is no piece goes by its code point plus the number of pieces.
+    """
+
+    pairs: Pairs
+    symbols: np.ndarray
+    bytes: np.ndarray
     texts: list[bytes]
 
     @classmethod
@@ -57,78 +59,40 @@ class PieceModel:
         by_name = {name: n for n, name in enumerate(names)}
         fallback = [by_name[f"<0x{byte:02X}>"] for byte in range(256)]
         texts = [b""] * size
-        for n in plain:
-            texts[n] = names[n].replace(_SPACE, " ").encode()
         for byte, n in enumerate(fallback):
             texts[n] = bytes([byte])
-        return cls({names[n]: n for n in plain}, {names[n]: -int(model.get_score(n)) for n in plain}, fallback, texts)
+        symbols = np.arange(0x110000, dtype=np.int32) + size
+        for n in plain:
+            texts[n] = names[n].replace(_SPACE, " ").encode()
+            if len(names[n]) == 1:
+                symbols[ord(names[n].replace(_SPACE, " "))] = n
+        ids = {names[n]: n for n in plain}
+        symbol = lambda name: int(symbols[ord(name.replace(_SPACE, " "))]) if len(name) == 1 else ids.get(name)
+        best_first = sorted(plain, key=model.get_score, reverse=True)
+        merges = [(symbol(names[n][:at]), symbol(names[n][at:]), rank, n)
+                  for rank, n in enumerate(best_first) for at in range(1, len(names[n]))]
+        return cls(Pairs(*np.array([merge for merge in merges if None not in merge]).T), symbols, np.array(fallback, np.int32), texts)
+
+    def symbols_of(self, text: str) -> np.ndarray:
+        return self.symbols[np.frombuffer(text.encode("utf-32-le"), np.uint32)]
+
+    def spelled(self, symbols: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Piece ids of merged parts, where characters that are no piece become bytes, and the parts' new sizes."""
+        rare = np.flatnonzero(symbols >= len(self.texts))
+        letters = [chr(n).encode() for n in (symbols[rare] - len(self.texts)).tolist()]
+        widths = np.ones(len(symbols), np.int64)
+        widths[rare] = [*map(len, letters)]
+        ends = np.append(0, np.cumsum(widths))
+        found = np.repeat(symbols, widths)
+        found[np.repeat(np.isin(np.arange(len(symbols)), rare), widths)] = self.bytes[np.frombuffer(b"".join(letters), np.uint8)]
+        edges = ends[np.append(0, np.cumsum(sizes))]
+        return found, np.diff(edges)
 
     def cut(self, part: str, skips: Iterator[int]) -> list[int]:
         """Piece ids of one part, merging adjacent symbols best first but for the candidates that ``skips`` names."""
-        return self.cut_counting(part, skips)[0]
-
-    def cut_counting(self, part: str, skips: Iterator[int]) -> tuple[list[int], int]:
-        """The same, and how many candidates came up."""
-        # A real U+2581 must not pass for a space, so it is marked with a line feed, which no piece holds.
-        symbols = [*part.replace(" ", _SPACE)] if _SPACE not in part else [_SPACE if c == " " else "\n" + c if c == _SPACE else c for c in part]
-        symbols, tried = (self._merge_short if len(symbols) <= _SHORT else self._merge_long)(symbols, skips)
-        found = list(map(self.ids.get, symbols))
-        if None in found:
-            found = [n for number, symbol in zip(found, symbols) for n in (
-                [number] if number is not None else [self.bytes[byte] for byte in symbol[len(symbol) > 1:].encode()])]
-        return found, tried
-
-    def _merge_short(self, symbols: list[str], skips: Iterator[int]) -> tuple[list[str], int]:
-        """The agenda is a list with the rank of each adjacent pair, or ``_NEVER``: quickest for the size of a word."""
-        rank = self.ranks.get
-        agenda = [rank(a + b, _NEVER) for a, b in zip(symbols, symbols[1:])]
-        tried, skip = 0, next(skips, _NEVER)
-        while agenda:
-            best = min(agenda)
-            if best == _NEVER:
-                break
-            at = agenda.index(best)
-            tried += 1
-            if tried > skip:
-                skip = next(skips, _NEVER)
-                agenda[at] = _NEVER
-                continue
-            pair = symbols[at] = symbols[at] + symbols.pop(at + 1)
-            del agenda[at]
-            if at < len(agenda):
-                agenda[at] = rank(pair + symbols[at + 1], _NEVER)
-            if at:
-                agenda[at - 1] = rank(symbols[at - 1] + pair, _NEVER)
-        return symbols, tried
-
-    def _merge_long(self, symbols: list[str], skips: Iterator[int]) -> tuple[list[str], int]:
-        """The same with a heap, whose cost does not grow with the square of a very long part."""
-        after, before = list(range(1, len(symbols) + 1)), list(range(-1, len(symbols) - 1))
-        ranks = self.ranks
-        agenda = [(ranks[pair], left, pair) for left, pair in enumerate(map(str.__add__, symbols, symbols[1:])) if pair in ranks]
-        heapify(agenda)
-        tried, skip = 0, next(skips, _NEVER)
-        while agenda:
-            _, left, pair = heappop(agenda)
-            right = after[left]
-            if not symbols[left] or right == len(symbols) or symbols[left] + symbols[right] != pair:
-                continue  # one of the two has been merged since
-            tried += 1
-            if tried > skip:
-                skip = next(skips, _NEVER)
-                continue
-            symbols[left], symbols[right] = pair, ""
-            after[left] = after[right]
-            if after[right] < len(symbols):
-                before[after[right]] = left
-                wider = pair + symbols[after[right]]
-                if wider in ranks:
-                    heappush(agenda, (ranks[wider], left, wider))
-            if before[left] >= 0:
-                wider = symbols[before[left]] + pair
-                if wider in ranks:
-                    heappush(agenda, (ranks[wider], before[left], wider))
-        return [symbol for symbol in symbols if symbol], tried
+        merged = np.array(merge_word(self.symbols_of(part).tolist(), self.pairs, skips), np.int32)
+        merged = merged[merged >= 0]
+        return self.spelled(merged, np.array([len(merged)]))[0].tolist()
 
 
 def _gaps(keys: np.ndarray, dropout: float) -> np.ndarray:
@@ -147,48 +111,61 @@ def skips(key: int, dropout: float) -> Iterator[int]:
             yield at
 
 
-class _Cuts(dict):
-    """Packed piece ids of each part and the candidates that came up, by the part and the one candidate skipped, if any."""
+class _Skips:
+    """The same for many parts at once, which all come to their next candidate together."""
 
-    def __init__(self, model: PieceModel):
-        self.model = model
+    def __init__(self, keys: np.ndarray, first: np.ndarray, dropout: float):
+        self.keys, self.next, self.dropout = keys.copy(), first.copy(), dropout
 
-    def __missing__(self, wanted: tuple[str, int]) -> tuple[bytes, int]:
-        if len(self) >= _REMEMBERED:
-            self.clear()
-        part, skipped = wanted
-        pieces, tried = self.model.cut_counting(part, iter([skipped]))
-        found = self[wanted] = array("i", pieces).tobytes(), tried
-        return found
+    def __call__(self, parts: np.ndarray, candidate: int) -> np.ndarray:
+        skipped = self.next[parts] == candidate
+        drawing = parts[skipped]
+        self.keys[drawing] += np.uint64(1)
+        self.next[drawing] += 1 + _gaps(self.keys[drawing], self.dropout)
+        return skipped
 
 
 class Encoder:
-    """Encodes texts; each place of a text draws the merges to skip by a keyed hash of its own.
-
-    Pieces are remembered for parts of which no candidate or only one is skipped, and used where the draw is the same.
-    """
+    """Encodes texts; each place of a text draws the merges to skip by a keyed hash of its own."""
 
     def __init__(self, model: PieceModel, dropout: float = 0.0, seed: int = 0):
         self.model, self.dropout, self.seed = model, dropout, seed
-        self.cuts = _Cuts(model)
-
-    def encode(self, text: str) -> bytes:
-        """Packed 32-bit piece ids; a text that is not empty begins with a space of its own."""
-        parts = _PARTS.findall(" " + text) if text else []
-        cuts = self.cuts
-        if not self.dropout:
-            return b"".join([cuts[part, _NEVER][0] for part in parts])
-        start = np.uint64(xxhash.xxh3_64_intdigest(text.encode(), self.seed))
-        keys = mixed(np.arange(len(parts), dtype=np.uint64) + start)
-        found = []
-        for part, key, first, gap in zip(parts, keys, _gaps(keys, self.dropout).tolist(), _gaps(keys + np.uint64(1), self.dropout).tolist()):
-            pieces, tried = cuts[part, _NEVER]
-            if first < tried:
-                pieces, tried = cuts[part, first]
-                if first + 1 + gap < tried:
-                    pieces = array("i", self.model.cut(part, skips(key, self.dropout))).tobytes()
-            found.append(pieces)
-        return b"".join(found)
+
+    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Piece ids of all texts, one after another, and where those of each text begin and the last ones end.
+
+        A text that is not empty begins with a space of its own.
+        """
+        parts: list[str] = []
+        ends = [0]
+        for text in texts:
+            parts += _PARTS.findall(" " + text) if text else []
+            ends.append(len(parts))
+        places = dict(zip(dict.fromkeys(parts), itertools.count()))
+        which = np.fromiter(map(places.__getitem__, parts), np.int64, len(parts))
+        sizes = np.fromiter(map(len, places), np.int64, len(places))
+        symbols = self.model.symbols_of("".join(places))
+        merged, left = merge_words(symbols, sizes, self.model.pairs)
+        if self.dropout:
+            again, other, other_left = self._merge_skipping(texts, np.diff(ends), which, symbols, sizes, sizes - left)
+            which[again] = len(left) + np.arange(len(again))
+            merged, left = np.concatenate((merged, other)), np.concatenate((left, other_left))
+        ids, begins = spread(*self.model.spelled(merged, left), which)
+        return ids, begins[ends]
+
+    def _merge_skipping(self, texts: list[str], counts: np.ndarray, which: np.ndarray, symbols: np.ndarray, sizes: np.ndarray,
+                        merges: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The places where a candidate is skipped, and the symbols left of each and their number."""
+        starts = np.array([xxhash.xxh3_64_intdigest(text.encode(), self.seed) for text in texts], np.uint64)
+        inside = np.arange(len(which)) - np.repeat(np.cumsum(counts) - counts, counts)
+        keys = mixed(np.repeat(starts, counts) + inside.astype(np.uint64))
+        first = _gaps(keys, self.dropout)
+        # Without skips, a part has as many candidates as it has merges.
+        again = np.flatnonzero(first < merges[which])
+        keys, parts = keys[again], which[again]
+        merged, left = merge_words(spread(symbols, sizes, parts)[0], sizes[parts], self.model.pairs,
+                                   _Skips(keys, first[again], self.dropout), lambda part: skips(keys[part], self.dropout))
+        return again, merged, left
 
 
 def encode(spark: SparkSession, text: Column | str, model_file: str, dropout: float = 0.0, seed: int = 0) -> Column:
@@ -201,9 +178,11 @@ def encode(spark: SparkSession, text: Column | str, model_file: str, dropout: fl
     def work(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = Encoder(shared.value, dropout, seed)
         for batch in texts:
-            packed = [encoder.encode(one.as_py() or "") for one in batch]
-            offsets = np.cumsum([0, *map(len, packed)]) // 4
-            yield pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(np.frombuffer(b"".join(packed), np.int32)))
+            parts = [pa.array([], pa.list_(pa.int32()))]
+            for step in steps(pa.record_batch({"text": batch})):
+                ids, begins = encoder.encode([one or "" for one in step.column("text").to_pylist()])
+                parts.append(pa.ListArray.from_arrays(pa.array(begins.astype(np.int32)), pa.array(ids)))
+            yield pa.concat_arrays(parts)
 
     return F.arrow_udf(work, "array<int>")(text)
 

@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import os
 import random
+import re
 
 import numpy as np
 import pytest
 import sentencepiece
+import xxhash
 
 from encore.llm.pieces import Encoder, PieceModel, decode, encode, skips
+from encore.llm.words import mixed
 
 MODEL = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "piece_bpe_32k.model")
 pytestmark = pytest.mark.skipif(not os.path.exists(MODEL), reason="TOKENIZER_DIR holds no piece model")
@@ -24,7 +27,7 @@ def made_up_texts():
 
 
 def ids(encoder, text):
-    return np.frombuffer(encoder.encode(text), np.int32).tolist()
+    return encoder.encode([text])[0].tolist()
 
 
 def test_without_dropout_pieces_are_those_of_the_library():
@@ -33,6 +36,18 @@ def test_without_dropout_pieces_are_those_of_the_library():
         assert ids(encoder, text) == library.encode(text), repr(text)
 
 
+def test_texts_encoded_together_are_those_of_the_definition():
+    """Each place is cut by itself with the numbers that its key draws."""
+    model, texts = PieceModel.load(MODEL), [*made_up_texts(), "unbelievable" * 40]
+    for dropout in (0.1, 0.5, 1.0):
+        found, begins = Encoder(model, dropout, seed=7).encode(texts)
+        for n, text in enumerate(texts):
+            start, parts = xxhash.xxh3_64_intdigest(text.encode(), 7), re.findall(r" *[^ \n]+| +|\n", " " + text if text else "")
+            keys = mixed(np.arange(len(parts), dtype=np.uint64) + np.uint64(start))
+            want = [piece for part, key in zip(parts, keys) for piece in model.cut(part, skips(key, dropout))]
+            assert found[begins[n]:begins[n + 1]].tolist() == want
+
+
 def test_dropout_varies_pieces_and_decodes_losslessly(spark):
     texts = [*made_up_texts(), "▁ ▁a", "mot " * 50_000, None]
     docs = spark.createDataFrame([(n, text, 1) for n, text in enumerate(texts)], "doc_id bigint, text string, pieces int")
