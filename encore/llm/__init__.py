@@ -5,6 +5,8 @@ Each module is one operator over a table of documents (or of conversations):
 ``near_duplicates`` and ``repeated_passages`` find copies; ``decontamination``
 finds passages of benchmark items; ``quality`` and ``scoring`` measure texts
 with language models counted from the corpus; ``chat`` rebuilds and formats
-conversations; ``pieces`` encodes and decodes texts as subword pieces.
+conversations; ``pieces`` and ``byte_pairs`` encode and decode texts as subword
+pieces and byte-level tokens; ``clustering`` groups vectors; ``phrases`` finds
+words that belong together.
 ``corpus_queries`` applies them with production parameters to a folder of tables.
 """

@@ -9,10 +9,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from encore.llm import decontamination, licenses, near_duplicates, personal_data, pieces, quality, repeated_passages, scoring, secrets
+from encore.llm import (byte_pairs, clustering, decontamination, licenses, near_duplicates, personal_data, phrases, pieces, quality,
+                        repeated_passages, scoring, secrets)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -110,3 +111,32 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
     found = scoring.score_documents(_table(spark, folder, "documents"), ~held_out)
     return found.select("doc_id", (~F.col("train")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """The nearest of 16 centroids of each embedding after three rounds, with exact distances and their sums."""
+    found = clustering.cluster_vectors(_table(spark, folder, "embeddings"), dimensions=64, clusters=16, rounds=3)
+    digest = F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256)
+    every = Window.partitionBy()  # over the 16 centroids
+    centroids = found.centroids.select("cluster", F.col("inertia").alias("cluster_inertia"), F.sum("inertia").over(every).alias("inertia"),
+                                       digest.alias("centroid_sha256"))
+    return found.vectors.join(F.broadcast(centroids), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def byte_pair_encoding(spark: SparkSession, folder: str, tokenizer_file: str | None = None) -> DataFrame:
+    """Byte-level tokens of each document as a count and a digest, and a digest of the text that they decode to.
+
+    ``tokenizer_file`` is a tokenizer in JSON; by default the byte-level one in the folder that TOKENIZER_DIR names.
+    """
+    tokenizer_file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    coded = _table(spark, folder, "documents").select("doc_id", byte_pairs.encode(spark, "text", tokenizer_file).alias("ids"))
+    return coded.select("doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
+                        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+                        F.sha2(byte_pairs.decode(spark, "ids", tokenizer_file), 256).alias("decoded_sha256"))
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 phrases of two or three words of each language that belong together most."""
+    found = phrases.collocations(_table(spark, folder, "documents"), most_words=3, least=10, covered_per_cent=50, best=2000)
+    return found.withColumnRenamed("group", "lang")
