@@ -11,7 +11,8 @@ the table, where none is frequent enough to make one task large.
 
 A document is rejected where its perplexity leaves its language's band on
 either side: far above it, text is noise or another language, and far below it,
-it repeats itself.
+it repeats itself.  What counts is the median over a few equal parts of the text,
+so that one odd line, as with a password or an address, does not decide.
 """
 
 from __future__ import annotations
@@ -32,6 +33,8 @@ ORDER = 4
 UNITS = 1 << 16
 #: An n-gram is shared with every task if it makes up at least one in so many.
 FREQUENT_ONE_IN = 4_000_000
+#: Equal parts of a text of which the typical one is judged.
+PARTS = 5
 #: Size up to which values are numbered through a table and not by sorting.
 _TABLE = 1 << 23
 
@@ -195,11 +198,19 @@ def text_counts(text: bytes) -> tuple[int, int, int, int, int]:
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 _MEASURED = ("key bigint, other bigint, language string, half bigint, " + ", ".join(f"{name} bigint" for name in COUNTS)
-             + ", surprise double, surprise_squares double, n_grams bigint, rare array<struct<gram:bigint,times:bigint>>")
+             + ", surprises array<double>, surprise_squares double, n_grams bigint, rare array<struct<part:bigint,gram:bigint,times:bigint>>")
+
+
+def _typical(sums: list[Column]) -> Column:
+    """Median over the parts of a text of their mean surprise, given each part's sum; 0 for an empty text."""
+    edge = lambda part: F.ceil(F.col("n_grams") * part / PARTS)
+    means = [F.when(edge(part + 1) > edge(part), total / (edge(part + 1) - edge(part))) for part, total in enumerate(sums)]
+    ordered = F.array_sort(F.array_compact(F.array(*means)))
+    return F.when(F.col("n_grams") > 0, F.get(ordered, F.floor((F.size(ordered) - 1) / 2))).otherwise(0.0)
 
 
 def _measured(docs: DataFrame, models: DataFrame, frequent_one_in: int) -> DataFrame:
-    """One row for each document: its keys, counts, number of n-grams, and mean negative log probability of a character."""
+    """One row for each document: its keys, counts, number of n-grams, and typical negative log probability of a character."""
     every = models.agg(F.sum(F.col("n0") + F.col("n1"))).first()[0] or 0
     is_frequent = (F.col("n0") + F.col("n1")) * frequent_one_in >= every
     surprises = models.select("language", "gram", (-F.log("chance1")).alias("s0"), (-F.log("chance0")).alias("s1"), is_frequent.alias("frequent"))
@@ -214,7 +225,8 @@ def _measured(docs: DataFrame, models: DataFrame, frequent_one_in: int) -> DataF
         for batch in batches:
             for step in steps(batch):
                 counts = np.array([text_counts(one) for one in as_bytes(step.column("text"))], np.int64)
-                sums, n_grams, rare = np.zeros((2, len(step))), np.zeros(len(step), np.int64), [np.zeros((3, 0), np.int64)]
+                sums, squares = np.zeros(len(step) * PARTS), np.zeros(len(step) * PARTS)
+                n_grams, rare = np.zeros(len(step), np.int64), [np.zeros((3, 0), np.int64)]
                 for language, half, rows, codes, at, sizes in _by_model(step):
                     known, surprises = shared.value.get(language, (np.zeros(0, np.int64), (np.zeros(0), np.zeros(0))))
                     place = np.searchsorted(known, codes)
@@ -222,31 +234,35 @@ def _measured(docs: DataFrame, models: DataFrame, frequent_one_in: int) -> DataF
                     found[found] = known[place[found]] == codes[found]
                     surprise = np.zeros(len(codes))
                     surprise[found] = surprises[half][place[found]]
-                    each, full = surprise[at], sizes > 0
-                    if full.any():
-                        begin = (np.cumsum(sizes) - sizes)[full]
-                        sums[:, rows[full]] = np.add.reduceat(each, begin), np.add.reduceat(each * each, begin)
+                    inside = np.arange(len(at)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+                    part = np.repeat(rows, sizes) * PARTS + inside * PARTS // np.repeat(sizes, sizes)
+                    sums += np.bincount(part, surprise[at], len(sums))
+                    squares += np.bincount(part, surprise[at]**2, len(sums))
                     n_grams[rows] = sizes
                     seldom = np.flatnonzero(~found[at])
-                    pair, times = np.unique(np.repeat(rows, sizes)[seldom] * len(codes) + at[seldom], return_counts=True)
+                    pair, times = np.unique(part[seldom] * len(codes) + at[seldom], return_counts=True)
                     rare.append(np.array([pair // max(1, len(codes)), codes[pair % max(1, len(codes))], times]))
-                row, code, times = np.concatenate(rare, axis=1)
+                part, code, times = np.concatenate(rare, axis=1)
+                row, part = np.divmod(part, PARTS)
                 order = np.argsort(row, kind="stable")
                 offsets = np.searchsorted(row[order], np.arange(len(step) + 1)).astype(np.int32)
-                seldom = pa.StructArray.from_arrays([pa.array(code[order]), pa.array(times[order])], ["gram", "times"])
+                seldom = pa.StructArray.from_arrays([pa.array(part[order]), pa.array(code[order]), pa.array(times[order])], ["part", "gram", "times"])
                 yield pa.record_batch({**{name: step.column(name) for name in ("key", "other", "language", "half")},
                                        **{name: pa.array(counts[:, n]) for n, name in enumerate(COUNTS)},
-                                       "surprise": pa.array(sums[0]), "surprise_squares": pa.array(sums[1]), "n_grams": pa.array(n_grams),
+                                       "surprises": pa.ListArray.from_arrays(pa.array(np.arange(len(step) + 1, dtype=np.int32) * PARTS), pa.array(sums)),
+                                       "surprise_squares": pa.array(squares.reshape(-1, PARTS).sum(axis=1)), "n_grams": pa.array(n_grams),
                                        "rare": pa.ListArray.from_arrays(pa.array(offsets), seldom)})
 
     found = scratch_table(docs.mapInArrow(measure, _MEASURED).withColumn("row", F.monotonically_increasing_id()))
     surprise = F.when(F.col("half") == 0, F.col("s0")).otherwise(F.col("s1"))
     rest = (found.select("row", "language", "half", F.inline("rare")).join(surprises.where("not frequent"), ["language", "gram"])
-            .groupBy("row").agg(F.sum(surprise * F.col("times")).alias("more"), F.sum(surprise * surprise * F.col("times")).alias("more_squares")))
-    plus = lambda name, more: F.col(name) + F.coalesce(more, F.lit(0.0))
+            .groupBy("row").agg(*(F.sum(F.when(F.col("part") == part, surprise * F.col("times"))).alias(f"more{part}") for part in range(PARTS)),
+                                F.sum(surprise * surprise * F.col("times")).alias("more_squares")))
+    or_none = lambda name: F.coalesce(F.col(name), F.lit(0.0))
     return (found.drop("rare", "half").join(rest, "row", "left")
-            .withColumns({"surprise": F.when(F.col("n_grams") > 0, plus("surprise", "more") / F.col("n_grams")).otherwise(0.0),
-                          "surprise_squares": plus("surprise_squares", "more_squares")}).drop("row", "more", "more_squares"))
+            .withColumns({"surprise": _typical([F.get("surprises", F.lit(part)) + or_none(f"more{part}") for part in range(PARTS)]),
+                          "surprise_squares": F.col("surprise_squares") + or_none("more_squares")})
+            .drop("row", "surprises", "more_squares", *(f"more{part}" for part in range(PARTS))))
 
 
 def _fails_counts(least_words: int = 50, repeated_per_cent: int = 50) -> Column:
