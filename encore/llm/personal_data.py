@@ -51,11 +51,15 @@ _DIGITS = {
     "ocho": "8", "nueve": "9",
 }
 _DIGIT = rf"(?:{'|'.join(sorted(_DIGITS, key=len, reverse=True))}|[0-9])"
-_DOT = r"(?:\s*[\[({<]\s*(?:dot|point|punkt|punto)\s*[\])}>]\s*|(?<=\w)\s+dot\s+(?=\w))"
-_AT = r"\s*[\[({<]\s*(?:at|arobase|arroba|ät)\s*[\])}>]\s*"
+# White space before a sign counts from the first character of its run, so that a long run is read once and not from each of its characters.
+_OPEN = r"(?:(?<!\s)\s++)?[\[({<]"
+_DOT = rf"(?:{_OPEN}\s*(?:dot|point|punkt|punto)\s*[\])}}>]\s*|(?<=\w)\s+dot\s+(?=\w))"
+_AT = rf"{_OPEN}\s*(?:at|arobase|arroba|ät)\s*[\])}}>]\s*"
 # A bare "at" counts only where a host with a disguised dot follows, or an address-like name stands before it.
 _BARE_AT = rf"(?<=\w)\s+at\s+(?=[a-z0-9-]+{_DOT}[a-z])|(?<=[._%+0-9-][a-z0-9])\s+at\s+(?=[a-z0-9-]+\.[a-z])"
-_NAME_AT = r"(?<![\w.%+-])(?=\w+[._%+-]\w+\s+at\s+[a-z0-9-]+\.[a-z])[\w.%+-]+(?P<name_at>\s+at\s+)"
+# Two words with a sign between them; the underscore is part of a word.
+_NAME = r"(?:\w++[.%+-]\w++|\w[^\W_]*+_\w++)"
+_NAME_AT = rf"(?<![\w.%+-])(?={_NAME}\s++at\s++[a-z0-9-]++\.[a-z])[\w.%+-]++(?P<name_at>\s++at\s++)"
 _SPELLED = rf"\b{_DIGIT}(?:(?:[ -]+|{_DOT}){_DIGIT})+\b"
 _WORDS = re.compile(rf"(?P<digits>(?:\bplus\s+|\+\s*)?{_SPELLED})|{_NAME_AT}|(?P<at>{_AT}|{_BARE_AT})|(?P<dot>{_DOT})", re.I)
 _IN_DIGITS = re.compile(rf"(?P<plus>plus\s+|\+\s*)|(?P<digit>{_DIGIT})|(?P<dot>{_DOT})|(?P<gap>[ -]+)", re.I)
