@@ -137,17 +137,22 @@ def secrets(text: Column | str) -> Column:
     return F.arrow_udf(_search, SPANS)(text)
 
 
-def without_spans(text: Column, spans: Column, mark: str = "[secret]") -> Column:
-    """The text with each stretch that spans cover replaced by ``mark``; overlapping spans make one stretch."""
-    start = F.struct(F.lit("").alias("done"), F.lit(0).cast("bigint").alias("at"))
+def _cut_out(text: str, spans: list[dict], mark: str) -> str:
+    parts, done = [], 0
+    for span in spans:
+        if span["start"] >= done:
+            parts += text[done:span["start"]], mark
+        done = max(done, span["stop"])
+    return "".join(parts) + text[done:]
+
 
-    def cut(state: Column, span: Column) -> Column:
-        fresh = span["start"] >= state["at"]
-        kept = F.substring(text, (state["at"] + 1).cast("int"), (span["start"] - state["at"]).cast("int"))
-        return F.struct(F.when(fresh, F.concat(state["done"], kept, F.lit(mark))).otherwise(state["done"]).alias("done"),
-                        F.greatest(state["at"], span["stop"]).alias("at"))
+def without_spans(text: Column, spans: Column, mark: str = "[secret]") -> Column:
+    """The text with each stretch that spans cover replaced by ``mark``; overlapping spans make one stretch.
 
-    def finish(state: Column) -> Column:
-        return F.concat(state["done"], F.substring(text, (state["at"] + 1).cast("int"), F.length(text)))
+    ``spans`` are sorted by start.  A null text stays null.
+    """
+    def cut(columns: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for texts, lists in columns:
+            yield pa.array([_cut_out(one, found, mark) if found else one for one, found in zip(texts.to_pylist(), lists.to_pylist())], pa.string())
 
-    return F.when(F.size(spans) > 0, F.aggregate(spans, start, cut, finish)).otherwise(text)
+    return F.arrow_udf(cut, "string")(text, spans)
