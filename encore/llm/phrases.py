@@ -1,6 +1,6 @@
 """Find phrases whose words stand together more often than their parts would suggest.
 
-The corpus is cut into shards of a few megabytes.  Each has an FM-index over word
+The corpus is cut into shards of two megabytes.  Each has an FM-index over word
 ids in both directions: a phrase is an interval of the sorted suffixes, and the
 words that stand before or after it are read from that interval, for all phrases
 of a length at once.  So phrases of a few words come with their counts in the
@@ -15,20 +15,23 @@ from __future__ import annotations
 
 import itertools
 from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from encore.llm.words import as_bytes, hashes, mixed, steps
 from encore.session import releasing_shuffles, scratch_table
 
 #: Characters of text whose phrases make up one group of hashes.
-GROUP_CHARS = 16_000_000
+GROUP_CHARS = 8_000_000
+#: Bytes of text in a shard, if it has more than one text.
+SHARD_BYTES = 2 << 20
 _ENDS = b".,;:!?\n\x0b\x0c\r"
 #: Lower case, a full stop for all that ends a piece of text, and a space for a tab.
 _PLAIN = bytes(b + 32 if 65 <= b <= 90 else 46 if b in _ENDS else 32 if b == 9 else b for b in range(256))
@@ -106,9 +109,9 @@ class WordIndex:
 
 
 def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The texts of a group in each few megabytes, as word ids and the words that they stand for."""
+    """The texts of each group in a stretch of the table, as word ids and the words that they stand for."""
     for batch in batches:
-        for step in steps(batch):
+        for step in steps(batch, limit=SHARD_BYTES):
             groups = step.column("group").dictionary_encode()
             of_row = groups.indices.to_numpy()
             for number, group in enumerate(groups.dictionary):
@@ -120,6 +123,25 @@ def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                        "n": pa.array([int(np.count_nonzero(ids))])})
 
 
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    """Rows one by one, as each may hold megabytes."""
+    for batch in batches:
+        for at in range(len(batch)):
+            yield batch.slice(at, 1).to_pylist()[0]
+
+
+@contextmanager
+def _small_batches(spark: SparkSession) -> Iterator[None]:
+    """Send tasks few of the large rows at a time."""
+    name = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "8m")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def _coded(row: dict, depth: int) -> Iterator[tuple[Phrases, np.ndarray]]:
     """Phrases of a shard by length, with a hash of each and its group."""
     of_word = hashes(row["words"].split(b" "))
@@ -133,19 +155,18 @@ def _coded(row: dict, depth: int) -> Iterator[tuple[Phrases, np.ndarray]]:
 
 def _send(batches: Iterator[pa.RecordBatch], depth: int, parts: int) -> Iterator[pa.RecordBatch]:
     """For each part of the hashes one row with those of a shard's phrases and their counts."""
-    for batch in batches:
-        for row in batch.to_pylist():
-            found = [(code, phrases.size) for phrases, code in _coded(row, depth)]
-            code, size = (np.concatenate(column) for column in zip(*found))
-            order = np.argsort(code)
-            code, size = code[order], size[order].astype(np.uint32)
-            part = _part(code, parts)
-            starts = np.flatnonzero(np.diff(part, prepend=-1))
-            edges = [*starts.tolist(), len(part)]
-            low = code.astype(np.uint32)
-            cut = lambda values: pa.array([values[a:b].tobytes() for a, b in zip(edges, edges[1:])], pa.binary())
-            yield pa.record_batch({"part": pa.array(part[starts]), "shard": pa.array([row["shard"]] * len(starts), pa.int64()),
-                                   "codes": cut(low), "sizes": cut(size)})
+    for row in _rows(batches):
+        found = [(code, phrases.size) for phrases, code in _coded(row, depth)]
+        code, size = (np.concatenate(column) for column in zip(*found))
+        order = np.argsort(code)
+        code, size = code[order], size[order].astype(np.uint32)
+        part = _part(code, parts)
+        starts = np.flatnonzero(np.diff(part, prepend=-1))
+        edges = [*starts.tolist(), len(part)]
+        low = code.astype(np.uint32)
+        cut = lambda values: pa.array([values[a:b].tobytes() for a, b in zip(edges, edges[1:])], pa.binary())
+        yield pa.record_batch({"part": pa.array(part[starts]), "shard": pa.array([row["shard"]] * len(starts), pa.int64()),
+                               "codes": cut(low), "sizes": cut(size)})
 
 
 def _part(code: np.ndarray, parts: int) -> np.ndarray:
@@ -163,28 +184,26 @@ def _frequent(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.Reco
                                 "codes": pa.array([code[left].tobytes() for code, left in zip(codes, kept)], pa.binary())})
 
     rows: list[dict] = []
-    for batch in batches:
-        for row in batch.to_pylist():
-            if rows and row["part"] != rows[0]["part"]:
-                yield settle(rows)
-                rows = []
-            rows.append(row)
+    for row in _rows(batches):
+        if rows and row["part"] != rows[0]["part"]:
+            yield settle(rows)
+            rows = []
+        rows.append(row)
     if rows:
         yield settle(rows)
 
 
 def _spell(batches: Iterator[pa.RecordBatch], depth: int, parts: int) -> Iterator[pa.RecordBatch]:
     """The phrases of each shard whose hashes are frequent, as text with their counts."""
-    for batch in batches:
-        for row in batch.to_pylist():
-            frequent = np.concatenate([np.frombuffer(one["codes"], np.uint32).astype(np.int64) + (one["part"] << 32) for one in row["frequent"]])
-            words = pa.array(row["words"].split(b" "), pa.binary()).cast(pa.string())
-            for phrases, code in _coded(row, depth):
-                kept = np.isin((_part(code, parts) << 32) + code.astype(np.uint32), frequent)
-                columns = [words.take(pa.array(column)) for column in phrases.words[kept].T]
-                text = pc.binary_join_element_wise(*columns, " ")
-                yield pa.record_batch({"group": pa.array([row["group"]] * len(text), pa.string()), "phrase": text,
-                                       "length": pa.array(np.full(len(text), len(columns), np.int32)), "n": pa.array(phrases.size[kept])})
+    for row in _rows(batches):
+        frequent = np.concatenate([np.frombuffer(one["codes"], np.uint32).astype(np.int64) + (one["part"] << 32) for one in row["frequent"]])
+        words = pa.array(row["words"].split(b" "), pa.binary()).cast(pa.string())
+        for phrases, code in _coded(row, depth):
+            kept = np.isin((_part(code, parts) << 32) + code.astype(np.uint32), frequent)
+            columns = [words.take(pa.array(column)) for column in phrases.words[kept].T]
+            text = pc.binary_join_element_wise(*columns, " ")
+            yield pa.record_batch({"group": pa.array([row["group"]] * len(text), pa.string()), "phrase": text,
+                                   "length": pa.array(np.full(len(text), len(columns), np.int32)), "n": pa.array(phrases.size[kept])})
 
 
 def count_phrases(docs: DataFrame, text: str = "text", group: str = "lang", most_words: int = 3, least: int = 10,
@@ -196,7 +215,7 @@ def count_phrases(docs: DataFrame, text: str = "text", group: str = "lang", most
     """
     texts = docs.select(F.coalesce(F.col(group).cast("string"), F.lit("und")).alias("group"), F.col(text).alias("text")).where("text is not null")
     parts = 1 + (texts.agg(F.sum(F.length("text"))).first()[0] or 0) // group_chars
-    with releasing_shuffles(docs.sparkSession):
+    with releasing_shuffles(docs.sparkSession), _small_batches(docs.sparkSession):
         shards = scratch_table(texts.mapInArrow(_shards, "group string, words binary, ids binary, n bigint")
                                .withColumn("shard", F.monotonically_increasing_id()))
         sent = shards.mapInArrow(lambda batches: _send(batches, most_words, parts), "part bigint, shard bigint, codes binary, sizes binary")
