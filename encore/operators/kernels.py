@@ -143,3 +143,15 @@ def basket_pairs(df: DataFrame, basket: str, item: str, min_baskets: int = 1,
     if min_baskets > 1:
         counted = counted.filter(F.col(count_col) >= min_baskets)
     return counted
+
+
+def group_tiles(df: DataFrame, group: str, order: Sequence, n: int, tile_col: str) -> DataFrame:
+    """Add ``tile_col``: the ``NTILE(n)`` of each row within its ``group``, which is never null, in a total order.
+
+    A window over each group would sort it in one task.  Here all rows take one position in the order of groups and of
+    rows within them, and each group's first position and size tell the rest, so a few large groups spread over many tasks.
+    """
+    positioned = global_position(df, [F.col(group), *order], "_position").drop("_total")
+    groups = positioned.groupBy(group).agg(F.min("_position").alias("_first"), F.count(F.lit(1)).alias("_total"))
+    place = F.col("_position") - F.col("_first") + 1
+    return positioned.join(groups, group).withColumn(tile_col, tile_of(place, F.col("_total"), n)).drop("_position", "_first", "_total")

@@ -14,7 +14,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from encore.operators import (affinity, approx, customers, geography, learned, planning, products, quality,
-                              retention, segments)
+                              reporting_history, retention, segments)
+from encore.session import scratch_table
 from encore.sources.store import StoreTables
 
 COUNTRY = "USA"
@@ -331,3 +332,23 @@ def promotion_audience(spark: SparkSession, folder: str, country: str = COUNTRY,
 
 def market_revenue_forecast(spark: SparkSession, folder: str, start=dt.datetime(2020, 7, 1), months: int = 6) -> DataFrame:
     return planning.market_revenue_forecast(_tables(spark, folder), start, months)
+
+
+# History ------------------------------------------------------------------------------------------------------
+
+def risk_label_migration(spark: SparkSession, folder: str, inactive_days: int = 180) -> DataFrame:
+    return segments.risk_label_migration(_tables(spark, folder), inactive_days)
+
+
+def genre_purchase_sequences(spark: SparkSession, folder: str, min_support: float = 0.05) -> DataFrame:
+    return affinity.genre_purchase_sequences(_tables(spark, folder), min_support)
+
+
+def active_customers_any_period(spark: SparkSession, folder: str, months=(1, 3, 12)) -> DataFrame:
+    """Stores the daily summaries in the shared work folder and answers from them alone."""
+    summaries = scratch_table(approx.daily_customer_sketches(_tables(spark, folder)))
+    return approx.active_customers_by_period(summaries, months)
+
+
+def revenue_as_known(spark: SparkSession, folder: str) -> DataFrame:
+    return reporting_history.revenue_as_known(_tables(spark, folder))
