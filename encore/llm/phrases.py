@@ -30,6 +30,8 @@ from encore.session import releasing_shuffles, scratch_table
 
 #: Characters of text whose phrases make up one group of hashes.
 GROUP_CHARS = 8_000_000
+#: Parts in which the candidates of a group are first ranked.
+DEALS = 64
 #: Bytes of text in a shard, if it has more than one text.
 SHARD_BYTES = 2 << 20
 _ENDS = b".,;:!?\n\x0b\x0c\r"
@@ -259,7 +261,9 @@ def collocations(docs: DataFrame, text: str = "text", group: str = "lang", most_
              .withColumn("at", F.explode(F.sequence(F.lit(1), F.col("length") - F.col("size") + 1)))
              .groupBy("group", F.array_join(F.slice("words", F.col("at"), F.col("size")), " ").alias("phrase")).agg(F.max("longer").alias("longer")))
     kept = scored.join(inner, ["group", "phrase"], "left").where(F.col("longer").isNull() | (100 * F.col("longer") < covered_per_cent * F.col("a")))
-    order = Window.partitionBy("group").orderBy(F.desc("worst.score"), F.desc("a"), "phrase")
-    # At most ``best`` rows for each group are left to join.
-    ranked = kept.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= best)
+    # The best of each deal of a group first, so that a large group is not sorted in one task.
+    ranked = kept.withColumn("deal", F.pmod(F.hash("phrase"), F.lit(DEALS)))
+    for parts in (["group", "deal"], ["group"]):
+        order = Window.partitionBy(*parts).orderBy(F.desc("worst.score"), F.desc("a"), "phrase")
+        ranked = ranked.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= best)
     return ranked.join(totals, "group").select("group", F.col("rank").cast("bigint"), "phrase", "a", "worst.l", "worst.r", "n", "worst.score")
