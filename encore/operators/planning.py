@@ -47,7 +47,7 @@ def stopped_customer_traits(s, as_of, inactive_days: int = 180) -> DataFrame:
     by_genre = (spent.join(profile.select("customer_id", "activity_status"), "customer_id").groupBy("activity_status", "genre_id")
                 .agg(F.sum("_spent").alias("_spent")).join(s.genre.select("genre_id", F.col("name").alias("top_genre")), "genre_id"))
     best = by_genre.groupBy("activity_status").agg(
-        F.max_by("top_genre", F.struct(F.coalesce("_spent", F.lit(-1)), -F.col("genre_id"))).alias("top_genre"))
+        F.max_by("top_genre", F.struct("_spent", -F.col("genre_id"))).alias("top_genre"))  # nulls come before any sum
     return means.join(best, "activity_status", "left")
 
 
