@@ -8,6 +8,7 @@ less their state before, and a customer's totals are the running sums of that.
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -31,16 +32,34 @@ class ProfileHistory:
     lines: DataFrame
 
 
-def _last_of_day(rows: DataFrame, key: str) -> DataFrame:
+def last_of_day(rows: DataFrame, key: str) -> DataFrame:
     """The newest version of each key on each day that delivered one, with that ``day``."""
     dated = rows.withColumn("day", F.to_date("loaded_at"))
     newest = Window.partitionBy(key, "day").orderBy(F.col("loaded_at").desc())
     return dated.withColumn("_rank", F.row_number().over(newest)).filter("_rank = 1").drop("_rank")
 
 
+def extend_history(known: DataFrame | None, rows: DataFrame, key: str) -> DataFrame:
+    """Add newer versions, one per key and ``day``, to a history where ``until`` is the day on which the next one took over.
+
+    Only versions that are still current are compared with the new ones.
+    """
+    current = rows if known is None else known.filter("until is null").drop("until").unionByName(rows)
+    dated = current.withColumn("until", F.lead("day").over(Window.partitionBy(key).orderBy("day")))
+    return dated if known is None else known.filter("until is not null").unionByName(dated)
+
+
+def state_on(history: DataFrame, day: dt.date | None = None) -> DataFrame:
+    """The versions that were current at the end of a day, or are so now."""
+    current = F.col("until").isNull()
+    if day is not None:
+        current = (F.col("day") <= F.lit(day)) & (current | (F.col("until") > F.lit(day)))
+    return history.filter(current).drop("day", "until")
+
+
 def _line_moves(new: DataFrame, known: DataFrame | None) -> tuple[DataFrame, DataFrame]:
     """(invoice of each new line version, change in the number of lines of each invoice and day)."""
-    states = _last_of_day(new, "invoice_line_id").select("invoice_line_id", "day", "invoice_id", F.lit(True).alias("new"))
+    states = last_of_day(new, "invoice_line_id").select("invoice_line_id", "day", "invoice_id", F.lit(True).alias("new"))
     every = states
     if known is not None:
         every = states.unionByName(known.join(states.select("invoice_line_id").distinct(), "invoice_line_id", "left_semi")
@@ -56,7 +75,7 @@ def _line_moves(new: DataFrame, known: DataFrame | None) -> tuple[DataFrame, Dat
 def _invoice_states(new: DataFrame, line_changes: DataFrame, known: DataFrame | None) -> DataFrame:
     """Header and number of lines of each touched invoice after each day, with the state before; known ones not ``new``."""
     header = F.struct("customer_id", "total", "invoice_date")
-    versions = _last_of_day(new, "invoice_id").select("invoice_id", "day", header.alias("header"), F.lit(0).cast("bigint").alias("n"))
+    versions = last_of_day(new, "invoice_id").select("invoice_id", "day", header.alias("header"), F.lit(0).cast("bigint").alias("n"))
     none = F.lit(None).cast(versions.schema["header"].dataType)
     events = (versions.unionByName(line_changes.withColumn("header", none)).groupBy("invoice_id", "day")
               .agg(F.max("header").alias("header"), F.sum("n").alias("n")).withColumn("new", F.lit(True)))

@@ -1,14 +1,15 @@
 """Merging the order feed, one delivery day at a time, into current tables.
 
-The feed delivers rows in ``loaded_at`` order.  Each calendar day of it is
-merged as one version of the target: per key, the row with the newest
-``loaded_at`` among all rows delivered up to that day.  So the final table
-equals the newest row per key over the whole feed, and replaying a merged day
-changes nothing.
-
-However many days a run has to catch up with, their rows are read and written
-once; each day then becomes a version of its own (see ``KeyedTable``).  A
-restarted job resumes after the last day that was committed.
+The feed delivers rows in ``loaded_at`` order.  The target holds, for each key
+and delivery day, the newest version delivered that day, with the day on which
+the next one took over.  So the table as it stood after any day is a filter on
+it, the current rows equal the newest row per key over the whole feed, and
+replaying a merged day changes nothing.
+
+A run merges all days since the last merged one, however many they are, with
+one window over the new rows and the current ones, and commits them together
+with the name of the last day.  A run that stops before leaves the table as it
+was; the next one goes on from the recorded day.
 """
 
 from __future__ import annotations
@@ -18,9 +19,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from encore.operators.history import extend_history, last_of_day, state_on
 from encore.session import scratch_path
-from encore.sources.snapshots import KeyedTable
-from encore.sources.store import latest_rows, read_table
+from encore.sources.snapshots import SnapshotTable
+from encore.sources.store import read_table
 
 
 def delivery_days(feed: DataFrame, after: str | None = None, version: str = "loaded_at") -> list[dt.date]:
@@ -42,17 +44,18 @@ def up_to_day(feed: DataFrame, day: dt.date, version: str = "loaded_at") -> Data
 
 
 def replay_feed(spark: SparkSession, feed: DataFrame, target_root: str, key: str, max_days: int | None = None) -> DataFrame:
-    """Merge every delivery day after the target's last merged one, in order; return the target.
+    """Merge every delivery day after the target's last merged one, in order; return its current rows.
 
     ``max_days`` stops after that many days (a later call resumes).
     """
-    table = KeyedTable(spark, target_root, key)
+    table = SnapshotTable(spark, target_root)
     last = table.label
     days = delivery_days(feed, last)[:max_days]
     if days:
-        table.merge_days(up_to_day(after_day(feed, last), days[-1]), days)
-    result = table.read()
-    return latest_rows(feed.limit(0), key) if result is None else result
+        versions = last_of_day(up_to_day(after_day(feed, last), days[-1]), key)
+        table.commit(extend_history(table.read(), versions, key), label=days[-1].isoformat())
+    history = table.read()
+    return feed.limit(0) if history is None else state_on(history)
 
 
 def invoice_upsert(spark: SparkSession, folder: str, target_root: str | None = None, max_days: int | None = None) -> DataFrame:

@@ -2,7 +2,8 @@
 
 A snapshot table lives in one folder::
 
-    <root>/data/<version>/      parquet files written by Spark
+    <root>/data/<version>/            parquet files written by Spark
+    <root>/states/<version>/<name>/   working tables that belong to the version
     <root>/_commits/<version>.json
 
 Writing a new version first writes its data folder, then creates its commit
@@ -10,18 +11,18 @@ file; the commit file is the only thing readers trust, so a job stopped in
 the middle of a write leaves the table exactly as it was, and earlier
 versions stay readable.  Each commit records a ``label`` (for instance the
 last merged delivery day, or the run a report belongs to), which is what
-restartable jobs resume from.  Old versions are never removed by readers;
+restartable jobs resume from.  A job that needs more than its result to go on,
+such as the rows behind its totals, commits them as states of the version, so
+that both always match.  Old versions are never removed by readers;
 a writer only removes data folders it created itself in the same run.
 """
 
 from __future__ import annotations
 
-import datetime as dt
 import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from encore.sources import fs
 
@@ -56,21 +57,32 @@ class SnapshotTable:
         return self.spark.read.schema(_schema_from_json(commit["schema"])).parquet(
             fs.join(self.root, "data", commit["data"]))
 
+    def state(self, name: str) -> DataFrame | None:
+        """A working table of the latest version, or ``None`` before the first one."""
+        commit = self.latest()
+        if commit is None:
+            return None
+        return self.spark.read.schema(_schema_from_json(commit["states"][name])).parquet(
+            fs.join(self.root, "states", commit["data"], name))
+
     @property
     def label(self):
         commit = self.latest()
         return None if commit is None else commit.get("label")
 
     # Writing ------------------------------------------------------------------------------------------------
-    def commit(self, df: DataFrame, label=None, extra: dict | None = None) -> DataFrame:
-        """Write ``df`` as the next version and return it read back from the new folder."""
+    def commit(self, df: DataFrame, label=None, extra: dict | None = None, states: dict[str, DataFrame] | None = None) -> DataFrame:
+        """Write ``df`` and the version's ``states`` as the next version; return ``df`` read back from the new folder."""
         previous = self.latest()
         version = 1 if previous is None else previous["version"] + 1
         data = f"{version:0{VERSION_DIGITS}d}-{uuid.uuid4().hex[:8]}"
         path = fs.join(self.root, "data", data)
         df.write.mode("errorifexists").parquet(path)
+        for name, state in (states or {}).items():
+            state.write.mode("errorifexists").parquet(fs.join(self.root, "states", data, name))
         self._made_here.add(data)
-        self._publish({"version": version, "data": data, "label": label, "schema": df.schema.json(), **(extra or {})})
+        self._publish({"version": version, "data": data, "label": label, "schema": df.schema.json(),
+                       "states": {name: state.schema.json() for name, state in (states or {}).items()}, **(extra or {})})
         self._retire([] if previous is None else [previous["data"]])
         return self.read()
 
@@ -82,6 +94,7 @@ class SnapshotTable:
         """Remove data that this run wrote and superseded, one version late so that its readers can finish."""
         for folder in self._superseded:
             fs.delete(self.spark, fs.join(self.root, "data", folder))
+            fs.delete(self.spark, fs.join(self.root, "states", folder))
         self._superseded = [folder for folder in folders if folder in self._made_here]
         self._made_here.difference_update(self._superseded)
 
@@ -95,111 +108,3 @@ def _schema_from_json(text: str):
 def read_snapshot(spark: SparkSession, root: str) -> DataFrame | None:
     """The latest committed version of the snapshot table at ``root``, or ``None``."""
     return SnapshotTable(spark, root).read()
-
-
-class KeyedTable(SnapshotTable):
-    """A current table keyed by ``key``: merging a batch keeps the newest ``version`` per key.
-
-    The table is a list of parts.  A merge writes only the batch, as a part of its own, so its cost follows the
-    batch; readers see the newest row per key over all parts.  Before a merge, the last parts are rewritten as one
-    wherever they are not much smaller than the one before, so a row is rewritten a number of times that grows with
-    the logarithm of the table only.  Merging is idempotent, so a batch merged twice changes nothing.  With
-    ``deleted``, a row whose flag column is true removes its key.
-    """
-
-    def __init__(self, spark: SparkSession, root: str, key: str, version: str = "loaded_at", deleted: str | None = None):
-        super().__init__(spark, root)
-        self.key = key
-        self.version = version
-        self.deleted = deleted
-
-    def _rows(self, commit: dict, parts: list, through: str | None) -> DataFrame:
-        """The newest row per key over some parts, from versions up to the end of a day if one is given."""
-        from encore.sources.store import latest_rows
-
-        rows = self.spark.read.schema(_schema_from_json(commit["schema"])).parquet(
-            *(fs.join(self.root, "data", folder) for folder, _ in parts))
-        if through is not None:
-            rows = rows.filter(F.col(self.version) < F.lit(dt.date.fromisoformat(through) + dt.timedelta(days=1)))
-        return latest_rows(rows, self.key, self.version)
-
-    def read(self, through: str | None = None) -> DataFrame | None:
-        """The table as last committed, or as it was at the end of an earlier day of the last ``merge_days``."""
-        commit = self.latest()
-        if commit is None:
-            return None
-        rows = self._rows(commit, commit["parts"], through or commit.get("through"))
-        if self.deleted:
-            # A row flagged as deleted masks older versions of its key and is itself not shown.
-            rows = rows.filter(~F.coalesce(F.col(self.deleted), F.lit(False)))
-        return rows
-
-    def _write_part(self, rows: DataFrame) -> list:
-        folder = f"part-{uuid.uuid4().hex}"
-        path = fs.join(self.root, "data", folder)
-        rows.write.mode("errorifexists").parquet(path)
-        self._made_here.add(folder)
-        return [folder, self.spark.read.parquet(path).count()]
-
-    def _settled_parts(self, commit: dict | None, through: str | None) -> tuple[list, list[str]]:
-        """The committed parts, the last ones rewritten as one where none is more than twice what follows it.
-
-        Also the folders that the rewritten part replaces.
-        """
-        parts = [] if commit is None else commit["parts"]
-        first, size = len(parts), 0
-        while first and (not size or parts[first - 1][1] <= 2 * size):
-            first -= 1
-            size += parts[first][1]
-        if len(parts) - first < 2:
-            return parts, []
-        merged = self._write_part(self._rows(commit, parts[first:], through or commit.get("through")))
-        return [*parts[:first], merged], [folder for folder, _ in parts[first:]]
-
-    def _next(self, commit: dict | None, rows: DataFrame) -> dict:
-        return {"version": 1 if commit is None else commit["version"] + 1,
-                "schema": rows.schema.json() if commit is None else commit["schema"]}
-
-    def merge(self, batch: DataFrame, label=None, extra: dict | None = None) -> DataFrame:
-        from encore.sources.store import latest_rows
-
-        commit = self.latest()
-        settled, old = self._settled_parts(commit, None)
-        parts = [*settled, self._write_part(latest_rows(batch, self.key, self.version))]
-        self._publish({**self._next(commit, batch), "parts": parts, "label": label, **(extra or {})})
-        self._retire(old)
-        return self.read()
-
-    def merge_days(self, rows: DataFrame, days: list[dt.date], since: str | None = None) -> None:
-        """Merge the rows of several days, one after another: each day is a version of the table, labelled with it.
-
-        The rows are written once.  A version sees only those up to the end of its day, so a run that stops leaves
-        the table as it was after the last committed day, and the next run goes on from there.  ``since`` names the
-        day to go on from where that is earlier than the table's own last one.
-        """
-        if not days:
-            return
-        commit = self.latest()
-        settled, old = self._settled_parts(commit, since)
-        parts = [*settled, self._write_part(rows)]
-        record = self._next(commit, rows)
-        for day in days:
-            self._publish({**record, "parts": parts, "through": day.isoformat(), "label": day.isoformat()})
-            record["version"] += 1
-        self._retire(old)
-
-    def replacement_rows(self, fresh: DataFrame, touched: DataFrame) -> DataFrame:
-        """Rows that make ``fresh`` the whole truth for the ``touched`` keys.
-
-        Fresh rows plus deletion markers for touched keys that no longer have
-        a row, all carrying the next sequence number in the version column,
-        so they replace every earlier version of their key.  Needs ``deleted``.
-        """
-        latest = self.latest()
-        seq = 1 if latest is None else latest["version"] + 1
-        gone = touched.join(fresh.select(self.key), self.key, "left_anti")
-        markers = gone.select(self.key, *[F.lit(None).cast(f.dataType).alias(f.name) for f in fresh.schema.fields
-                                          if f.name != self.key])
-        rows = fresh.withColumn(self.deleted, F.lit(False)).unionByName(
-            markers.withColumn(self.deleted, F.lit(True)))
-        return rows.withColumn(self.version, F.lit(seq).cast("bigint"))

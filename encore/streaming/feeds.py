@@ -4,9 +4,10 @@ Every job reads its feed as a file stream with the declared schema, keeps
 its progress in a checkpoint folder and writes to tables that are safe to
 rebuild from that progress:
 
-* ``foreachBatch`` jobs merge each micro-batch into snapshot tables with an
-  idempotent newest-version merge, and label each commit with the batch id,
-  so a batch that is re-run after a failure or restart changes nothing.
+* ``foreachBatch`` jobs write their result and the rows behind it as one new
+  version of a snapshot table, which records the batch id, so a batch that is
+  re-run after a failure or restart changes nothing.  Each version is a plain
+  whole table: choose triggers that gather enough deliveries to be worth it.
 * file-sink jobs rely on the sink's own commit log for exactly-once output.
 
 ``trigger(availableNow=True)`` processes everything delivered so far and
@@ -24,10 +25,10 @@ from pyspark.sql import functions as F
 from encore.functions.dates import days_fraction
 from encore.functions.money import to_decimal
 from encore.operators.kernels import line_revenue
-from encore.session import materialize, scratch_path
+from encore.session import scratch_path
 from encore.sources import fs
 from encore.sources.schemas import STORE_SCHEMAS
-from encore.sources.snapshots import KeyedTable, SnapshotTable
+from encore.sources.snapshots import SnapshotTable
 from encore.sources.store import latest_rows, read_table
 
 
@@ -52,24 +53,29 @@ def _run(query_builder, checkpoint: str):
     return query
 
 
-def _merge_into(table: KeyedTable, batch: DataFrame, batch_id: int) -> None:
+def _is_applied(table: SnapshotTable, batch_id: int) -> bool:
     latest = table.latest()
-    if latest is not None and latest.get("batch_id", -1) >= batch_id:
-        return
-    table.merge(batch, label=str(batch_id), extra={"batch_id": batch_id})
+    return latest is not None and latest["batch_id"] >= batch_id
+
+
+def _with(known: DataFrame | None, rows: DataFrame) -> DataFrame:
+    return rows if known is None else known.unionByName(rows)
 
 
 def stream_invoice_line_ingest(spark: SparkSession, folder: str, state_root: str | None = None,
                                max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep a current line table from the streamed line feed; returns the table after the stream."""
     state_root = state_root or scratch_path(spark, "line-ingest")
-    target = KeyedTable(spark, fs.join(state_root, "current_invoice_line"), "invoice_line_id")
-    stream = feed_stream(spark, folder, "invoice_line", max_files_per_trigger)
-    _run(stream.writeStream.foreachBatch(lambda batch, batch_id: _merge_into(target, batch, batch_id)),
+    target = SnapshotTable(spark, fs.join(state_root, "current_invoice_line"))
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        if not _is_applied(target, batch_id):
+            target.commit(latest_rows(_with(target.read(), batch), "invoice_line_id"), extra={"batch_id": batch_id})
+
+    _run(feed_stream(spark, folder, "invoice_line", max_files_per_trigger).writeStream.foreachBatch(on_batch),
          fs.join(state_root, "_checkpoint"))
     result = target.read()
-    return result if result is not None else latest_rows(read_table(spark, folder, "invoice_line").limit(0),
-                                                         "invoice_line_id")
+    return read_table(spark, folder, "invoice_line").limit(0) if result is None else result
 
 
 GROUP = ["billing_country", "genre_id", "genre_name"]
@@ -89,12 +95,8 @@ def _contributions(lines: DataFrame, invoices: DataFrame, track: DataFrame, genr
     return tagged.groupBy(*GROUP).agg(*[(F.sum(c) * F.lit(sign)).alias(c) for c in parts])
 
 
-def _apply(empty: DataFrame, results: DataFrame | None, changes: list[DataFrame]) -> DataFrame:
-    frames = ([results] if results is not None else []) + changes
-    combined = empty
-    for frame in frames:
-        combined = combined.unionByName(frame)
-    summed = combined.groupBy(*GROUP).agg(
+def _apply(results: DataFrame | None, changes: DataFrame) -> DataFrame:
+    summed = _with(results, changes).groupBy(*GROUP).agg(
         to_decimal(F.sum("revenue")).alias("revenue"), F.sum("n_revenue").alias("n_revenue"),
         F.sum("units").cast("bigint").alias("units"), F.sum("n_units").alias("n_units"),
         F.sum("n_lines").alias("n_lines"))
@@ -112,72 +114,38 @@ def stream_market_genre_revenue(spark: SparkSession, folder: str, state_root: st
                                 max_files_per_trigger: int | None = None) -> DataFrame:
     """Running line revenue and units per billing country and genre over both streamed feeds.
 
-    Each micro-batch changes the results by the difference between the new
-    and the old contribution of the rows it touches: an invoice batch
-    re-attributes the current lines of its invoices (a correction may change
-    the country), a line batch swaps old line versions for new ones.  So
-    corrections replace earlier versions (totals can go down), a line may
-    arrive before or after its invoice, and the work per batch follows the
-    batch, not the tables.  The results table is committed before the feed's
-    current table and records the last batch applied per feed, so a restart
-    neither skips nor repeats a batch.
+    One stream reads both feeds, so each micro-batch takes the next deliveries of either and the results follow from the
+    first files on.  A batch changes them by the new less the old contribution of the lines that it touches: those
+    delivered, and those of the invoices delivered, whose country may have changed.  So corrections replace earlier
+    versions (totals can go down), and a line may arrive before or after its invoice.
     """
     state_root = state_root or scratch_path(spark, "market-genre")
-    invoices = KeyedTable(spark, fs.join(state_root, "current_invoice"), "invoice_id")
-    lines = KeyedTable(spark, fs.join(state_root, "current_invoice_line"), "invoice_line_id")
-    results = SnapshotTable(spark, fs.join(state_root, "market_genre_revenue_state"))
-    track = read_table(spark, folder, "track")
-    genre = read_table(spark, folder, "genre")
-    empty = _contributions(read_table(spark, folder, "invoice_line").limit(0),
-                           read_table(spark, folder, "invoice").limit(0), track, genre)
-
-    def applied(feed: str) -> int:
-        latest = results.latest()
-        return -1 if latest is None else latest.get(feed, -1)
-
-    def commit_results(changes: list[DataFrame], feed: str, batch_id: int) -> None:
-        latest = results.latest() or {}
-        marks = {f: latest.get(f, -1) for f in ("invoice", "invoice_line")}
-        marks[feed] = batch_id
-        results.commit(_apply(empty, results.read(), changes), label=f"{feed}:{batch_id}", extra=marks)
-
-    def on_invoices(batch, batch_id):
-        if applied("invoice") < batch_id:
-            touched = materialize(batch.select("invoice_id").distinct())
-            old_inv = invoices.read()
-            current_lines = lines.read()
-            changes = []
-            if current_lines is not None:
-                their_lines = current_lines.join(touched, "invoice_id", "left_semi")
-                before = None if old_inv is None else old_inv.join(touched, "invoice_id", "left_semi")
-                after = latest_rows(batch if before is None else before.unionByName(batch), "invoice_id")
-                changes.append(materialize(_contributions(their_lines, after, track, genre, 1)))
-                if before is not None:
-                    changes.append(materialize(_contributions(their_lines, before, track, genre, -1)))
-            commit_results(changes, "invoice", batch_id)
-        _merge_into(invoices, batch, batch_id)
-
-    def on_lines(batch, batch_id):
-        if applied("invoice_line") < batch_id:
-            touched = materialize(batch.select("invoice_line_id").distinct())
-            old_lines = lines.read()
-            current_inv = invoices.read()
-            changes = []
-            if current_inv is not None:
-                before = None if old_lines is None else old_lines.join(touched, "invoice_line_id", "left_semi")
-                after = latest_rows(batch if before is None else before.unionByName(batch), "invoice_line_id")
-                changes.append(materialize(_contributions(after, current_inv, track, genre, 1)))
-                if before is not None:
-                    changes.append(materialize(_contributions(before, current_inv, track, genre, -1)))
-            commit_results(changes, "invoice_line", batch_id)
-        _merge_into(lines, batch, batch_id)
-
-    _run(feed_stream(spark, folder, "invoice", max_files_per_trigger).writeStream.foreachBatch(on_invoices),
-         fs.join(state_root, "_checkpoint_invoice"))
-    _run(feed_stream(spark, folder, "invoice_line", max_files_per_trigger).writeStream.foreachBatch(on_lines),
-         fs.join(state_root, "_checkpoint_invoice_line"))
-    state = results.read()
-    return _present(_apply(empty, None, []) if state is None else state)
+    results = SnapshotTable(spark, fs.join(state_root, "market_genre_revenue"))
+    track, genre = read_table(spark, folder, "track"), read_table(spark, folder, "genre")
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        if _is_applied(results, batch_id):
+            return
+        new_invoices, new_lines = (batch.filter(F.col(feed).isNotNull()).select(f"{feed}.*") for feed in ("invoice", "invoice_line"))
+        known_invoices, known_lines = results.state("invoice"), results.state("invoice_line")
+        invoices = latest_rows(_with(known_invoices, new_invoices), "invoice_id")
+        lines = latest_rows(_with(known_lines, new_lines), "invoice_line_id")
+        if known_lines is None:
+            changes = _contributions(lines, invoices, track, genre)
+        else:
+            delivered = new_lines.select("invoice_line_id").distinct()
+            others = known_lines.join(delivered, "invoice_line_id", "left_anti").join(new_invoices.select("invoice_id"), "invoice_id", "left_semi")
+            before = known_lines.join(delivered, "invoice_line_id", "left_semi").unionByName(others)
+            after = latest_rows(before.unionByName(new_lines), "invoice_line_id")
+            changes = _contributions(after, invoices, track, genre).unionByName(_contributions(before, known_invoices, track, genre, -1))
+        results.commit(_apply(results.read(), changes), extra={"batch_id": batch_id}, states={"invoice": invoices, "invoice_line": lines})
+
+    feeds = [feed_stream(spark, folder, feed, max_files_per_trigger).select(F.struct("*").alias(feed)) for feed in ("invoice", "invoice_line")]
+    _run(feeds[0].unionByName(feeds[1], allowMissingColumns=True).writeStream.foreachBatch(on_batch), fs.join(state_root, "_checkpoint"))
+    found = results.read()
+    if found is None:
+        found = _contributions(read_table(spark, folder, "invoice_line").limit(0), read_table(spark, folder, "invoice").limit(0), track, genre)
+    return _present(found)
 
 
 def _activity(invoices: DataFrame) -> DataFrame:
@@ -193,43 +161,30 @@ def stream_customer_activity(spark: SparkSession, folder: str, state_root: str |
                              max_files_per_trigger: int | None = None) -> DataFrame:
     """Per customer: first and last purchase, invoices and header spend, kept as invoices stream in.
 
-    The per-customer table is the state carried across micro-batches.  A
-    batch recomputes only the customers it touches: the owners of its
-    invoices before and after the batch, since a correction may move an
-    invoice to another customer or date.  The new rows are computed from the
-    stored invoices plus the batch and committed before the invoices are
-    merged, so a restart between the two steps finds the customer state
-    already done and only merges the invoices.
+    A batch works out anew only the customers it touches: the owners of its invoices before and after the batch, since
+    a correction may move an invoice to another customer or date.  The current invoices are kept with the result.
     """
     state_root = state_root or scratch_path(spark, "customer-activity")
-    invoices = KeyedTable(spark, fs.join(state_root, "current_invoice"), "invoice_id")
-    activity = KeyedTable(spark, fs.join(state_root, "customer_activity"), "customer_id", "_seq",
-                          deleted="_deleted")
-
-    def on_batch(batch, batch_id):
-        latest = activity.latest()
-        if latest is None or latest.get("batch_id", -1) < batch_id:
-            before = invoices.read()
-            owners = batch.select("customer_id")
-            candidates = batch
-            if before is not None:
-                moved = before.join(batch.select("invoice_id").distinct(), "invoice_id", "left_semi")
-                owners = owners.unionByName(moved.select("customer_id"))
-            touched = materialize(owners.distinct())
-            if before is not None:
-                candidates = before.join(touched, "customer_id", "left_semi").unionByName(batch)
-            after = latest_rows(candidates, "invoice_id").join(touched, "customer_id", "left_semi")
-            fresh = _activity(after)
-            activity.merge(materialize(activity.replacement_rows(fresh, touched)), label=str(batch_id),
-                           extra={"batch_id": batch_id})
-        _merge_into(invoices, batch, batch_id)
+    activity = SnapshotTable(spark, fs.join(state_root, "customer_activity"))
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        if _is_applied(activity, batch_id):
+            return
+        known = activity.state("invoice")
+        invoices = latest_rows(_with(known, batch), "invoice_id")
+        if known is None:
+            result = _activity(invoices)
+        else:
+            owners = known.join(batch.select("invoice_id"), "invoice_id", "left_semi").select("customer_id")
+            touched = owners.unionByName(batch.select("customer_id")).distinct()
+            result = (activity.read().join(touched, "customer_id", "left_anti")
+                      .unionByName(_activity(invoices.join(touched, "customer_id", "left_semi"))))
+        activity.commit(result, extra={"batch_id": batch_id}, states={"invoice": invoices})
 
     _run(feed_stream(spark, folder, "invoice", max_files_per_trigger).writeStream.foreachBatch(on_batch),
          fs.join(state_root, "_checkpoint"))
     result = activity.read()
-    if result is None:
-        return _activity(read_table(spark, folder, "invoice").limit(0))
-    return result.drop("_seq", "_deleted")
+    return _activity(read_table(spark, folder, "invoice").limit(0)) if result is None else result
 
 
 def _closing(day: Column, lateness_days: int) -> Column:
@@ -261,37 +216,29 @@ def stream_daily_revenue_watermark(spark: SparkSession, folder: str, state_root:
     so a later run with more deliveries settles them properly.
     """
     state_root = state_root or scratch_path(spark, "daily-revenue")
-    versions = KeyedTable(spark, fs.join(state_root, "open_versions"), "_delivery")
-    closed = KeyedTable(spark, fs.join(state_root, "daily_revenue"), "_group", "day")
-
-    def open_rows(since: str | None) -> DataFrame | None:
-        rows = versions.read()
-        if rows is None or since is None:
-            return rows
-        # Only rows delivered after a day began can belong to it or replace one of its versions.
-        return rows.filter(F.col("loaded_at") > F.lit(dt.date.fromisoformat(since)))
+    settled = SnapshotTable(spark, fs.join(state_root, "daily_revenue"))
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         now = batch.agg(F.max("loaded_at")).first()[0]
-        if now is None:
+        if now is None or _is_applied(settled, batch_id):
             return
-        dated = batch.withColumn("day", F.to_date("invoice_date")).withColumn("_delivery", F.struct("invoice_id", "loaded_at"))
-        _merge_into(versions, dated.filter(F.col("loaded_at") < _closing(F.col("day"), lateness_days)), batch_id)
-        last = (now - dt.timedelta(days=lateness_days + 1)).date()
-        if closed.label is None or closed.label < last.isoformat():
-            done = F.lit(True) if closed.label is None else F.col("day") > F.lit(dt.date.fromisoformat(closed.label))
-            rows = _settled_revenue(open_rows(closed.label), lateness_days).filter(done & (F.col("day") <= F.lit(last)))
-            closed.merge(rows.withColumn("_group", F.struct("day", "billing_country")), label=last.isoformat())
+        dated = batch.withColumn("day", F.to_date("invoice_date"))
+        rows = _with(settled.state("versions"), dated.filter(F.col("loaded_at") < _closing(F.col("day"), lateness_days)))
+        last = max(filter(None, [settled.label, (now - dt.timedelta(days=lateness_days + 1)).date().isoformat()]))
+        closed = F.col("day") <= F.lit(dt.date.fromisoformat(last))
+        if settled.label is not None:
+            closed &= F.col("day") > F.lit(dt.date.fromisoformat(settled.label))
+        # Only rows delivered after a day began can belong to it or replace one of its versions.
+        needed = rows.filter(F.col("loaded_at") > F.lit(dt.date.fromisoformat(last)))
+        settled.commit(_with(settled.read(), _settled_revenue(rows, lateness_days).filter(closed)), label=last,
+                       extra={"batch_id": batch_id}, states={"versions": needed})
 
     _run(feed_stream(spark, folder, "invoice", max_files_per_trigger).writeStream.foreachBatch(on_batch),
          fs.join(state_root, "_checkpoint"))
-    rows, settled = open_rows(closed.label), closed.read()
-    if rows is None:
-        rows = read_table(spark, folder, "invoice").limit(0).withColumn("day", F.to_date("invoice_date"))
-    result = _settled_revenue(rows, lateness_days)
-    if settled is None:
-        return result
-    return settled.drop("_group").unionByName(result.filter(F.col("day") > F.lit(dt.date.fromisoformat(closed.label))))
+    if settled.label is None:
+        return _settled_revenue(read_table(spark, folder, "invoice").limit(0).withColumn("day", F.to_date("invoice_date")), lateness_days)
+    still_open = _settled_revenue(settled.state("versions"), lateness_days).filter(F.col("day") > F.lit(dt.date.fromisoformat(settled.label)))
+    return settled.read().unionByName(still_open)
 
 
 def stream_late_row_quarantine(spark: SparkSession, folder: str, state_root: str | None = None,

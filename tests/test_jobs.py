@@ -11,9 +11,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from encore.operators.customers import customer_purchase_profile
+from encore.operators.history import state_on
 from encore.plans import curate, refresh, reports, upsert
 from encore.sources.schemas import SchemaMismatch
-from encore.sources.snapshots import KeyedTable, SnapshotTable
+from encore.sources.snapshots import SnapshotTable
 from encore.sources.store import StoreTables, latest_rows
 from fixture_store import ALBUMS, AS_OF, INVOICES, LINES, TRACKS, frames, write_folder
 
@@ -51,7 +52,7 @@ def _up_to(feed, day):
     return feed.filter(F.col("loaded_at") < F.lit(day + DAY))
 
 
-def test_each_day_is_a_version_and_a_restart_goes_on_from_the_last(spark, feed_folder, scratch):
+def test_any_day_can_be_read_and_a_restart_goes_on_from_the_last(spark, feed_folder, scratch):
     for job, name, key in ((upsert.invoice_upsert, "invoice", "invoice_id"), (upsert.invoice_line_upsert, "invoice_line", "invoice_line_id")):
         target = f"{scratch}/current_{name}"
         feed = spark.read.parquet(f"{feed_folder}/{name}.parquet")
@@ -61,7 +62,10 @@ def test_each_day_is_a_version_and_a_restart_goes_on_from_the_last(spark, feed_f
             got = job(spark, feed_folder, target, max_days=step)
             done = min(done + step, len(days))
             assert _sorted(got) == _sorted(latest_rows(_up_to(feed, days[done - 1]), key))
-        assert [c["label"] for c in SnapshotTable(spark, target).commits()] == [day.isoformat() for day in days]
+        history = SnapshotTable(spark, target)
+        assert history.label == days[-1].isoformat() and len(history.commits()) == 3
+        for day in days:
+            assert _sorted(state_on(history.read(), day)) == _sorted(latest_rows(_up_to(feed, day), key))
 
 
 def test_stop_while_a_commit_is_written_leaves_the_last_version(spark, feed_folder, scratch, monkeypatch):
@@ -86,7 +90,7 @@ def test_stop_while_a_commit_is_written_leaves_the_last_version(spark, feed_fold
     with pytest.raises(RuntimeError):
         upsert.invoice_upsert(spark, feed_folder, target)
     monkeypatch.setattr(fs, "_fs", whole)
-    assert _sorted(KeyedTable(spark, target, "invoice_id").read()) == before
+    assert _sorted(state_on(SnapshotTable(spark, target).read())) == before
     feed = spark.read.parquet(f"{feed_folder}/invoice.parquet")
     assert _sorted(upsert.invoice_upsert(spark, feed_folder, target)) == _sorted(latest_rows(feed, "invoice_id"))
 
@@ -101,6 +105,10 @@ def test_profile_after_each_day_equals_the_profile_of_what_was_delivered(spark,
         done = min(done + step, len(days))
         delivered = {name: _up_to(feed, days[done - 1]) for name, feed in feeds.items()}
         assert _sorted(got) == _sorted(customer_purchase_profile(StoreTables.from_frames(spark, **delivered), AS_OF))
+    totals = SnapshotTable(spark, state).read()
+    for day in days:
+        delivered = {name: _up_to(feed, day) for name, feed in feeds.items()}
+        assert _sorted(refresh.profile_after(totals, day, AS_OF)) == _sorted(customer_purchase_profile(StoreTables.from_frames(spark, **delivered), AS_OF))
 
 
 def test_load_store_tables_quarantines_and_reruns(spark, scratch):
@@ -209,38 +217,19 @@ def test_full_report_refresh_resumes_after_a_stop(spark, scratch):
     assert len({c["run_id"] for c in commits}) == 1
 
 
-def test_keyed_table_keeps_few_parts_and_the_newest_rows(spark, scratch):
-    feed = spark.read.parquet(f"{write_folder(spark, f'{scratch}/raw')}/invoice.parquet")
-    rows = feed.collect()
-    table = KeyedTable(spark, f"{scratch}/keyed", "invoice_id")
-    base = dt.datetime(2021, 2, 1)
-    for i, row in enumerate(rows * 2):
-        # Each row arrives once, then again as a newer correction with another total.
-        values = row.asDict()
-        if i >= len(rows):
-            values.update(total=D("7.77"), loaded_at=base + DAY * i)
-        table.merge(spark.createDataFrame([tuple(values.values())], feed.schema), label=str(i))
-    assert max(len(c["parts"]) for c in table.commits()) <= 4
-    got = table.read()
-    assert got.count() == len(rows)
-    assert {r["total"] for r in got.collect()} == {D("7.77")}
-
-
 def test_profile_recovers_from_a_stop_inside_a_run(spark, feed_folder, scratch, monkeypatch):
     state = f"{scratch}/profile"
-    original = KeyedTable._publish
-    published = []
+    before = _sorted(refresh.incremental_profile_refresh(spark, feed_folder, state, max_days=2))
+    original = SnapshotTable._publish
 
     def stopping(self, record):
-        published.append(record)
-        if len(published) == 5:
-            raise RuntimeError("stopped")
-        original(self, record)
+        raise RuntimeError("stopped")
 
-    monkeypatch.setattr(KeyedTable, "_publish", stopping)
+    monkeypatch.setattr(SnapshotTable, "_publish", stopping)
     with pytest.raises(RuntimeError):
         refresh.incremental_profile_refresh(spark, feed_folder, state)
-    monkeypatch.setattr(KeyedTable, "_publish", original)
+    monkeypatch.setattr(SnapshotTable, "_publish", original)
+    assert _sorted(refresh.profile_after(SnapshotTable(spark, state).read(), as_of=AS_OF)) == before
     got = refresh.incremental_profile_refresh(spark, feed_folder, state)
     want = customer_purchase_profile(StoreTables.load(spark, feed_folder), AS_OF)
     assert _sorted(got) == _sorted(want)

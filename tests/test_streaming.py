@@ -10,6 +10,7 @@ from decimal import Decimal as D
 from pyspark.sql import functions as F
 
 from encore.sources.schemas import STORE_SCHEMAS
+from encore.sources.snapshots import SnapshotTable
 from encore.sources.store import StoreTables, latest_rows
 from encore.streaming import feeds
 from fixture_store import INVOICES, LINES, frames
@@ -89,11 +90,14 @@ def test_market_genre_revenue_lets_totals_go_down(spark, scratch):
     _catalog(spark, folder)
     _deliver(spark, folder, "invoice", inv[0])
     _deliver(spark, folder, "invoice_line", lines[0])
-    feeds.stream_market_genre_revenue(spark, folder, state)
+    first = feeds.stream_market_genre_revenue(spark, folder, state)
+    assert first.count() > 0
     for a, b in zip(inv[1:], lines[1:]):
         _deliver(spark, folder, "invoice", a)
         _deliver(spark, folder, "invoice_line", b)
-    got = feeds.stream_market_genre_revenue(spark, folder, state)
+    got = feeds.stream_market_genre_revenue(spark, folder, state, max_files_per_trigger=1)
+    table = SnapshotTable(spark, f"{state}/market_genre_revenue")
+    assert [c["batch_id"] for c in table.commits()] == [0, 1, 2], "each batch takes a file of both feeds"
     t = StoreTables.from_frames(
         spark, invoice=spark.createDataFrame(_all_rows(inv), STORE_SCHEMAS["invoice"]),
         invoice_line=spark.createDataFrame(_all_rows(lines), STORE_SCHEMAS["invoice_line"]),
