@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from encore.operators import (affinity, approx, customers, geography, learned, planning, products, quality,
-                              reporting_history, retention, segments)
+                              reporting_history, repurchase, retention, revenue_changes, segments)
 from encore.session import scratch_table
 from encore.sources.store import StoreTables
 
@@ -352,3 +352,19 @@ def active_customers_any_period(spark: SparkSession, folder: str, months=(1, 3,
 
 def revenue_as_known(spark: SparkSession, folder: str) -> DataFrame:
     return reporting_history.revenue_as_known(_tables(spark, folder))
+
+
+def revenue_bridge(spark: SparkSession, folder: str) -> DataFrame:
+    return revenue_changes.revenue_bridge(_tables(spark, folder))
+
+
+def revenue_anomalies(spark: SparkSession, folder: str, weeks: int = 25, factor: int = 8) -> DataFrame:
+    return revenue_changes.revenue_anomalies(_tables(spark, folder), weeks, factor)
+
+
+def customer_survival(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
+    return repurchase.customer_survival(_tables(spark, folder), as_of)
+
+
+def discount_impact(spark: SparkSession, folder: str, as_of=AS_OF, days: int = 180) -> DataFrame:
+    return repurchase.discount_impact(_tables(spark, folder), as_of, days)
