@@ -11,14 +11,18 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pyarrow as pa
+from pyspark.core.broadcast import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from encore.llm.automaton import SuffixAutomaton
 from encore.llm.words import as_bytes, terms
+from encore.session import scratch_path
+from encore.sources import fs
 
-#: Characters of benchmark text that one automaton holds; a larger benchmark is matched in several blocks.
-BLOCK_CHARS = 20_000_000
+#: Characters of benchmark text that one automaton holds, some 450 MB in each Python worker; a larger benchmark is
+#: matched block after block.
+BLOCK_CHARS = 2_000_000
 
 OVERLAP = "n_words bigint, spans array<struct<start:bigint,stop:bigint>>, items array<string>"
 _ARROW = pa.struct([("n_words", pa.int64()),
@@ -49,7 +53,8 @@ def overlap(words: list[bytes], automaton: SuffixAutomaton, names: list[str]) ->
             "items": sorted({names[item] for item in items})}
 
 
-def _block_overlap(items: DataFrame, window: int) -> object:
+def _block_overlap(items: DataFrame, window: int) -> tuple[object, Broadcast]:
+    """A function of texts that finds their overlap with ``items``, and the broadcast automaton that it needs."""
     rows = items.collect()
     automaton = SuffixAutomaton((terms((row[1] or "").encode()) for row in rows), window)
     shared = items.sparkSession.sparkContext.broadcast((automaton, ["" if row[0] is None else row[0] for row in rows]))
@@ -60,7 +65,7 @@ def _block_overlap(items: DataFrame, window: int) -> object:
         for batch in texts:
             yield pa.array([overlap(terms(text), automaton, names) for text in as_bytes(batch)], _ARROW)
 
-    return column
+    return column, shared
 
 
 def _merged(spans: Column) -> Column:
@@ -76,6 +81,12 @@ def _merged(spans: Column) -> Column:
     return F.aggregate(F.array_sort(spans), F.slice(spans, 1, 0), add)
 
 
+def _joined(one: Column, other: Column) -> Column:
+    """What two blocks of the benchmark have in common with the same text, together."""
+    return F.struct(one["n_words"].alias("n_words"), _merged(F.concat(one["spans"], other["spans"])).alias("spans"),
+                    F.array_sort(F.array_union(one["items"], other["items"])).alias("items"))
+
+
 def with_overlap(docs: DataFrame, items: DataFrame, window: int = 13, text: str = "text", item_id: str = "item_id",
                  item_text: str = "text", into: str = "overlap", block_chars: int = BLOCK_CHARS) -> DataFrame:
     """Add a column ``into`` with each document's words that stand in benchmark windows.
@@ -85,22 +96,31 @@ def with_overlap(docs: DataFrame, items: DataFrame, window: int = 13, text: str
     empty benchmark hits nothing; repeated items count once by id.  All other columns stay as they are, one
     named ``into`` is replaced.
 
-    Only benchmark text is broadcast, in blocks of about ``block_chars`` characters; documents never shuffle.
+    Only benchmark text is broadcast, and documents never shuffle.  A benchmark of more than ``block_chars`` characters
+    is matched in blocks, one after another, so that workers never hold more than one: each block but the last reads
+    the documents at once and writes them with what was found so far to the shared work folder, in place of the copy
+    before.
     """
+    spark = docs.sparkSession
     items = items.select(F.col(item_id).cast("string"), F.col(item_text))
     chars = items.agg(F.sum(F.length(item_text))).first()[0] or 0
     blocks = 1 + chars // block_chars
-    found = []
-    for block in range(blocks):
-        part = items if blocks == 1 else items.where(F.pmod(F.xxhash64(item_text), F.lit(blocks)) == block)
-        found.append(_block_overlap(part, window)(F.col(text)))
     if blocks == 1:
-        return docs.withColumn(into, found[0])
-    every = docs.withColumn(into, F.array(*found))
-    return every.withColumn(into, F.struct(
-        F.col(into)[0]["n_words"].alias("n_words"),
-        _merged(F.flatten(F.col(into)["spans"])).alias("spans"),
-        F.array_sort(F.array_distinct(F.flatten(F.col(into)["items"]))).alias("items")))
+        return docs.withColumn(into, _block_overlap(items, window)[0](F.col(text)))
+    found, copy = docs.select(F.struct("*").alias("doc"), F.lit(None).cast(f"struct<{OVERLAP}>").alias("found")), None
+    for block in range(blocks):
+        column, shared = _block_overlap(items.where(F.pmod(F.xxhash64(item_text), F.lit(blocks)) == block), window)
+        new = column(F.col("doc")[text])
+        found = found.select("doc", (_joined(F.col("found"), new) if block else new).alias("found"))
+        if block < blocks - 1:
+            path = scratch_path(spark, "overlap")
+            found.write.parquet(path)
+            shared.destroy()
+            if copy is not None:
+                fs.delete(spark, copy)
+            found, copy = spark.read.schema(found.schema).parquet(path), path
+    kept = [F.col("doc")[name].alias(name) for name in docs.columns if name.lower() != into.lower()]
+    return found.select(*kept, F.col("found").alias(into))
 
 
 def hit_words(overlap_column: Column) -> Column:

@@ -52,3 +52,13 @@ def test_matches_brute_force_in_one_block_and_in_many(spark):
 def test_empty_tables(spark):
     assert result(spark, ["ab ab"], [])[0] == ("x", 2, 0, [], False)
     assert result(spark, [], [(1, "ab")]) == {}
+
+
+def test_workers_hold_one_block_at_a_time(spark, capsys):
+    docs = spark.createDataFrame([(1, "ab c ab c")], "doc_id bigint, text string")
+    items = spark.createDataFrame([(n, f"ab c {n}") for n in range(40)], "item_id bigint, text string")
+    found = with_overlap(docs, items, window=2, block_chars=60)
+    capsys.readouterr()
+    found.explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+    assert found.first().overlap["items"] == sorted(map(str, range(40)))
