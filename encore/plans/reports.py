@@ -13,7 +13,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from encore.operators import (affinity, approx, customers, geography, learned, planning, products, quality,
+from encore.operators import (affinity, approx, artists, customers, geography, learned, planning, products, quality,
                               reporting_history, repurchase, retention, revenue_changes, segments)
 from encore.session import scratch_table
 from encore.sources.store import StoreTables
@@ -368,3 +368,17 @@ def customer_survival(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFram
 
 def discount_impact(spark: SparkSession, folder: str, as_of=AS_OF, days: int = 180) -> DataFrame:
     return repurchase.discount_impact(_tables(spark, folder), as_of, days)
+
+
+def purchase_sprees(spark: SparkSession, folder: str, gap_days: int = 14) -> DataFrame:
+    return repurchase.purchase_sprees(_tables(spark, folder).current_invoices(), gap_days)
+
+
+# Artists ------------------------------------------------------------------------------------------------------
+
+def similar_artists(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    return artists.similar_artists(_tables(spark, folder), k)
+
+
+def artist_influence(spark: SparkSession, folder: str) -> DataFrame:
+    return artists.artist_influence(_tables(spark, folder))

@@ -18,6 +18,7 @@ uses a processing-time trigger on the same query.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -25,6 +26,7 @@ from pyspark.sql import functions as F
 from encore.functions.dates import days_fraction
 from encore.functions.money import to_decimal
 from encore.operators.kernels import line_revenue
+from encore.operators.repurchase import purchase_sprees
 from encore.session import scratch_path
 from encore.sources import fs
 from encore.sources.schemas import STORE_SCHEMAS
@@ -157,34 +159,107 @@ def _activity(invoices: DataFrame) -> DataFrame:
     )
 
 
-def stream_customer_activity(spark: SparkSession, folder: str, state_root: str | None = None,
-                             max_files_per_trigger: int | None = None) -> DataFrame:
-    """Per customer: first and last purchase, invoices and header spend, kept as invoices stream in.
+def _stream_by_customer(spark: SparkSession, folder: str, state_root: str, name: str, summarize: Callable[[DataFrame], DataFrame],
+                        max_files_per_trigger: int | None) -> DataFrame:
+    """Keep ``summarize`` of every customer's current invoices as invoices stream in; it must treat each customer alone.
 
     A batch works out anew only the customers it touches: the owners of its invoices before and after the batch, since
     a correction may move an invoice to another customer or date.  The current invoices are kept with the result.
     """
-    state_root = state_root or scratch_path(spark, "customer-activity")
-    activity = SnapshotTable(spark, fs.join(state_root, "customer_activity"))
+    results = SnapshotTable(spark, fs.join(state_root, name))
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        if _is_applied(activity, batch_id):
+        if _is_applied(results, batch_id):
             return
-        known = activity.state("invoice")
+        known = results.state("invoice")
         invoices = latest_rows(_with(known, batch), "invoice_id")
         if known is None:
-            result = _activity(invoices)
+            result = summarize(invoices)
         else:
             owners = known.join(batch.select("invoice_id"), "invoice_id", "left_semi").select("customer_id")
             touched = owners.unionByName(batch.select("customer_id")).distinct()
-            result = (activity.read().join(touched, "customer_id", "left_anti")
-                      .unionByName(_activity(invoices.join(touched, "customer_id", "left_semi"))))
-        activity.commit(result, extra={"batch_id": batch_id}, states={"invoice": invoices})
+            result = (results.read().join(touched, "customer_id", "left_anti")
+                      .unionByName(summarize(invoices.join(touched, "customer_id", "left_semi"))))
+        results.commit(result, extra={"batch_id": batch_id}, states={"invoice": invoices})
+
+    _run(feed_stream(spark, folder, "invoice", max_files_per_trigger).writeStream.foreachBatch(on_batch),
+         fs.join(state_root, "_checkpoint"))
+    found = results.read()
+    return summarize(read_table(spark, folder, "invoice").limit(0)) if found is None else found
+
+
+def stream_customer_activity(spark: SparkSession, folder: str, state_root: str | None = None,
+                             max_files_per_trigger: int | None = None) -> DataFrame:
+    """Per customer: first and last purchase, invoices and header spend, kept as invoices stream in."""
+    return _stream_by_customer(spark, folder, state_root or scratch_path(spark, "customer-activity"), "customer_activity",
+                               _activity, max_files_per_trigger)
+
+
+def stream_purchase_sprees(spark: SparkSession, folder: str, state_root: str | None = None, gap_days: int = 14,
+                           max_files_per_trigger: int | None = None) -> DataFrame:
+    """Each customer's buying sprees, kept as invoices stream in.
+
+    A late invoice can join two sprees and a correction can split one; either way the table holds what
+    ``purchase_sprees`` finds in the invoices delivered so far.
+    """
+    return _stream_by_customer(spark, folder, state_root or scratch_path(spark, "sprees"), "purchase_sprees",
+                               lambda invoices: purchase_sprees(invoices, gap_days), max_files_per_trigger)
+
+
+def _lapses(purchases: DataFrame, inactive_days: int) -> DataFrame:
+    """When customers lapse, given the ``invoice_date`` of purchases and the ``loaded_at`` from which they are known.
+
+    A customer lapses at the midnight after ``inactive_days`` full days without a purchase, or as soon as its first
+    purchase is known if that is later.  A customer's last lapse may lie in the future; callers leave it out until then.
+    """
+    known = purchases.groupBy("customer_id", "loaded_at").agg(F.max("invoice_date").alias("invoice_date"))
+    # Lapses wait for midnight, so of each day only the first news and the latest purchase can matter.
+    latest = F.struct("latest.loaded_at", "latest.invoice_date")
+    news = (known.groupBy("customer_id", F.to_date("loaded_at").alias("day"))
+            .agg(F.min(F.struct("loaded_at", "invoice_date")).alias("first"), F.max(F.struct("invoice_date", "loaded_at")).alias("latest"))
+            .select("customer_id", F.inline(F.array_distinct(F.array("first", latest)))))
+    history = Window.partitionBy("customer_id").orderBy("loaded_at")
+    ending = F.date_add(F.to_date("last_purchase_date"), inactive_days + 1).cast("timestamp_ntz")
+    states = (news.withColumn("last_purchase_date", F.max("invoice_date").over(history)).withColumn("lapse", ending)
+              .withColumn("earlier", F.lag("lapse").over(history)).withColumn("until", F.lead("loaded_at").over(history))
+              .withColumn("alert_at", F.greatest("loaded_at", "lapse")))
+    lapsed_already = F.coalesce(F.col("earlier") < F.col("loaded_at"), F.lit(False)) & (F.col("lapse") <= F.col("loaded_at"))
+    return states.filter(~lapsed_already & (F.col("until").isNull() | (F.col("alert_at") < F.col("until")))).select(
+        "customer_id", "last_purchase_date", "alert_at")
+
+
+def stream_lapse_alerts(spark: SparkSession, folder: str, state_root: str | None = None, inactive_days: int = 180,
+                        max_files_per_trigger: int | None = None) -> DataFrame:
+    """One alert for each time that a customer has made no purchase for more than ``inactive_days`` calendar days.
+
+    The feed's delivery times are the clock, so a batch also alerts customers who are not in it.  It writes the alerts
+    that fall before its newest delivery; those of that very moment wait for the next batch, which may bring more rows
+    of the same time, and are added to the result here.  Of the past only each customer's last purchase is kept.  The
+    feed must arrive in the order of ``loaded_at``; repeated rows change nothing.
+    """
+    state_root = state_root or scratch_path(spark, "lapse-alerts")
+    alerts = SnapshotTable(spark, fs.join(state_root, "lapse_alerts"))
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        now = batch.agg(F.max("loaded_at")).first()[0]
+        if now is None or _is_applied(alerts, batch_id):
+            return
+        purchases = _with(alerts.state("purchases"), batch.select("customer_id", "loaded_at", "invoice_date"))
+        due = F.lit(True)
+        if alerts.label is not None:
+            since = dt.datetime.fromisoformat(alerts.label)
+            now, due = max(now, since), F.col("alert_at") >= F.lit(since)
+        raised = _lapses(purchases, inactive_days).filter(due & (F.col("alert_at") < F.lit(now)))
+        last = purchases.groupBy("customer_id", (F.col("loaded_at") < F.lit(now)).alias("past")).agg(
+            F.max("loaded_at").alias("loaded_at"), F.max("invoice_date").alias("invoice_date")).drop("past")
+        alerts.commit(_with(alerts.read(), raised), label=now.isoformat(), extra={"batch_id": batch_id}, states={"purchases": last})
 
     _run(feed_stream(spark, folder, "invoice", max_files_per_trigger).writeStream.foreachBatch(on_batch),
          fs.join(state_root, "_checkpoint"))
-    result = activity.read()
-    return _activity(read_table(spark, folder, "invoice").limit(0)) if result is None else result
+    if alerts.label is None:
+        return _lapses(read_table(spark, folder, "invoice").limit(0), inactive_days)
+    due_now = F.col("alert_at") == F.lit(dt.datetime.fromisoformat(alerts.label))
+    return alerts.read().unionByName(_lapses(alerts.state("purchases"), inactive_days).filter(due_now))
 
 
 def _closing(day: Column, lateness_days: int) -> Column:

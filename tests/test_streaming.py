@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import random
 import time
 from decimal import Decimal as D
 
 from pyspark.sql import functions as F
 
+from encore.operators.repurchase import purchase_sprees
 from encore.sources.schemas import STORE_SCHEMAS
 from encore.sources.snapshots import SnapshotTable
 from encore.sources.store import StoreTables, latest_rows
@@ -157,3 +159,58 @@ def test_daily_revenue_closes_days_however_the_feed_is_cut(spark, scratch):
                 feeds.stream_daily_revenue_watermark(spark, folder, f"{folder}-state", 7, max_files_per_trigger=1)
         got = feeds.stream_daily_revenue_watermark(spark, folder, f"{folder}-state", 7, max_files_per_trigger=1)
         assert {(r["day"], r["billing_country"]): (r["revenue"], r["invoices"]) for r in got.collect()} == want
+
+
+def test_sprees_are_the_same_from_the_stream_and_the_table(spark, scratch):
+    """A late invoice joins two sprees, a correction splits one, and exactly 14 days end one."""
+    base = dt.datetime(2020, 5, 1, 12)
+    # Made-up invoices: id, customer, purchase day, delivery day, total.
+    spec = [[(1, 1, 0, 1, 5), (2, 1, 20, 21, 5), (3, 2, 0, 1, 1), (4, 2, 10, 11, 1), (5, 2, 20, 21, 1), (9, 3, 0, 21, 7)],
+            [(6, 1, 10, 30, None), (4, 2, 60, 31, 2), (7, 3, 14, 31, 1), (8, 3, 27.99, 31, 1)]]
+    folder, state = f"{scratch}/feed", f"{scratch}/state"
+    rows = []
+    for batch in spec:
+        new = [(i, c, base + DAY * day, None, None, "USA", None if total is None else D(total), base + DAY * at) for i, c, day, at, total in batch]
+        rows += new
+        _deliver(spark, folder, "invoice", new)
+        got = sorted(map(tuple, feeds.stream_purchase_sprees(spark, folder, state).collect()))
+        current = latest_rows(spark.createDataFrame(rows, STORE_SCHEMAS["invoice"]), "invoice_id")
+        assert got == sorted(map(tuple, purchase_sprees(current).collect()))
+    at = lambda day: base + DAY * day
+    assert got == [(1, at(0), at(20), 3, D(10)), (2, at(0), at(0), 1, D(1)), (2, at(20), at(20), 1, D(1)), (2, at(60), at(60), 1, D(2)),
+                   (3, at(0), at(0), 1, D(7)), (3, at(14), at(27.99), 2, D(2))]
+
+
+def _lapses_by_hand(rows, inactive_days):
+    """Alerts found by looking at every customer at each midnight and each delivery."""
+    end = max(r[7] for r in rows)
+    start = dt.datetime.combine(min(r[7] for r in rows).date(), dt.time())
+    moments = sorted({r[7] for r in rows} | {start + DAY * n for n in range(1 + (end - start).days)})
+    found = set()
+    for customer in {r[1] for r in rows}:
+        lapsed = False
+        for now in moments:
+            known = [r[2] for r in rows if r[1] == customer and r[7] <= now]
+            before, lapsed = lapsed, bool(known) and (now.date() - max(known).date()).days > inactive_days
+            if lapsed and not before:
+                found.add((customer, max(known), now))
+    return found
+
+
+def test_each_lapse_is_alerted_once_however_the_feed_is_cut(spark, scratch):
+    rng, base = random.Random(6), dt.datetime(2020, 5, 1)
+    # Made-up purchases, delivered at midnights and noons up to 12 days late, some of them twice.
+    rows = []
+    for n in range(60):
+        day = rng.randrange(120) / 2
+        rows.append((n, rng.randrange(6), base + DAY * (day - rng.choice([0, 0, 0.5, 3, 12])), None, None, "USA", D(1), base + DAY * day))
+    rows = sorted(rows + rows[:20], key=lambda r: r[7])
+    want = _lapses_by_hand(rows, 5)
+    assert len(want) > 12
+    for name, cuts in (("one", [80]), ("many", [1, 9, 30, 31, 55, 80])):
+        folder, start = f"{scratch}/{name}", 0
+        for cut in cuts:
+            _deliver(spark, folder, "invoice", rows[start:cut])
+            start = cut
+            got = feeds.stream_lapse_alerts(spark, folder, f"{folder}-state", 5).collect()
+            assert len(got) == len(set(got)) and set(map(tuple, got)) == _lapses_by_hand(rows[:cut], 5)
