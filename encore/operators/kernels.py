@@ -155,3 +155,17 @@ def group_tiles(df: DataFrame, group: str, order: Sequence, n: int, tile_col: st
     groups = positioned.groupBy(group).agg(F.min("_position").alias("_first"), F.count(F.lit(1)).alias("_total"))
     place = F.col("_position") - F.col("_first") + 1
     return positioned.join(groups, group).withColumn(tile_col, tile_of(place, F.col("_total"), n)).drop("_position", "_first", "_total")
+
+
+def group_ranks(df: DataFrame, group: str, order: Sequence[str], unique: str, rank_col: str = "rnk") -> DataFrame:
+    """Add the ``RANK()`` of each row within its ``group`` by the columns ``order``, highest first.
+
+    ``unique`` tells a group's rows apart; neither it nor the other columns named here are ever null.
+    As with ``group_tiles``, no group is sorted in one task: a rank is the first position of the equal rows, counted
+    from the first position of the group.
+    """
+    positioned = global_position(df, [F.col(group), *(F.desc(name) for name in order), unique], "_position").drop("_total")
+    groups = positioned.groupBy(group).agg(F.min("_position").alias("_first"))
+    equal = positioned.groupBy(group, *order).agg(F.min("_position").alias("_place"))
+    return (positioned.join(equal, [group, *order]).join(groups, group)
+            .withColumn(rank_col, (F.col("_place") - F.col("_first") + 1).cast("int")).drop("_position", "_first", "_place"))

@@ -9,7 +9,7 @@ from encore.functions.dates import as_datetime, day_span, months_before
 from encore.functions.money import mean_of, percent, to_decimal
 from encore.operators.affinity import recommend_albums, unsold_tracks
 from encore.operators.customers import customer_purchase_profile
-from encore.operators.kernels import line_revenue, market_lines, sold_lines
+from encore.operators.kernels import group_ranks, line_revenue, market_lines, sold_lines
 from encore.operators.products import genre_sales_abroad, genre_sales_in_market, top_artists_by_market
 from encore.operators.segments import customer_risk_labels, customer_value_segments
 
@@ -103,9 +103,10 @@ def promotion_audience(s, country: str, k: int = 3) -> DataFrame:
     both = sides[0].unionByName(sides[1]).groupBy("album_id", "album_title", "customer_id").agg(
         *(to_decimal(F.sum(name)).alias(name) for name in ("artist_spend", "genre_spend")))
     reachable = s.customer.select("customer_id", "email").filter(F.col("email").rlike(r"\S"))
-    keenest = Window.partitionBy("album_id").orderBy(F.col("artist_spend").desc(), F.col("genre_spend").desc())
-    return (both.filter("artist_spend > 0 or genre_spend > 0").join(reachable, "customer_id")
-            .select("album_id", "album_title", "customer_id", "email", "artist_spend", "genre_spend", F.rank().over(keenest).cast("int").alias("rnk")))
+    audience = both.filter("artist_spend > 0 or genre_spend > 0").join(reachable, "customer_id")
+    # A few albums share all customers of the market, so no task may rank an album alone.
+    return group_ranks(audience, "album_id", ["artist_spend", "genre_spend"], "customer_id").select(
+        "album_id", "album_title", "customer_id", "email", "artist_spend", "genre_spend", "rnk")
 
 
 def market_revenue_forecast(s, start, months: int = 6) -> DataFrame:

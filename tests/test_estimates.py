@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import random
+from collections import Counter
 
 import numpy as np
 import pandas as pd
@@ -12,7 +14,9 @@ from pyspark.sql import functions as F
 
 from compare import data_dir
 from encore.operators import approx, customers, learned, planning
+from encore.sources.schemas import STORE_SCHEMAS
 from encore.sources.store import StoreTables
+from fixture_store import frames
 
 AS_OF = dt.datetime(2020, 12, 30)
 
@@ -141,3 +145,28 @@ def test_learned_recommendations_are_top_k_per_customer(s):
     known = {r[0] for r in s.album.select("album_id").collect()}
     assert set(recs.album_id) <= known
     assert not math.isnan(recs.score.iloc[0])
+
+
+def test_recommendations_are_new_and_beat_the_most_popular_albums(spark):
+    """Made-up customers of three tastes buy most albums of their taste; the last two of each are held out."""
+    rng = random.Random(5)
+    bought, later = {}, {}
+    for customer in range(1, 91):
+        taste = customer % 3
+        albums = rng.sample(range(10 * taste, 10 * taste + 10), 7)
+        bought[customer], later[customer] = albums[2:] + rng.sample(range(30, 33), 1), set(albums[:2])
+    bought[91], later[91] = list(range(31)), set()
+    day = dt.datetime(2020, 1, 1)
+    s = StoreTables.from_frames(spark, **frames(
+        spark, customers=[(c, "A", "B", *[None] * 6) for c in bought], invoices=[(c, c, day, None, None, "USA", None, day) for c in bought],
+        lines=[(100 * c + n, c, album, None, 1, day) for c, albums in bought.items() for n, album in enumerate(albums)],
+        tracks=[(n, "T", n, 1, 1, None, 1, 1, None) for n in range(33)]) | {"album": spark.createDataFrame([(n, "A", 1) for n in range(33)], STORE_SCHEMAS["album"])})
+    found = {}
+    for row in learned.album_recommendations_learned(s, 3).collect():
+        found.setdefault(row.customer_id, []).append(row.album_id)
+    assert {c: len(albums) for c, albums in found.items()} == {c: 2 if c == 91 else 3 for c in bought}
+    assert not any(set(albums) & set(bought[c]) for c, albums in found.items())
+    sales = Counter(album for albums in bought.values() for album in albums)
+    popular = {c: [album for album, _ in sales.most_common() if album not in albums][:3] for c, albums in bought.items()}
+    hits = lambda chosen: sum(len(later[c] & set(albums)) for c, albums in chosen.items())
+    assert hits(found) > 2 * hits(popular)

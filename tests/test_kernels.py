@@ -9,7 +9,7 @@ from collections import Counter
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from encore.operators.kernels import basket_pairs, global_position, global_tiles
+from encore.operators.kernels import basket_pairs, global_position, global_tiles, group_ranks
 
 
 def test_global_position_equals_row_number(spark):
@@ -51,3 +51,10 @@ def test_basket_of_thousands_of_items(spark):
     pairs = basket_pairs(spark.range(3000).selectExpr("1 as basket", "id as item"), "basket", "item")
     assert pairs.agg(F.count("*"), F.max("baskets")).first()[:] == (3000 * 2999 // 2, 1)
     assert "flatten" not in pairs._jdf.queryExecution().toString()
+
+
+def test_ranks_within_groups_equal_a_window(spark):
+    rows = spark.createDataFrame([(n % 3 if n < 90 else 9, n % 7, n % 2, n) for n in range(200)], "g bigint, x bigint, y bigint, id bigint")
+    window = Window.partitionBy("g").orderBy(F.desc("x"), F.desc("y"))
+    want = rows.withColumn("rnk", F.rank().over(window))
+    assert sorted(map(tuple, group_ranks(rows, "g", ["x", "y"], "id").select(*want.columns).collect())) == sorted(map(tuple, want.collect()))
