@@ -4,7 +4,13 @@ from __future__ import annotations
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from compare import data_dir
+from encore.operators.affinity import album_affinity
+from encore.sources.schemas import STORE_SCHEMAS
+from encore.sources.store import StoreTables
+from fixture_store import LOADED, frames
 from jobs import job
 
 REPORTS = [
@@ -61,3 +67,16 @@ def test_python_only_sees_distinct_spellings(spark, data_root):
     plan = _plan(job("country_spelling_variants")(spark, data_dir("sf0.001")))
     assert "ArrowEvalPython" in plan
     assert "BatchEvalPython" not in plan
+
+
+def test_pairs_of_equal_count_are_sorted_in_many_tasks(spark):
+    tables = frames(spark, lines=[(n, 1, n, None, 1, LOADED) for n in range(60)], tracks=[(n, "T", n, 1, 1, None, 1, 1, None) for n in range(60)])
+    tables["album"] = spark.createDataFrame([(n, "A", 1) for n in range(60)], STORE_SCHEMAS["album"])
+    name = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "false")
+    try:
+        rows = [r[0] for r in album_affinity(StoreTables.from_frames(spark, **tables)).groupBy(F.spark_partition_id()).count().select("count").collect()]
+    finally:
+        spark.conf.set(name, before)
+    assert sum(rows) == 60 * 59 // 2 and max(rows) < sum(rows) / 2
