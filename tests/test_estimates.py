@@ -170,3 +170,19 @@ def test_recommendations_are_new_and_beat_the_most_popular_albums(spark):
     popular = {c: [album for album, _ in sales.most_common() if album not in albums][:3] for c, albums in bought.items()}
     hits = lambda chosen: sum(len(later[c] & set(albums)) for c, albums in chosen.items())
     assert hits(found) > 2 * hits(popular)
+
+
+def test_best_new_items_are_those_of_all_products(spark):
+    rng = np.random.default_rng(3)
+    users, items = rng.normal(size=(300, 4)).astype("f"), (rng.normal(size=(700, 4)) * rng.pareto(2, (700, 1))).astype("f")
+    owned = {(u, int(i)) for u in range(300) for i in rng.choice(700, 1 + u % 9, False)} | {(7, i) for i in range(699)}
+    scores = users @ items.T
+    scores[tuple(np.array(sorted(owned)).T)] = -np.inf
+    want = {u: np.argsort(-scores[u])[:1 if u == 7 else 3].tolist() for u in range(300)}
+    frame = lambda rows: spark.createDataFrame(list(enumerate(rows.tolist())), "id int, features array<float>")
+    for sizes in ((1000, 1000), (90, 250)):
+        found = {}
+        for r in learned.best_new_items(frame(users), frame(items), spark.createDataFrame(sorted(owned), "_user int, _item int"), 3, *sizes).orderBy("rnk").collect():
+            found.setdefault(r._user, []).append(r._item)
+            assert r.rating == pytest.approx(scores[r._user, r._item], rel=1e-4, abs=1e-5)
+        assert found == want
