@@ -217,6 +217,15 @@ def test_full_report_refresh_resumes_after_a_stop(spark, scratch):
     assert len({c["run_id"] for c in commits}) == 1
 
 
+def test_report_refresh_leaves_no_shuffle_files(spark, scratch):
+    folder = write_folder(spark, f"{scratch}/raw")
+    disk = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    shuffles = lambda: {name for name in disk.getAllFiles().mkString(" ").split() if "shuffle_" in name}
+    before = shuffles()
+    refresh.full_report_refresh(spark, folder, f"{scratch}/reports", ("genre_affinity", "top_customers_by_country"))
+    assert shuffles() <= before
+
+
 def test_profile_recovers_from_a_stop_inside_a_run(spark, feed_folder, scratch, monkeypatch):
     state = f"{scratch}/profile"
     before = _sorted(refresh.incremental_profile_refresh(spark, feed_folder, state, max_days=2))
