@@ -135,7 +135,9 @@ def basket_pairs(df: DataFrame, basket: str, item: str, min_baskets: int = 1,
         items = items.distinct()
         frequent = items.groupBy(item).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") >= min_baskets)
         items = items.join(frequent.select(item), item, "left_semi")
-    baskets = items.groupBy(basket).agg(F.array_sort(F.collect_set(item)).alias("_items"))
+    # Baskets are small but their pairs are not, so tasks are not joined into few by the baskets' size.
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    baskets = items.repartition(parts, basket).groupBy(basket).agg(F.array_sort(F.collect_set(item)).alias("_items"))
     # One row for each item first, then one for each later partner, so no row holds a basket's pairs.
     firsts = baskets.select("_items", F.posexplode("_items").alias("_at", left))
     pairs = firsts.select(left, F.explode(F.slice("_items", F.col("_at") + 2, F.size("_items"))).alias(right))

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from pyspark.sql import functions as F
 
 from compare import data_dir
 from encore.operators.affinity import album_affinity
+from encore.operators.kernels import basket_pairs
 from encore.sources.schemas import STORE_SCHEMAS
 from encore.sources.store import StoreTables
 from fixture_store import LOADED, frames
@@ -80,3 +83,10 @@ def test_pairs_of_equal_count_are_sorted_in_many_tasks(spark):
     finally:
         spark.conf.set(name, before)
     assert sum(rows) == 60 * 59 // 2 and max(rows) < sum(rows) / 2
+
+
+def test_baskets_are_paired_in_as_many_tasks_as_the_session_sets(spark):
+    lines = spark.createDataFrame([(n // 5, n % 7) for n in range(50)], "invoice_id bigint, album_id bigint")
+    for least in (1, 3):
+        plan = _plan(basket_pairs(lines, "invoice_id", "album_id", least))
+        assert re.search(r"hashpartitioning\(invoice_id#\d+L?, 8\), REPARTITION_BY_NUM", plan), plan
