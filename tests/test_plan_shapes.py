@@ -9,11 +9,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import data_dir
+from encore.operators import affinity
 from encore.operators.affinity import album_affinity
 from encore.operators.kernels import basket_pairs
 from encore.sources.schemas import STORE_SCHEMAS
 from encore.sources.store import StoreTables
-from fixture_store import LOADED, frames
+from encore.session import scratch_table
+from fixture_store import LOADED, frames, store
 from jobs import job
 
 REPORTS = [
@@ -90,3 +92,10 @@ def test_baskets_are_paired_in_as_many_tasks_as_the_session_sets(spark):
     for least in (1, 3):
         plan = _plan(basket_pairs(lines, "invoice_id", "album_id", least))
         assert re.search(r"hashpartitioning\(invoice_id#\d+L?, 8\), REPARTITION_BY_NUM", plan), plan
+
+
+def test_customers_on_a_path_are_counted_with_one_shuffle(spark, monkeypatch):
+    plans = []
+    monkeypatch.setattr(affinity, "scratch_table", lambda df: plans.append(_plan(df)) or scratch_table(df))
+    affinity.genre_purchase_sequences(store(spark), 0.01)
+    assert len(plans) > 1 and all(plan.count("Exchange hashpartitioning(") == 1 for plan in plans), plans
