@@ -99,3 +99,10 @@ def test_customers_on_a_path_are_counted_with_one_shuffle(spark, monkeypatch):
     monkeypatch.setattr(affinity, "scratch_table", lambda df: plans.append(_plan(df)) or scratch_table(df))
     affinity.genre_purchase_sequences(store(spark), 0.01)
     assert len(plans) > 1 and all(plan.count("Exchange hashpartitioning(") == 1 for plan in plans), plans
+
+
+@pytest.mark.parametrize("report", ["stopped_customer_traits"])
+def test_versions_of_the_feed_are_compared_once(spark, report):
+    tables = store(spark)
+    assert "loaded_at" in _plan(tables.current_lines())
+    assert "loaded_at" not in _plan(job(report)(spark, tables))
