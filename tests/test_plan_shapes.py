@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from compare import data_dir
 from encore.operators import affinity
+from encore.operators.accounts import matching_accounts
 from encore.operators.affinity import album_affinity
 from encore.operators.kernels import basket_pairs
 from encore.sources.schemas import STORE_SCHEMAS
@@ -106,3 +107,8 @@ def test_versions_of_the_feed_are_compared_once(spark, report):
     tables = store(spark)
     assert "loaded_at" in _plan(tables.current_lines())
     assert "loaded_at" not in _plan(job(report)(spark, tables))
+
+
+def test_accounts_meet_without_their_texts(spark):
+    made = re.findall(r"AS meeting#\d+L?, ([^]]*)]", _plan(matching_accounts(store(spark).customer)))
+    assert made and all(re.fullmatch(r"first#\d+L?", others) for others in made), made
