@@ -102,7 +102,7 @@ def test_customers_on_a_path_are_counted_with_one_shuffle(spark, monkeypatch):
     assert len(plans) > 1 and all(plan.count("Exchange hashpartitioning(") == 1 for plan in plans), plans
 
 
-@pytest.mark.parametrize("report", ["stopped_customer_traits"])
+@pytest.mark.parametrize("report", ["stopped_customer_traits", "customer_360"])
 def test_versions_of_the_feed_are_compared_once(spark, report):
     tables = store(spark)
     assert "loaded_at" in _plan(tables.current_lines())
