@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import data_dir
+from encore import session
 from encore.operators import affinity
 from encore.operators.accounts import matching_accounts
 from encore.operators.affinity import album_affinity
@@ -60,13 +61,16 @@ def _single_task_windows(plan: str) -> list[str]:
 
 
 @pytest.mark.parametrize("name", REPORTS)
-def test_plan_shape(spark, data_root, name):
-    plan = _plan(job(name)(spark, data_dir("sf0.001")))
-    assert "CartesianProduct" not in plan
-    assert "BroadcastNestedLoopJoin" not in plan
-    assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
-    if name in LARGE:
-        assert _single_task_windows(plan) == [], plan
+def test_plan_shape(spark, data_root, monkeypatch, name):
+    plans = []
+    monkeypatch.setattr(affinity, "scratch_table", lambda df: plans.append(_plan(df)) or scratch_table(df))
+    plans.append(_plan(job(name)(spark, data_dir("sf0.001"))))
+    for plan in plans:
+        assert "CartesianProduct" not in plan
+        assert "BroadcastNestedLoopJoin" not in plan
+        assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+        if name in LARGE:
+            assert _single_task_windows(plan) == [], plan
 
 
 def test_python_only_sees_distinct_spellings(spark, data_root):
@@ -95,6 +99,22 @@ def test_baskets_are_paired_in_as_many_tasks_as_the_session_sets(spark):
         assert re.search(r"hashpartitioning\(invoice_id#\d+L?, 8\), REPARTITION_BY_NUM", plan), plan
 
 
+@pytest.mark.parametrize("report", ["album_association_rules", "cross_sell_candidates"])
+def test_more_lines_are_paired_in_more_partitions(spark, monkeypatch, report):
+    plans, tables = [], store(spark)
+    monkeypatch.setattr(session, "ROWS_PER_PARTITION", tables.invoice_line.count() / 20)
+    monkeypatch.setattr(affinity, "scratch_table", lambda df: plans.append(_plan(df)) or scratch_table(df))
+    getattr(affinity, report)(tables)
+    made = [int(n) for plan in plans for n in re.findall(r"hashpartitioning\(.*, (\d+)\)", plan)]
+    assert made and set(made) == {20}, plans
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
+def test_input_splits_are_not_sorted_to_find_current_rows(spark):
+    plan = _plan(store(spark).current_lines())
+    assert plan.count("Sort [") == 1 and plan.index("Sort [") < plan.index("Exchange hashpartitioning("), plan
+
+
 def test_customers_on_a_path_are_counted_with_one_shuffle(spark, monkeypatch):
     plans = []
     monkeypatch.setattr(affinity, "scratch_table", lambda df: plans.append(_plan(df)) or scratch_table(df))
