@@ -99,7 +99,7 @@ def test_baskets_are_paired_in_as_many_tasks_as_the_session_sets(spark):
         assert re.search(r"hashpartitioning\(invoice_id#\d+L?, 8\), REPARTITION_BY_NUM", plan), plan
 
 
-@pytest.mark.parametrize("report", ["album_association_rules", "cross_sell_candidates"])
+@pytest.mark.parametrize("report", ["artist_affinity", "album_association_rules", "cross_sell_candidates"])
 def test_more_lines_are_paired_in_more_partitions(spark, monkeypatch, report):
     plans, tables = [], store(spark)
     monkeypatch.setattr(session, "ROWS_PER_PARTITION", tables.invoice_line.count() / 20)
