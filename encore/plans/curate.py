@@ -9,7 +9,7 @@ from encore.functions.money import to_decimal
 from encore.functions.text import country_key
 from encore.operators.kernels import line_revenue
 from encore.operators.quality import add_nullable_column
-from encore.session import scratch_path
+from encore.session import partitions_for, scratch_path
 from encore.sources import fs
 from encore.sources.schemas import FIRST_COLUMN, REFERENCES, STORE_SCHEMAS, STORE_TABLES, check_schema
 from encore.sources.snapshots import SnapshotTable
@@ -62,11 +62,13 @@ def load_store_tables(spark: SparkSession, folder: str, out_root: str | None = N
     """
     out_root = out_root or scratch_path(spark, "store")
     raw = {name: read_declared(spark, folder, name) for name in STORE_TABLES}
+    rows = {name: df.count() for name, df in raw.items()}
     counts = []
     for name, marked in flag_bad_rows(raw).items():
-        good = SnapshotTable(spark, fs.join(out_root, "curated", name)).commit(marked.filter(F.col("reason").isNull()).drop("reason"))
-        bad = SnapshotTable(spark, fs.join(out_root, "quarantine", name)).commit(marked.filter(F.col("reason").isNotNull()))
-        read, written, quarantined = raw[name].count(), good.count(), bad.count()
+        with partitions_for(spark, max(rows.values())):
+            good = SnapshotTable(spark, fs.join(out_root, "curated", name)).commit(marked.filter(F.col("reason").isNull()).drop("reason"))
+            bad = SnapshotTable(spark, fs.join(out_root, "quarantine", name)).commit(marked.filter(F.col("reason").isNotNull()))
+        read, written, quarantined = rows[name], good.count(), bad.count()
         if read != written + quarantined:
             raise RuntimeError(f"table {name}: {read} rows read, but {written} written and {quarantined} quarantined")
         counts.append((name, read, written, quarantined))

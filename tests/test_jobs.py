@@ -10,6 +10,7 @@ from decimal import Decimal as D
 import pytest
 from pyspark.sql import functions as F
 
+from encore import session
 from encore.operators.customers import customer_purchase_profile
 from encore.operators.history import state_on
 from encore.plans import curate, refresh, reports, upsert
@@ -126,6 +127,14 @@ def test_load_store_tables_quarantines_and_reruns(spark, scratch):
     assert second == first
 
 
+def test_load_store_tables_checks_more_rows_in_more_partitions(spark, scratch, monkeypatch):
+    folder, used, commit = write_folder(spark, f"{scratch}/raw"), set(), SnapshotTable.commit
+    monkeypatch.setattr(session, "ROWS_PER_PARTITION", len(LINES) / 20)
+    monkeypatch.setattr(SnapshotTable, "commit", lambda *args: used.add(spark.conf.get("spark.sql.shuffle.partitions")) or commit(*args))
+    curate.load_store_tables(spark, folder, f"{scratch}/out")
+    assert used == {"20"} and spark.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
 def test_load_store_tables_rejects_a_changed_type(spark, scratch):
     folder = write_folder(spark, f"{scratch}/raw")
     base = frames(spark)["invoice"].withColumn("total", F.col("total").cast("double"))
